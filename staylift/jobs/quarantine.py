@@ -14,18 +14,18 @@ from staylift.sources.parquet import write_table
 
 
 def check_strict_load(
-    delivered: Mapping[str, tuple[Table, DataFrame]], quarantine: str, rules: Rules = DEFAULT_RULES
+    delivered: Mapping[str, tuple[Table, DataFrame]], output: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Judge each named raw table, and write its malformed rows unchanged to ``quarantine``.
+    """Check each named raw table, and set its malformed rows aside unchanged.
 
-    The quarantine has a ``table_name`` and the columns of all the tables. Times are parsed once,
-    to fill it; the verdicts are then read from it.
+    They go to ``output/quarantine.parquet``, which has a ``table_name`` and the columns of all the
+    tables. Times are parsed once, to fill it; the verdicts are then read from it.
     """
     malformed, checked = {}, {}
     for name, (table, raw) in delivered.items():
         malformed[name] = cleaning.malformed_rows(cleaning.screen(raw, table, rules))
         checked[name] = cleaning.rows_to_parse(raw, table, rules).selectExpr("true AS checked")
-    set_aside = write_table(stack(malformed, "table_name"), quarantine)
+    set_aside = write_table(stack(malformed, "table_name"), output, "quarantine")
     times = ", ".join(sorted({table.time_column for table, _ in delivered.values()}))
     texts = set_aside.selectExpr("table_name", f"coalesce({times}) AS text")
     return summarize(

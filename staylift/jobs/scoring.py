@@ -5,34 +5,55 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from staylift.functions.sql import share_of
-from staylift.models.xlearner import XLearnerModel
+from staylift.jobs.ingest import load_tables, required_paths
+from staylift.jobs.report import LIST_NAME
+from staylift.jobs.training import load_model
 from staylift.operators import ranking
+from staylift.operators.cleaning import DEFAULT_RULES, Rules
 from staylift.operators.features import earliest_signups, member_features
 from staylift.runtime import materialize
-from staylift.schema import LABELS, OUTREACH_SHARE, WINDOW_END
+from staylift.schema import LABELS, LOGS, OUTREACH_SHARE, ROSTER, WINDOW_END
 from staylift.sources.csv import write_csv
 
 
 def score_members(
     roster: DataFrame,
     logs: Mapping[str, DataFrame],
-    model_path: str,
+    model_folder: str,
     output: str,
     share: float = OUTREACH_SHARE,
     window_end: date = WINDOW_END,
 ) -> DataFrame:
-    """Write the priority list of a clean roster as CSV, with the top ``share`` marked ``contact``.
+    """Write the priority list of a clean roster to ``output/top_n.csv``, and return it.
 
-    Each member is listed once, with the tenure of their earliest signup.
+    Each member is listed once, with the tenure of their earliest signup. The top ``share`` of the
+    list is marked ``contact``.
     """
-    model = XLearnerModel.load(model_path)
+    model = load_model(model_folder)
     features = member_features({**logs, LABELS.name: earliest_signups(roster)}, window_end)
     ranked = ranking.rank(materialize(model.transform(features).select("member_id", "te")))
     listed = ranked.selectExpr(
         *ranking.LIST_COLUMNS, f"position <= {share_of('list_size', share)} AS contact"
     )
-    write_csv(listed, output)
+    write_csv(listed, output, LIST_NAME)
     return listed
+
+
+def score_folder(
+    spark: SparkSession,
+    data_folder: str,
+    model_folder: str,
+    output: str,
+    rules: Rules = DEFAULT_RULES,
+    strict: bool = False,
+    window_end: date = WINDOW_END,
+) -> DataFrame:
+    """``score_members`` on a folder of CSV, whose label table needs no flags."""
+    paths = required_paths(spark, data_folder)
+    with load_tables(spark, paths, rules, strict, [ROSTER, *LOGS]) as loaded:
+        logs = {log.name: loaded[log.name].rows for log in LOGS}
+        roster = loaded[ROSTER.name].rows
+        return score_members(roster, logs, model_folder, output, window_end=window_end)

@@ -6,30 +6,23 @@ where ``weight`` is the number of rows that an example stands for.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylift.functions.sql import double, doubles, quoted
+from staylift.functions.sql import double, quoted
 from staylift.models.persistence import CompositeModel
 from staylift.runtime import run_concurrently
 
-logger = logging.getLogger(__name__)
-
 # Boosting cuts its lineage in the shared folder after this many trees.
 CHECKPOINT_INTERVAL = 20
 
-MAX_NEWTON_STEPS = 50
-NEWTON_TOLERANCE = 1e-8
-PRIOR_SCALE = 1e-3
-
 
 def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``features``, the vector of the named columns."""
@@ -144,53 +137,6 @@ class LikeliestClassModel(CompositeModel):
         return scored.selectExpr(*map(quoted, dataset.columns), likeliest)
 
 
-class RidgeLogistic(Estimator):
-    """Logistic regression that minimizes the summed log loss plus ``|weights|² / (2 c)``.
-
-    The intercept is not penalized and the features are not scaled. Fill values make the two ages
-    of a log almost collinear, which stalls gradient methods, so this uses Spark's Newton solver
-    for generalized linear models; it converges in a handful of passes. The penalty enters as one
-    pseudo-example for each feature. See Greenland, "Bayesian perspectives for epidemiological
-    research: II. Regression analysis" (2007).
-    """
-
-    def __init__(self, c: float = 1.0):
-        super().__init__()
-        self.c = c
-
-    def _fit(self, dataset: DataFrame) -> RidgeLogisticModel:
-        examples = dataset.select(vector_to_array("features").alias("x"), "label", "weight")
-        width = examples.selectExpr("size(x)").first()[0]
-        # With the label 1/2, a lone feature value s and the weight 4 / s², the loss of the
-        # coefficient w is w² / 2, give or take a constant and a relative error of (s w)² / 24.
-        prior = dataset.sparkSession.range(width, numPartitions=1).selectExpr(
-            f"transform(sequence(0, {width}), i -> IF(i = id, {double(PRIOR_SCALE)}, 0D))",
-            "0.5D",
-            double(4 / PRIOR_SCALE**2 / self.c),
-        )
-        rows = examples.selectExpr("array_append(x, 1D) AS x", "label", "weight").union(prior)
-        solved = GeneralizedLinearRegression(
-            family="binomial",
-            weightCol="weight",
-            fitIntercept=False,
-            maxIter=MAX_NEWTON_STEPS,
-            tol=NEWTON_TOLERANCE,
-        ).fit(rows.withColumn("features", array_to_vector("x")))
-        if solved.summary.numIterations >= MAX_NEWTON_STEPS:
-            logger.warning("The logistic regression had not settled in %d steps", MAX_NEWTON_STEPS)
-        *weights, intercept = solved.coefficients.toArray().tolist()
-        return RidgeLogisticModel(weights=weights, intercept=intercept)
-
-
-class RidgeLogisticModel(CompositeModel):
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        terms = f"zip_with(_x, {doubles(self.details['weights'])}, (x, w) -> x * w)"
-        margin = f"aggregate({terms}, {double(self.details['intercept'])}, (a, b) -> a + b)"
-        return dataset.withColumn("_x", vector_to_array("features")).selectExpr(
-            *map(quoted, dataset.columns), f"1 / (1 + exp(-{margin})) AS prediction"
-        )
-
-
 class GroupMean(Estimator):
     """Predicts the mean label on the same side of an SQL ``condition``.
 

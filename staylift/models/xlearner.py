@@ -3,7 +3,7 @@
 Nobody is seen both with and without outreach, so five models stand in for what is missing:
 
 ``mu0``, ``mu1``    retention without and with outreach, each learned from its own arm
-``tau0``, ``tau1``  each arm's effects, imputed by setting its outcomes against the other arm's model
+``tau0``, ``tau1``  each arm's effects, imputed from its outcomes and the other arm's model
 ``propensity``      the chance of outreach, which weighs the two effect models
 
 The estimate is ``te = propensity * tau0 + (1 - propensity) * tau1``. See Künzel, Sekhon, Bickel and
@@ -26,10 +26,10 @@ from staylift.models.learners import (
     Boosting,
     GroupMean,
     LikeliestClass,
-    RidgeLogistic,
     predict,
     with_vector,
 )
+from staylift.models.logistic import RidgeLogistic
 from staylift.models.persistence import CompositeModel
 from staylift.operators.features import feature_columns
 from staylift.operators.relational import aggregate

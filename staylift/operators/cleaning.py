@@ -23,6 +23,7 @@ from pyspark.sql.types import StringType
 
 from staylift.functions.sql import all_present, quoted
 from staylift.functions.times import ALL_TIME, TimeWindow, parse_time
+from staylift.operators.relational import look_up
 from staylift.schema import HEALTH_TITLES, Table
 
 logger = logging.getLogger(__name__)
@@ -112,7 +113,7 @@ def used_columns(raw: DataFrame, table: Table) -> list[str]:
     """The columns of ``raw`` that the clean table has. A null elsewhere never matters."""
     if missing := [column for column in table.columns if column not in raw.columns]:
         raise ValueError(f"{table.name} lacks the columns {missing}; it has {raw.columns}")
-    others = [column for column in raw.columns if column not in table.columns]
+    others = [column for column in raw.columns if column not in table.columns + table.ignored]
     return [*table.columns, *others] if table.keeps_other_columns else list(table.columns)
 
 
@@ -121,7 +122,7 @@ def mark_listed(rows: DataFrame, column: str, values: Sequence[str] | DataFrame)
     if not isinstance(values, DataFrame):
         return rows.withColumn("listed", F.expr(column).isin(list(values)))
     listing = values.selectExpr(column, "true AS listed").distinct()
-    return rows.join(listing, column, "left").selectExpr(
+    return look_up(rows, listing, column).selectExpr(
         *map(quoted, rows.columns), "listed IS NOT NULL AS listed"
     )
 

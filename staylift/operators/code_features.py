@@ -1,31 +1,34 @@
 """Claim features for each diagnosis code, as three columns to a code.
 
-Codes are compared exactly, so ``E11.9``, ``e11.9`` and ``E119`` get separate columns. Every column
-records its code in its metadata, which Parquet keeps.
+Codes are compared exactly, so ``E11.9``, ``e11.9`` and ``E119`` get separate columns.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from staylift.functions.sql import quoted
-from staylift.operators.features import log_columns, log_features
-from staylift.operators.relational import aggregate, join_members
-from staylift.schema import CLAIMS, FOCUS_CODES, NEVER, WINDOW_END
+from staylift.operators.activity import as_totals, combine_logs
+from staylift.operators.features import (
+    activity_features,
+    attach_activity,
+    log_columns,
+    log_features,
+)
+from staylift.operators.relational import aggregate
+from staylift.schema import CLAIMS, FOCUS_CODES, LABELS, LOGS, NEVER, WINDOW_END
 from staylift.sources.local import local_table
 
 # A table with more columns than this many codes need is of no use to Spark or to a model.
 MAX_CODES = 3000
 
 STANDARD_CODE = re.compile(r"[A-Z0-9]+(\.[A-Z0-9]+)?")
-CODE_KEY = "icd_code"
 FOCUS_FEATURES = tuple(f"focus_{column}" for column in log_columns(CLAIMS))
 
 
@@ -56,10 +59,14 @@ def code_columns(code: str) -> tuple[str, ...]:
     return tuple(f"{column}_{suffix}" for column in log_columns(CLAIMS))
 
 
-def column_codes(wide: DataFrame) -> dict[str, str]:
-    """The code behind each per-code column of a table."""
-    fields = (field for field in wide.schema if CODE_KEY in field.metadata)
-    return {field.name: field.metadata[CODE_KEY] for field in fields}
+def column_legend(spark: SparkSession, codes: Sequence[str]) -> DataFrame:
+    """The code and the measure behind each column, to store beside a wide table."""
+    rows = [
+        (name, code, measure)
+        for code in codes
+        for name, measure in zip(code_columns(code), log_columns(CLAIMS))
+    ]
+    return local_table(spark, rows, "column_name STRING, icd_code STRING, measure STRING")
 
 
 def claims_by_code(claims: DataFrame, window_end: date = WINDOW_END) -> DataFrame:
@@ -78,21 +85,26 @@ def claims_pivot(
     return _unpack(packed, ["member_id"], codes, f"{absent_age}L")
 
 
-def with_code_features(
-    features: DataFrame,
-    claims: DataFrame,
+def member_features_by_code(
+    tables: Mapping[str, DataFrame],
     codes: Sequence[str],
     window_end: date = WINDOW_END,
     absent_age: int = 0,
 ) -> DataFrame:
-    """Add the columns of ``claims_pivot`` to feature rows; members without claims get ``NEVER``.
+    """``features.member_features``, followed by the columns of ``claims_pivot``.
 
-    Pass the training codes for every split, so that the columns line up.
+    A member without any claim has the age ``NEVER`` for every code. Pass the training codes for
+    every split, so that the columns line up.
     """
-    # Only a member's own codes go through the join; the wide row is built after it.
-    packed = join_members(features, _pack(claims, codes, window_end))
+    logs = [log for log in LOGS if log != CLAIMS]
+    events = combine_logs({log.name: tables[log.name] for log in logs})
+    # Both sides are aggregated by member already, so this join needs no shuffle of its own.
+    activity = _pack(tables[CLAIMS.name], codes, window_end).join(
+        activity_features(as_totals(events), window_end, logs), "member_id", "full"
+    )
+    packed = attach_activity(tables[LABELS.name], activity, window_end)
     age = f"IF(by_code IS NULL, {NEVER}D, {absent_age}D)"
-    return _unpack(packed, features.columns, codes, age)
+    return _unpack(packed, packed.drop("by_code").columns, codes, age)
 
 
 def with_focus_features(wide: DataFrame, codes: Sequence[str] = FOCUS_CODES) -> DataFrame:
@@ -112,19 +124,27 @@ def with_focus_features(wide: DataFrame, codes: Sequence[str] = FOCUS_CODES) ->
 
 
 def _pack(claims: DataFrame, codes: Sequence[str], window_end: date) -> DataFrame:
-    """``member_id`` and ``by_code``, a map with at most one entry for each of ``codes``."""
+    """Each member's claim features, and ``by_code``: a map of those among ``codes`` that they have.
+
+    Only this short map goes through shuffles; the wide row is built at the very end.
+    """
     slots = local_table(claims.sparkSession, enumerate(codes), "slot INT, icd_code STRING")
     rows = claims_by_code(claims, window_end).join(F.broadcast(slots), "icd_code", "left")
     entry = f"IF(slot IS NULL, NULL, struct(slot, struct({', '.join(log_columns(CLAIMS))})))"
-    return aggregate(rows, ["member_id"], f"map_from_entries(collect_list({entry})) AS by_code")
+    return aggregate(
+        rows,
+        ["member_id"],
+        "sum(dx_count) AS dx_count",
+        "max(first_dx_dt) AS first_dx_dt",
+        "min(last_dx_dt) AS last_dx_dt",
+        f"map_from_entries(collect_list({entry})) AS by_code",
+    )
 
 
 def _unpack(packed: DataFrame, kept: Sequence[str], codes: Sequence[str], age: str) -> DataFrame:
-    code_of, values = {}, []
-    for slot, code in enumerate(codes):
-        for name, measure, absent in zip(code_columns(code), log_columns(CLAIMS), ("0L", age, age)):
-            code_of[name] = {CODE_KEY: code}
-            values.append(f"coalesce(by_code[{slot}].{measure}, {absent}) AS {name}")
-    wide = packed.selectExpr(*map(quoted, kept), *values)
-    fields = [StructField(f.name, f.dataType, metadata=code_of.get(f.name)) for f in wide.schema]
-    return wide.to(StructType(fields))
+    values = (
+        f"coalesce(by_code[{slot}].{measure}, {absent}) AS {name}"
+        for slot, code in enumerate(codes)
+        for name, measure, absent in zip(code_columns(code), log_columns(CLAIMS), ("0L", age, age))
+    )
+    return packed.selectExpr(*map(quoted, kept), *values)

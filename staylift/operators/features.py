@@ -15,7 +15,7 @@ from staylift.functions.sql import quoted
 from staylift.functions.times import age_in_days
 from staylift.functions.uplift import RETAINED, VALID_FLAGS
 from staylift.operators.activity import as_totals, combine_logs
-from staylift.operators.relational import aggregate, join_members
+from staylift.operators.relational import aggregate, look_up
 from staylift.schema import LABELS, LOGS, NEVER, WINDOW_END, Table
 
 NON_FEATURES = ("split", "member_id", "outreach", "churn", "retained")
@@ -26,6 +26,13 @@ def log_columns(log: Table) -> tuple[str, str, str]:
     return f"{log.prefix}_count", f"first_{log.prefix}_dt", f"last_{log.prefix}_dt"
 
 
+FILLS = {
+    column: fill
+    for log in LOGS
+    for column, fill in zip(log_columns(log), ("0L", f"{NEVER}D", f"{NEVER}D"))
+}
+
+
 def feature_columns(rows: DataFrame) -> list[str]:
     """The columns that a model learns from: all but the key, the treatment and the outcome."""
     return [column for column in rows.columns if column not in NON_FEATURES]
@@ -79,12 +86,9 @@ def attach_activity(
     carried = [quoted(column) for column in labels.columns if column != "signup_date"]
     measures = [column for column in activity.columns if column != "member_id"]
     if fill:
-        measures = [
-            f"coalesce({name}, {'0L' if name.endswith('_count') else f'{NEVER}D'}) AS {name}"
-            for name in measures
-        ]
+        measures = [f"coalesce({name}, {FILLS.get(name, 'NULL')}) AS {name}" for name in measures]
     tenure = f"{age_in_days('signup_date', window_end)} AS signup_date_dt"
-    return join_members(labels, activity, how).selectExpr(*carried, tenure, *measures)
+    return look_up(labels, activity, "member_id", how).selectExpr(*carried, tenure, *measures)
 
 
 def member_features(

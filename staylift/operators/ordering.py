@@ -17,7 +17,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from staylift.functions.sql import doubles, quoted
 from staylift.operators.relational import aggregate
-from staylift.operators.sketches import frequent_keys
 from staylift.runtime import materialize, shuffle_partitions
 from staylift.sources.local import local_table
 
@@ -25,10 +24,28 @@ Order = Sequence[Column | str]
 
 # Several bands to a task even out the luck of hashing them; the cap bounds the table of offsets.
 BANDS_PER_TASK = 4
-MAX_BANDS = 16_384
+MAX_BANDS = 8192
 
-# No key with a smaller share of the rows counts as hot, which bounds the list of hot keys.
-MIN_HOT_SHARE = 1e-4
+# Bounds the size of the quantile summary that each task hands on.
+MAX_QUANTILE_ACCURACY = 10_000
+
+# Hot keys are looked for in this share of the rows, and a key with few rows is never one.
+HOT_KEY_SAMPLE = 0.01
+MIN_HOT_ROWS = 20_000
+
+
+def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
+    """Like ``orderBy``, but every task gets a fair share even if a mass of rows is identical.
+
+    The source partition serves as a last key, which lets equal rows span several ranges. The number
+    of ranges is fixed: Spark would merge them by their bytes, and copies compress to nothing.
+    """
+    return (
+        rows.selectExpr("*", "spark_partition_id() AS _source")
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_source")
+        .drop("_source")
+        .sortWithinPartitions(*order)
+    )
 
 
 def with_position(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
@@ -37,25 +54,18 @@ def with_position(rows: DataFrame, order: Order, within: Sequence[str] = ()) ->
     There is one list for each value of the ``within`` columns, which must be few and never null.
     The rows are shuffled once and come back in order, partition by partition.
     """
-    keys = [*within, *order]
-    # With the source partition as a last key, even a mass of identical rows spans several ranges.
     # Range bounds are sampled, so the layout is fixed on shared storage before it is counted.
     laid_out = materialize(
-        rows.selectExpr("*", "spark_partition_id() AS _source")
-        .repartitionByRange(*keys, "_source")
-        .sortWithinPartitions(*keys)
-        .selectExpr(
-            *map(quoted, rows.columns),
-            "spark_partition_id() AS _range",
-            "monotonically_increasing_id() AS _slot",
+        sort_evenly(rows, [*within, *order]).selectExpr(
+            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _slot"
         )
     )
-    runs = aggregate(laid_out, [*within, "_range"], "count(*) AS _rows", "min(_slot) AS _first")
-    offsets = _offsets(runs, within, "_range", ["_rows"])
-    return laid_out.join(F.broadcast(offsets), [*within, "_range"]).selectExpr(
+    runs = aggregate(laid_out, [*within, "_range"], "count(*) AS run_rows", "min(_slot) AS _first")
+    starts = offsets(runs, within, "_range", ["run_rows"])
+    return laid_out.join(F.broadcast(starts), [*within, "_range"]).selectExpr(
         *map(quoted, rows.columns),
-        "before__rows + _slot - _first + 1 AS position",
-        "total__rows AS list_size",
+        "before_run_rows + _slot - _first + 1 AS position",
+        "total_run_rows AS list_size",
     )
 
 
@@ -63,10 +73,9 @@ def number_per_key(rows: DataFrame, key: str, order: Order) -> DataFrame:
     """Add each row's ``position`` among the rows of its (non-null) key, for any number of keys.
 
     Ordinary keys go through a window. Keys with half a task's fair share of the rows or more are
-    spread over ranges. A sketch picks the route; both routes are exact.
+    spread over ranges. An estimate only picks the route; both routes number every row exactly.
     """
-    share = max(0.5 / shuffle_partitions(rows.sparkSession), MIN_HOT_SHARE)
-    hot_keys = [row[key] for row in frequent_keys(rows, key, share).collect()]
+    hot_keys = _hot_keys(rows, key)
     position = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint")
     if not hot_keys:
         return rows.withColumn("position", position)
@@ -99,7 +108,7 @@ def running_totals(
     banded = with_band(rows, value, quantiles(rows, value, n_bands))
     band = [*within, "band"]
     sums = [f"sum({measure}) AS {measure}" for measure in measures]
-    offsets = _offsets(aggregate(banded, band, *sums), within, "band", measures, descending)
+    starts = offsets(aggregate(banded, band, *sums), within, "band", measures, descending)
     frame = (
         f"PARTITION BY {', '.join(band)} ORDER BY {value} {'DESC' if descending else 'ASC'} "
         "ROWS UNBOUNDED PRECEDING"
@@ -107,7 +116,7 @@ def running_totals(
     inside = aggregate(banded, [*band, value], *sums).selectExpr(
         "*", *(f"sum({measure}) OVER ({frame}) AS inside_{measure}" for measure in measures)
     )
-    return inside.join(F.broadcast(offsets.drop(*measures)), band, "left").selectExpr(
+    return inside.join(F.broadcast(starts.drop(*measures)), band, "left").selectExpr(
         *within,
         value,
         *measures,
@@ -119,8 +128,8 @@ def running_totals(
 def quantiles(rows: DataFrame, value: str, n_bands: int) -> list[float]:
     """Values that cut a column into ``n_bands`` bands of roughly equal size; ties repeat."""
     shares = doubles(band / n_bands for band in range(1, n_bands))
-    cuts = rows.selectExpr(f"percentile_approx({value}, {shares}, {4 * n_bands})").first()[0]
-    return cuts or []
+    accuracy = min(4 * n_bands, MAX_QUANTILE_ACCURACY)
+    return rows.selectExpr(f"percentile_approx({value}, {shares}, {accuracy})").first()[0] or []
 
 
 def with_band(rows: DataFrame, value: str, edges: Iterable[float]) -> DataFrame:
@@ -132,7 +141,7 @@ def with_band(rows: DataFrame, value: str, edges: Iterable[float]) -> DataFrame:
     return banded.withColumn("band", F.expr("int(band)"))
 
 
-def _offsets(
+def offsets(
     totals: DataFrame,
     within: Sequence[str],
     part: str,
@@ -141,7 +150,8 @@ def _offsets(
 ) -> DataFrame:
     """Add ``before_m`` and ``total_m`` to the totals of each group's consecutive parts.
 
-    The table has a row for each group and part, so its size is set by the number of tasks.
+    ``totals`` is collected. It has one row for each group and part, and parts are ranges or bands,
+    whose number is chosen beforehand and does not grow with the data.
     """
     sums = defaultdict(lambda: [0] * len(measures))
     starts = []
@@ -155,3 +165,12 @@ def _offsets(
         ([*row, *before, *sums[group]] for row, before, group in starts),
         StructType([*totals.schema, *(StructField(name, LongType()) for name in added)]),
     )
+
+
+def _hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys that seem to hold half a task's fair share; there are at most two for each task."""
+    most = 2 * shuffle_partitions(rows.sparkSession)
+    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).rollup(key).count()
+    largest = dict(counts.orderBy(F.desc("count"), key).take(most + 1))
+    least = max(largest.pop(None, 0) / most, MIN_HOT_ROWS * HOT_KEY_SAMPLE)
+    return [value for value, count in largest.items() if count >= least]

@@ -6,6 +6,7 @@ the bands the curve is exact, and the counts also limit how far it can stray in
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter
 from collections.abc import Callable
@@ -28,7 +29,7 @@ BOOTSTRAP_BANDS = 128
 
 def approx_curve(scored: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """The curve at each whole percentage of the rows, within ``tolerance`` times their number."""
-    counts = _histogram(scored, lambda counts: _slack(counts) > tolerance * _sizes(counts).sum())
+    counts = _histogram(scored, lambda counts, slack: slack > tolerance * _sizes(counts).sum())
     n, qini = _curve(counts)
     targets = [int(n[-1]) * percent // 100 for percent in range(101)]
     points = zip(range(101), targets, np.interp(targets, n, qini).tolist())
@@ -38,8 +39,8 @@ def approx_curve(scored: DataFrame, tolerance: float = 0.001) -> DataFrame:
 def approx_score(scored: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """The number of rows, and their Qini score to within ``tolerance``."""
 
-    def too_rough(counts: np.ndarray) -> np.ndarray:
-        errors = _slack(counts) * _sizes(counts)
+    def too_rough(counts: np.ndarray, slack: np.ndarray) -> np.ndarray:
+        errors = slack * _sizes(counts)
         allowed = tolerance * _perfect_lead(counts)
         return (errors.sum() > allowed > 0) & (errors * len(errors) > allowed)
 
@@ -71,8 +72,11 @@ def confidence_interval(
     return local_table(scored.sparkSession, [(int(_sizes(counts).sum()), exact, *ends)], schema)
 
 
-def _histogram(scored: DataFrame, too_rough: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The counts of each band, highest scores first; bands are split while ``too_rough``."""
+def _histogram(scored: DataFrame, too_rough: Callable[..., np.ndarray]) -> np.ndarray:
+    """The counts of each band, highest scores first.
+
+    Given the counts and each band's ``_slack``, ``too_rough`` says which bands to split further.
+    """
     rows = scored.selectExpr("te", *ROW.named())
     to_split, edges = rows, set()
     while True:
@@ -80,14 +84,17 @@ def _histogram(scored: DataFrame, too_rough: Callable[[np.ndarray], np.ndarray])
             # A score that holds several quantiles gets a band to itself.
             edges.update([cut, math.nextafter(cut, math.inf)] if times > 1 else [cut])
         banded = with_band(rows, "te", edges)
-        totals = aggregate(banded, ["band"], "min(te) < max(te) AS mixed", *SUMMED.named())
+        totals = aggregate(banded, ["band"], "min(te) AS low", "max(te) AS high", *SUMMED.named())
         bands = sorted(totals.collect(), reverse=True)
         counts = _as_array(bands)
         # Across a single tied score the curve is a straight line, so such a band is exact.
-        rough = [str(b.band) for b, flag in zip(bands, too_rough(counts)) if flag and b.mixed]
+        slack = _slack(counts) * [band.low < band.high for band in bands]
+        rough = list(itertools.compress(bands, too_rough(counts, slack)))
         if not rough:
             return counts
-        to_split = banded.where(f"band IN ({', '.join(rough)})")
+        # Wherever the next quantiles fall, each rough band loses at least its highest score.
+        edges.update(band.high for band in rough)
+        to_split = banded.where(f"band IN ({', '.join(str(band.band) for band in rough)})")
 
 
 def _as_array(bands: list) -> np.ndarray:

@@ -13,6 +13,7 @@ from staylift.operators.ordering import Order, number_few, with_position
 from staylift.operators.relational import aggregate
 from staylift.sources.local import local_table
 
+SCORED_COLUMNS = ("member_id", "te", "outreach", "retained")
 LIST_COLUMNS = ("member_id", "te AS prioritization_score", "bigint(position) AS rank")
 
 # A list up to this long is merged from the head of each partition; a longer one needs a full sort.

@@ -12,6 +12,9 @@ from staylift.operators.relational import aggregate
 # 2**14 registers give a relative standard error of 0.8%.
 HLL_PRECISION = 14
 
+# The tasks' sketches are merged in this many groups first, so that no task receives them all.
+MERGE_GROUPS = 512
+
 
 def frequent_keys(rows: DataFrame, key: str, share: float, within: Sequence[str] = ()) -> DataFrame:
     """Every key with at least ``share`` of its group's rows, and none with under half of that.
@@ -20,11 +23,19 @@ def frequent_keys(rows: DataFrame, key: str, share: float, within: Sequence[str]
     key's rows by less than ``share / 2`` of it, whatever the order of the rows.
     """
     most_keys = math.ceil(2 / share)
+    tracked = 8 * most_keys
+    present = rows.where(f"{key} IS NOT NULL")
+    partial = aggregate(
+        present.selectExpr("*", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group"),
+        [*within, "merge_group"],
+        "count(*) AS n_rows",
+        f"approx_top_k_accumulate({key}, {tracked}) AS sketch",
+    )
     sketched = aggregate(
-        rows.where(f"{key} IS NOT NULL"),
+        partial,
         within,
-        "count(*) AS n_rows",
-        f"approx_top_k({key}, {most_keys}, {8 * most_keys}) AS top",
+        "sum(n_rows) AS n_rows",
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_keys}) AS top",
     )
     keys = sketched.selectExpr(*within, "n_rows", f"inline(top) AS ({key}, key_rows)")
     return keys.where(f"key_rows >= {0.75 * share} * n_rows")

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staylift.functions.sql import share_of
 from staylift.functions.uplift import ROW, SUMMED
-from staylift.operators.ranking import rank
-from staylift.operators.relational import Groups, aggregate, join_members, summarize
+from staylift.operators.ordering import offsets, quantiles, with_band
+from staylift.operators.ranking import SCORED_COLUMNS, rank
+from staylift.operators.relational import Groups, aggregate, look_up, summarize
 
 # The list that a row is ranked in: one for everybody, or one for each arm.
 STRATEGIES = {"overall": "-1L", "by_group": "bigint(outreach)"}
 
+# Each border between two slices costs the sorting of one in this many rows, plus its ties.
+SLICING_BANDS = 256
+
 UPLIFT_COLUMNS = (*SUMMED.arms(), f"{SUMMED.uplift} AS uplift")
 
 
@@ -23,45 +28,41 @@ def uplift_at_k(
     strategies: Sequence[str] = tuple(STRATEGIES),
     within: Groups | None = None,
 ) -> DataFrame:
-    """Uplift at the top of the priority list, for each strategy and budget, from one sort.
+    """Uplift at the top of the priority list, for each strategy and budget.
 
     A whole-number budget is a number of rows, and a float is a share of the list. ``overall`` takes
     the top of the whole list; ``by_group`` takes the top of each arm as a list of its own.
     """
     within = within or {}
-    tops = {
-        f"{100 * k:g}%" if isinstance(k, float) else str(k): (
-            share_of("list_size", k) if isinstance(k, float) else f"{k}L"
-        )
-        for k in budgets
-    }
+    tops = dict(map(_budget, budgets))
     lists = ", ".join(f"'{strategy}', {STRATEGIES[strategy]}" for strategy in strategies)
-    listed = scored.selectExpr(
-        *within,
-        *("member_id", "te", "outreach", "retained"),
-        f"stack({len(strategies)}, {lists}) AS (strategy, list)",
+    listed = _banded(scored.select(*within, *SCORED_COLUMNS)).selectExpr(
+        "*", f"stack({len(strategies)}, {lists}) AS (strategy, list)"
     )
-    cuts = ", ".join(f"'{k}', {top}" for k, top in tops.items())
-    taken = (
-        rank(listed, [*within, "strategy", "list"])
-        .selectExpr("*", *ROW.named(), f"stack({len(tops)}, {cuts}) AS (k, top)")
-        .where("position <= top")
+    runs = _runs(
+        listed,
+        [*within, "strategy", "list"],
+        lambda position: " + ".join(f"int({position} > {top})" for top in tops.values()),
     )
+    cuts = ", ".join(f"'{k}', {top}" for k, top in tops.items())
+    taken = runs.selectExpr("*", f"stack({len(tops)}, {cuts}) AS (k, top)").where("position <= top")
     return summarize(taken, {**within, "strategy": strategies, "k": list(tops)}, *UPLIFT_COLUMNS)
 
 
 def uplift_by_decile(scored: DataFrame) -> DataFrame:
     """Predicted against observed uplift in each tenth of the priority list."""
-    placed = rank(scored).selectExpr(
-        "te", *ROW.named(), "int((position - 1) * 10 div list_size + 1) AS decile"
-    )
+
+    def decile(position: str) -> str:
+        return f"int(({position} - 1) * 10 div list_size + 1)"
+
+    runs = _runs(_banded(scored.select(*SCORED_COLUMNS)), [], decile)
     return aggregate(
-        placed,
+        runs.selectExpr("*", f"{decile('position')} AS decile"),
         ["decile"],
         *SUMMED.arms(),
-        "min(te) AS min_te",
-        "max(te) AS max_te",
-        "avg(te) AS mean_te",
+        "min(min_te) AS min_te",
+        "max(max_te) AS max_te",
+        f"sum(sum_te) / {SUMMED.n} AS mean_te",
         f"{SUMMED.uplift} AS uplift",
     )
 
@@ -111,4 +112,46 @@ def uplift_by_detail(outcomes: DataFrame, events: DataFrame) -> DataFrame:
         outcomes.selectExpr("member_id", *ROW.named()), ["member_id"], *SUMMED.named()
     )
     details = events.select("member_id", "source", "detail").distinct()
-    return aggregate(join_members(details, members, "inner"), ["source", "detail"], *UPLIFT_COLUMNS)
+    labelled = look_up(details, members, "member_id", "inner")
+    return aggregate(labelled, ["source", "detail"], *UPLIFT_COLUMNS)
+
+
+def _budget(k: int | float) -> tuple[str, str]:
+    """A budget's label, and SQL for the number of rows that it takes from a list."""
+    if isinstance(k, float):
+        return f"{100 * k:g}%", share_of("list_size", k)
+    return str(k), f"{k}L"
+
+
+def _banded(scored: DataFrame) -> DataFrame:
+    return with_band(scored, "te", quantiles(scored, "te", SLICING_BANDS))
+
+
+def _runs(banded: DataFrame, lists: Sequence[str], slice_at: Callable[[str], str]) -> DataFrame:
+    """Priority lists as runs of consecutive rows, such that no run spans two slices.
+
+    ``slice_at`` gives SQL for the slice of a position. A score band that lies within one slice is
+    one run, so only the few bands on a border are sorted, each row becoming a run of its own. A run
+    has its first ``position``, the ``list_size``, the four counts, and the range and sum of ``te``.
+    """
+    keys, scores = [*lists, "band"], ("min", "max", "sum")
+    totals = aggregate(
+        banded.selectExpr("*", *ROW.named()),
+        keys,
+        "count(*) AS n",
+        *SUMMED.named(),
+        *(f"{measure}(te) AS {measure}_te" for measure in scores),
+    )
+    bands = offsets(totals, lists, "band", ["n"], descending=True).selectExpr(
+        "*", "before_n + 1 AS position", "total_n AS list_size"
+    )
+    on_border = f"{slice_at('position')} != {slice_at('before_n + n')}"
+    borders = F.broadcast(bands.where(on_border).select(*keys, "before_n", "total_n"))
+    single_rows = rank(banded.join(borders, keys), keys).selectExpr(
+        *lists,
+        "before_n + position AS position",
+        "total_n AS list_size",
+        *ROW.named(),
+        *(f"te AS {measure}_te" for measure in scores),
+    )
+    return single_rows.union(bands.where(f"NOT ({on_border})").select(*single_rows.columns))

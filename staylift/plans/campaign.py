@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylift.jobs.report import write_report
+from staylift.jobs.report import LIST_NAME, write_report
 from staylift.operators import qini, qini_estimates, ranking, uplift
 from staylift.plans.dataset import Dataset
 from staylift.runtime import new_folder
@@ -20,7 +20,7 @@ TOP_PERCENTS = (1, 5, 10, 16, 30, 50)
 def priority_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rank every scored row for outreach, and write the list as CSV."""
     listed = ranking.priority_list(Dataset(spark, data_dir).rankable_scores())
-    write_csv(listed, output or new_folder(spark, "priority-list"))
+    write_csv(listed, output or new_folder(spark, "priority-list"), LIST_NAME)
     return listed
 
 
@@ -47,7 +47,7 @@ def qini_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def qini_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking judged by one number: the normalized area under its Qini curve."""
+    """The ranking in one number: the normalized area under its Qini curve."""
     return _curve(spark, data_dir).score().drop("n_scores")
 
 
@@ -67,7 +67,7 @@ def outreach_contact_list(
     """Everyone up to the elbow of the Qini curve, each once; the list is written as CSV."""
     scored = Dataset(spark, data_dir).observed_scores()
     listed = ranking.contact_list(scored, qini.QiniCurve.of(scored).elbow().first().threshold)
-    write_csv(listed, output or new_folder(spark, "contact-list"))
+    write_csv(listed, output or new_folder(spark, "contact-list"), "contact_list")
     return listed
 
 

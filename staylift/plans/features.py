@@ -60,9 +60,9 @@ def claims_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
 def claims_pivot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store claims with three columns for every code, and return those of the focus codes."""
     claims = Dataset(spark, data_dir).clean(CLAIMS)
-    wide = code_features.claims_pivot(claims, code_features.distinct_codes(claims))
-    stored = write_table(wide, output or new_folder(spark, "claims-pivot"))
-    return stored.select("member_id", *FOCUS_COLUMNS)
+    output = output or new_folder(spark, "claims-pivot")
+    wide = code_features.claims_pivot(claims, _record_codes(claims, output))
+    return write_table(wide, output, "claims_by_code").select("member_id", *FOCUS_COLUMNS)
 
 
 def member_features(spark: SparkSession, data_dir: str, window_end: date = WINDOW_END) -> DataFrame:
@@ -88,12 +88,12 @@ def member_features_by_code(
     """Store both splits' features with columns for each training code; return the focus ones."""
     data = Dataset(spark, data_dir)
     output = output or new_folder(spark, "features-by-code")
-    codes = code_features.distinct_codes(data.clean(CLAIMS))
+    codes = _record_codes(data.clean(CLAIMS), output)
 
     def store(split: str) -> DataFrame:
-        others = features.member_features(data.tables(split, [LABELS, WEB_VISITS, APP_USAGE]))
-        wide = code_features.with_code_features(others, data.clean(CLAIMS, split), codes)
-        return write_table(wide, f"{output}/{split}").select("member_id", *FOCUS_COLUMNS)
+        wide = code_features.member_features_by_code(data.tables(split), codes)
+        stored = write_table(wide.drop(*features.log_columns(CLAIMS)), output, f"{split}_features")
+        return stored.select("member_id", *FOCUS_COLUMNS)
 
     return stack(dict(zip(SPLITS, run_concurrently(spark, store, SPLITS))), "split")
 
@@ -126,3 +126,10 @@ def windowed_event_timeline(
 def approx_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily and seven-day active members, for each log and for all together."""
     return sketches.active_members(Dataset(spark, data_dir).events())
+
+
+def _record_codes(claims: DataFrame, output: str) -> list[str]:
+    """The codes that get columns; the table ``code_columns`` records which column is whose."""
+    codes = code_features.distinct_codes(claims)
+    write_table(code_features.column_legend(claims.sparkSession, codes), output, "code_columns")
+    return codes

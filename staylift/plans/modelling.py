@@ -11,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from staylift.jobs.scoring import score_members
+from staylift.jobs.training import load_model, train_model
 from staylift.models import experiments, xlearner
 from staylift.models.learners import SHALLOW, BoostedTrees, Boosting
 from staylift.models.xlearner import TrainingSet, XLearner, XLearnerModel
@@ -30,11 +31,11 @@ SEARCH_ROUNDS = (10, 50)
 TRACED = replace(SHALLOW, rounds=50)
 
 
-def store_model(inputs: DataFrame, settings: Boosting, path: str | None = None) -> str:
-    """Fit the boosted X-learner on materialized inputs, save it in a new folder and return that."""
-    path = path or new_folder(inputs.sparkSession, "effect-model")
-    XLearner.boosted(settings).fit(inputs).save(path)
-    return path
+def store_model(inputs: DataFrame, settings: Boosting = SHALLOW, output: str | None = None) -> str:
+    """Fit and store the boosted X-learner; return the folder to load it from."""
+    output = output or new_folder(inputs.sparkSession, "effect-model")
+    train_model(inputs, output, XLearner.boosted(settings))
+    return output
 
 
 def train_effect_model(
@@ -42,7 +43,7 @@ def train_effect_model(
 ) -> DataFrame:
     """Fit and store the effect model, and score the training rows with the stored copy."""
     train = materialize(Dataset(spark, data_dir).inputs())
-    model = XLearnerModel.load(store_model(train, settings, output))
+    model = load_model(store_model(train, settings, output))
     return model.transform(train).select(*EFFECT_COLUMNS)
 
 
@@ -97,16 +98,16 @@ def weighted_outreach_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_unlabelled_members(
-    spark: SparkSession, data_dir: str, output: str | None = None, model_path: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, model_folder: str | None = None
 ) -> DataFrame:
     """Rank the held-out members without their labels, and mark the top ones for contact.
 
-    Without a ``model_path``, a model is fitted and stored first.
+    Without a ``model_folder``, a model is fitted and stored first.
     """
     data = Dataset(spark, data_dir)
-    model_path = model_path or store_model(materialize(data.inputs()), SHALLOW)
+    model_folder = model_folder or store_model(materialize(data.inputs()))
     output = output or new_folder(spark, "outreach-list")
-    return score_members(data.roster(TEST), data.tables(TEST, LOGS), model_path, output)
+    return score_members(data.roster(TEST), data.tables(TEST, LOGS), model_folder, output)
 
 
 def cross_fitted_effects(
@@ -124,7 +125,7 @@ def regularization_search(
     depths: Sequence[int] = SEARCH_DEPTHS,
     rounds: Sequence[int] = SEARCH_ROUNDS,
 ) -> DataFrame:
-    """Tree depths and numbers of trees, judged by the Qini score of unseen training members."""
+    """Tree depths and numbers of trees, compared by the Qini score of unseen training members."""
     train = materialize(Dataset(spark, data_dir).inputs())
     return experiments.search_settings(train, SHALLOW, depths, rounds)
 
@@ -144,8 +145,8 @@ def claims_variant_comparison(
     codes = code_features.distinct_codes(data.clean(CLAIMS))
 
     def with_every_view(split: str) -> DataFrame:
-        wide = code_features.with_code_features(data.inputs(split), data.clean(CLAIMS, split), codes)
-        return code_features.with_focus_features(wide)
+        wide = code_features.member_features_by_code(data.tables(split), codes)
+        return features.model_inputs(code_features.with_focus_features(wide))
 
     inputs = materialize(both_splits(with_every_view))
     views = {

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylift.models.learners import SHALLOW
 from staylift.plans.dataset import Dataset
 from staylift.plans.modelling import store_model
 from staylift.runtime import materialize, new_folder
@@ -64,12 +63,12 @@ def stream_qini_by_band(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_score_members(
-    spark: SparkSession, data_dir: str, output: str | None = None, model_path: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, model_folder: str | None = None
 ) -> DataFrame:
-    """Held-out members, scored as they arrive. Without a ``model_path``, one is fitted first."""
+    """Held-out members, scored as they arrive. Without a stored model, one is fitted first."""
     data = Dataset(spark, data_dir)
-    model_path = model_path or store_model(materialize(data.inputs()), SHALLOW)
+    model_folder = model_folder or store_model(materialize(data.inputs()))
     roster = Dataset(spark, data_dir, streaming=True).roster(TEST)
     output = output or new_folder(spark, "member-scores")
-    scoring.start_scoring(roster, data.events(TEST), model_path, output).awaitTermination()
+    scoring.start_scoring(roster, data.events(TEST), model_folder, output).awaitTermination()
     return scoring.read_scores(spark, output)

@@ -61,6 +61,7 @@ class Table:
         detail: The text column that says what an event was about.
         prefix: What marks the log's features, as ``dx`` does in ``dx_count``.
         keeps_other_columns: Whether further columns are loaded too, under the same null rule.
+        ignored: Columns that are not loaded even then.
         windowed: Whether a load's time bounds apply.
         listed_titles_only: Whether ``detail`` must be on the load's list of titles.
     """
@@ -73,6 +74,7 @@ class Table:
     detail: str | None = None
     prefix: str | None = None
     keeps_other_columns: bool = False
+    ignored: tuple[str, ...] = ()
     windowed: bool = False
     listed_titles_only: bool = False
 
@@ -93,6 +95,7 @@ ROSTER = replace(
     LABELS,
     raw_schema="member_id BIGINT, signup_date STRING",
     columns=("member_id", "signup_date"),
+    ignored=("churn", "outreach"),
 )
 CLAIMS = Table(
     name="claims",

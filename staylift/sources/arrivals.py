@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from staylift.sources.csv import READ_OPTIONS
 
@@ -10,7 +11,7 @@ from staylift.sources.csv import READ_OPTIONS
 def arriving_files(
     spark: SparkSession,
     folder: str,
-    schema: str,
+    schema: StructType | str,
     file_format: str = "parquet",
     files_per_batch: int = 10_000,
 ) -> DataFrame:

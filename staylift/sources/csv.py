@@ -6,13 +6,31 @@ doubled quotes; a backslash is an ordinary character, and nothing is trimmed.
 
 from __future__ import annotations
 
+import csv
+import io
+from collections import defaultdict
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from staylift.functions.sql import quoted
+from staylift.runtime import run_concurrently
 from staylift.schema import TEST_PREFIX
+from staylift.sources.csv_records import read_records
 from staylift.sources.files import Folder, literal_path
 
 ENDING = ".csv"
 
+# Up to this many pieces may each order their columns differently. More must all share one header,
+# which the tasks verify as they read.
+MAX_HEADER_READS = 2000
+HEADER_BYTES = 1 << 16
+
+# One task reads a piece, unless it has more than these bytes and these cores' fair shares of all.
+MAX_PIECE_BYTES = 1 << 28
+MAX_FAIR_SHARES = 4
+
 FIELD_OPTIONS = {
     "escape": '"',
     # Spark reads quoted empty text as null too, unless null has some other spelling.
@@ -46,13 +64,40 @@ def find_tables(spark: SparkSession, path: str) -> dict[str, str]:
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every column of a CSV as text, named by the header."""
-    return spark.read.options(**READ_OPTIONS).csv(literal_path(path))
-
-
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of pieces, one for each partition; their names keep the partitions' order."""
-    rows.write.options(**WRITE_OPTIONS).csv(path, mode="overwrite")
+    """Every column of a CSV as text, matched by the names in each piece's header."""
+    folder = Folder(spark, path)
+    sizes = folder.file_sizes() if folder.exists() else {}
+    if not sizes:
+        raise FileNotFoundError(f"There is no CSV with a header at {path}")
+    fair_share = sum(sizes.values()) / spark.sparkContext.defaultParallelism
+    largest = max(MAX_PIECE_BYTES, MAX_FAIR_SHARES * fair_share)
+    inspect_all = len(sizes) <= MAX_HEADER_READS
+    first, *others = sorted(sizes)
+    inspected = [first, *(name for name in others if inspect_all or sizes[name] > largest)]
+    headers = dict(zip(inspected, run_concurrently(spark, partial(_header, folder), inspected)))
+    if len({frozenset(header) for header in headers.values()}) > 1:
+        raise ValueError(f"The pieces of {path} have different columns: {set(headers.values())}")
+
+    alike = defaultdict(list)
+    for name in sorted(sizes):
+        alike[headers.get(name, headers[first]), sizes[name] > largest].append(name)
+    scans = []
+    for (header, oversized), names in alike.items():
+        paths = [folder.path_of(name) for name in names] if len(alike) > 1 else [folder.path]
+        paths = [literal_path(piece) for piece in paths]
+        schema = ", ".join(f"{quoted(column)} STRING" for column in header)
+        if oversized:
+            fields = F.from_csv("record", schema, FIELD_OPTIONS).alias("fields")
+            scans.append(read_records(spark, paths).select(fields).select("fields.*"))
+        else:
+            reader = spark.read.schema(schema).options(**READ_OPTIONS)
+            scans.append(reader.csv(paths, enforceSchema=inspect_all))
+    return reduce(lambda left, right: left.unionByName(right), scans)
+
+
+def write_csv(rows: DataFrame, folder: str, name: str) -> None:
+    """Write ``NAME.csv`` into ``folder`` anew, as pieces whose names keep the partitions' order."""
+    rows.write.options(**WRITE_OPTIONS).csv(f"{folder}/{name}{ENDING}", mode="overwrite")
 
 
 def inferred_type(text: str) -> str:
@@ -65,3 +110,13 @@ def inferred_type(text: str) -> str:
         WHEN {text} RLIKE r'{NUMBER}' THEN 2
         WHEN {text} IS NOT NULL THEN 3 END"""
     return f"elt(max({width}), 'bigint', 'double', 'string')"
+
+
+def _header(folder: Folder, piece: str) -> tuple[str, ...]:
+    """A piece's column names; one that is blank or taken gets its position added."""
+    start = folder.read_start(piece, HEADER_BYTES).decode("utf-8-sig", errors="ignore")
+    names: list[str] = []
+    for name in next(filter(None, csv.reader(io.StringIO(start, newline=""))), []):
+        taken = name.lower() in map(str.lower, names)
+        names.append(f"{name}_c{len(names)}" if taken or not name else name)
+    return tuple(names)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from staylift.schema import LABELS, SCORES_SCHEMA, TRAIN, Table
 from staylift.sources.arrivals import arriving_files
@@ -16,7 +17,7 @@ MAX_INLINE_TITLES = 1000
 
 @dataclass(frozen=True)
 class ParquetTables:
-    """The raw tables of a dataset. With ``streaming``, logs and scores are read as they arrive."""
+    """The raw tables of a dataset. With ``streaming``, they are read as their files arrive."""
 
     spark: SparkSession
     folder: str
@@ -24,9 +25,11 @@ class ParquetTables:
 
     def raw(self, table: Table, split: str = TRAIN) -> DataFrame:
         """A table as delivered. Only the labels may bring columns beyond the declared ones."""
-        if table == LABELS:
-            return self.spark.read.parquet(f"{self.folder}/{table.name_in(split)}.parquet")
-        return self._read(table.name_in(split), table.raw_schema)
+        name = table.name_in(split)
+        if table.name != LABELS.name:
+            return self._read(name, table.raw_schema)
+        labels = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self._read(name, labels.schema) if self.streaming else labels
 
     def campaign_scores(self) -> DataFrame:
         """An earlier campaign: ``member_id``, its score ``te``, ``outreach`` and ``churn``."""
@@ -39,14 +42,15 @@ class ParquetTables:
         head = table.take(MAX_INLINE_TITLES + 1)
         return table if len(head) > MAX_INLINE_TITLES else [row.title for row in head]
 
-    def _read(self, name: str, schema: str) -> DataFrame:
+    def _read(self, name: str, schema: StructType | str) -> DataFrame:
         if self.streaming:
             # A stream follows a folder or a pattern; the braces let it follow a single file too.
             return arriving_files(self.spark, f"{self.folder}/{{{name}.parquet}}", schema)
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``rows``, and return it as stored."""
+def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``NAME.parquet`` into ``folder`` anew, and return it as stored."""
+    path = f"{folder}/{name}.parquet"
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))

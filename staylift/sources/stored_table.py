@@ -103,7 +103,8 @@ class StoredTable:
         reader = self._spark.read.option("basePath", self._data.path)
         if self._schema is not None:
             reader = reader.schema(self._schema)
-        return reader.parquet(*(self._data.path_of(commit.folder) for commit in commits))
+        rows = reader.parquet(*(self._data.path_of(commit.folder) for commit in commits))
+        return rows.withColumn("commit", F.expr("int(commit)"))
 
     def _commit(self, kind: str, label: str, rows: DataFrame) -> None:
         commit = Commit(self._current[-1].number + 1 if self.exists else 0, kind, label)

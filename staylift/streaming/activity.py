@@ -15,11 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from staylift.operators.activity import as_totals
 from staylift.operators.features import activity_features, attach_activity
 from staylift.operators.relational import aggregate
-from staylift.runtime import cached
+from staylift.runtime import cached, session_defaults
 from staylift.schema import WINDOW_END
 from staylift.sources.local import local_table
 from staylift.sources.stored_table import StoredTable
-from staylift.streaming.batches import commit_batches, start
+from staylift.streaming.batches import LARGE_STATE, commit_batches, start
 
 DAY = ["source", "event_date"]
 DAILY_SCHEMA = "source STRING, event_date DATE, n_events BIGINT, n_members BIGINT"
@@ -53,7 +53,8 @@ def start_member_features(
             changed.count()
             table.upsert(label, attach_activity(labels, changed, window_end, how="inner"))
 
-    return start(commit_batches(activity, "update", table, commit), output, every)
+    with session_defaults(events.sparkSession, LARGE_STATE):
+        return start(commit_batches(activity, "update", table, commit), output, every)
 
 
 def daily_table(spark: SparkSession, output: str) -> StoredTable:
@@ -87,4 +88,5 @@ def start_daily_activity(
         totals = aggregate(days, DAY, "max(n_events) AS n_events", "sum(n_members) AS n_members")
         table.replace(label, totals)
 
-    return start(commit_batches(state, "update", table, commit), output, every)
+    with session_defaults(events.sparkSession, LARGE_STATE):
+        return start(commit_batches(state, "update", table, commit), output, every)

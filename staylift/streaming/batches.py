@@ -9,6 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from staylift.sources.stored_table import StoredTable
 
+# State with a row for each member outgrows the heap. RocksDB keeps it on the executors' disks, and
+# writes only each batch's changes to the checkpoint.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     """Run a batch ``every`` so often, as in ``"5 minutes"``; with None, catch up and stop."""

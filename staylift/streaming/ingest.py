@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from staylift.functions.sql import quoted
 from staylift.operators import cleaning
 from staylift.operators.cleaning import DEFAULT_RULES, Rules
 from staylift.schema import Table
+from staylift.sources.local import local_table
 from staylift.streaming.batches import start
 
 
@@ -21,25 +21,33 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append the kept rows to a table, and set aside those that have only a malformed time.
 
-    Both are partitions of one file sink, so the input is read once and a batch's kept and set-aside
-    rows are committed together, exactly once.
+    They are the partitions ``verdict=kept`` and ``verdict=malformed`` of one file sink. So the
+    input is read once, and both kinds of row are committed together, exactly once.
     """
-    used = raw.selectExpr(*map(quoted, cleaning.used_columns(raw, table)))
-    time = quoted(table.time_column)
-    rows = (
-        cleaning.screen(used, table, rules)
-        .where("verdict IN ('kept', 'malformed')")
-        .selectExpr(f"* EXCEPT ({time})", f"IF(verdict = 'malformed', {time}, NULL) AS {time}")
-    )
-    sink = rows.writeStream.format("parquet").partitionBy("verdict")
+    sink = _stored_form(raw, table, rules).writeStream.format("parquet").partitionBy("verdict")
     return start(sink.option("path", f"{output}/data"), output, every)
 
 
 def read_kept(spark: SparkSession, table: Table, output: str) -> DataFrame:
     """The clean rows so far."""
-    return cleaning.kept_rows(spark.read.parquet(f"{output}/data"), table)
+    return _read(spark, table, output).where("verdict = 'kept'").select(*table.columns)
 
 
-def read_set_aside(spark: SparkSession, output: str) -> DataFrame:
+def read_set_aside(spark: SparkSession, table: Table, output: str) -> DataFrame:
     """The rows with malformed times so far, with the time as it was written."""
-    return cleaning.malformed_rows(spark.read.parquet(f"{output}/data"))
+    rows = _read(spark, table, output).where("verdict = 'malformed'").drop(table.time_column)
+    return rows.withColumnRenamed("malformed_time", table.time_column).select(*table.columns)
+
+
+def _stored_form(raw: DataFrame, table: Table, rules: Rules) -> DataFrame:
+    screened, time = cleaning.screen(raw.select(*table.columns), table, rules), table.time_column
+    return screened.where("verdict IN ('kept', 'malformed')").selectExpr(
+        *(f"parsed_time AS {time}" if column == time else column for column in table.columns),
+        f"IF(verdict = 'malformed', {time}, NULL) AS malformed_time",
+        "verdict",
+    )
+
+
+def _read(spark: SparkSession, table: Table, output: str) -> DataFrame:
+    schema = _stored_form(local_table(spark, [], table.raw_schema), table, DEFAULT_RULES).schema
+    return spark.read.schema(schema).parquet(f"{output}/data")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from staylift.models.xlearner import XLearnerModel
+from staylift.jobs.training import load_model
 from staylift.operators.activity import as_totals
 from staylift.operators.features import activity_features, attach_activity
 from staylift.runtime import new_folder
@@ -21,7 +21,7 @@ SCORE_SCHEMA = "member_id BIGINT, signup_date_dt BIGINT, te DOUBLE"
 def start_scoring(
     roster: DataFrame,
     events: DataFrame,
-    model_path: str,
+    model_folder: str,
     output: str,
     window_end: date = WINDOW_END,
     every: str | None = None,
@@ -31,11 +31,9 @@ def start_scoring(
     The static ``events`` are reduced to a row for each member before the stream starts, so that
     no batch reads the logs.
     """
-    model = XLearnerModel.load(model_path)
-    activity = write_table(
-        activity_features(as_totals(events), window_end),
-        new_folder(events.sparkSession, "activity"),
-    )
+    model = load_model(model_folder)
+    folder = new_folder(events.sparkSession, "scoring")
+    activity = write_table(activity_features(as_totals(events), window_end), folder, "activity")
     scored = model.transform(attach_activity(roster, activity, window_end))
     sink = scored.select("member_id", "signup_date_dt", "te").writeStream.format("parquet")
     return start(sink.option("path", f"{output}/data"), output, every)
