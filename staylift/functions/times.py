@@ -48,8 +48,14 @@ class TimeWindow:
     def not_after(self, time: str) -> str:
         return "true" if self.last is None else f"{time} <= {time_literal(self.last)}"
 
-    def contains(self, time: str) -> str:
-        return f"{self.not_before(time)} AND {self.not_after(time)}"
+    def may_contain(self, text: str) -> str:
+        """A test on unparsed text that every well-formed time in the window passes.
+
+        Such text sorts like the time that it names, so a scan can skip whole files by this test.
+        """
+        tests = [f"{text} >= '{self.first.isoformat()[:10]}'"] if self.first else []
+        tests += [f"{text} <= '{self.last.isoformat()[:10]} 23:59:59'"] if self.last else []
+        return " AND ".join(tests) or "true"
 
 
 ALL_TIME = TimeWindow()

@@ -40,7 +40,7 @@ def cross_fitted(inputs: DataFrame, learner: XLearner, n_folds: int = 3) -> Data
         return model.transform(inputs.where(f"{fold} = {number}"))
 
     scored = run_concurrently(inputs.sparkSession, score_fold, range(n_folds))
-    return union_all(scored).selectExpr("*", f"{fold} AS fold")
+    return union_all(scored.values()).selectExpr("*", f"{fold} AS fold")
 
 
 def search_settings(
@@ -58,7 +58,7 @@ def search_settings(
         scored = learner.fit_prepared(training).transform(inputs)
         return scored.selectExpr(f"{depth} max_depth", f"{n_trees} rounds", f"{PART} split", "*")
 
-    scored = union_all(run_concurrently(inputs.sparkSession, score, grid))
+    scored = union_all(run_concurrently(inputs.sparkSession, score, grid).values())
     table = _qini_by_split(scored, {"max_depth": depths, "rounds": rounds}, PARTS)
     return _mark_best(
         table.selectExpr("*", "fit_qini - validation_qini AS overfit_gap"),
@@ -76,7 +76,7 @@ def compare_feature_sets(
         scored = XLearner.boosted(settings, variants[variant]).fit(train).transform(inputs)
         return scored.select("split", "te", "outreach", "retained")
 
-    scored = dict(zip(variants, run_concurrently(inputs.sparkSession, score, variants)))
+    scored = run_concurrently(inputs.sparkSession, score, variants)
     table = _qini_by_split(stack(scored, "variant"), {"variant": list(variants)}, SPLITS)
     widths = ", ".join(f"'{variant}', {len(names)}" for variant, names in variants.items())
     return _mark_best(
@@ -108,7 +108,7 @@ def compare_targeting_rules(
 def loss_by_round(inputs: DataFrame, settings: Boosting) -> DataFrame:
     """Each retention model's mean log loss after every tree, on fitting and validation members."""
     spark = inputs.sparkSession
-    fit, validation = run_concurrently(spark, lambda part: _part(inputs, part), PARTS)
+    fit, validation = run_concurrently(spark, lambda part: _part(inputs, part), PARTS).values()
 
     def trace(arm: int) -> list[tuple]:
         sizes = fit.arm_sizes[arm], validation.arm_sizes[arm]
@@ -124,7 +124,7 @@ def loss_by_round(inputs: DataFrame, settings: Boosting) -> DataFrame:
 
     return local_table(
         spark,
-        itertools.chain(*run_concurrently(spark, trace, ARMS)),
+        itertools.chain(*run_concurrently(spark, trace, ARMS).values()),
         "outreach BIGINT, rounds INT, n_fit BIGINT, n_validation BIGINT, "
         "fit_loss DOUBLE, validation_loss DOUBLE, best BOOLEAN",
     )

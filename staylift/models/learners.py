@@ -119,7 +119,7 @@ class LikeliestClass(Estimator):
             return self.classifier.fit(dataset.withColumn("label", is_class))
 
         models = run_concurrently(dataset.sparkSession, fit_class, indexes)
-        parts = {f"class_{index}": model for index, model in zip(indexes, models)}
+        parts = {f"class_{index}": model for index, model in models.items()}
         return LikeliestClassModel(parts, classes=classes)
 
 

@@ -66,4 +66,4 @@ class _Reader(MLReader):
             return getattr(import_module(module), class_name).read().load(folder.path_of(name))
 
         parts = run_concurrently(self.sparkSession, load_part, manifest["parts"])
-        return self._model_type(dict(zip(manifest["parts"], parts)), **manifest["details"])
+        return self._model_type(parts, **manifest["details"])

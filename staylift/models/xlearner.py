@@ -12,7 +12,6 @@ Yu, "Metalearners for estimating heterogeneous treatment effects using machine l
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -33,7 +32,7 @@ from staylift.models.logistic import RidgeLogistic
 from staylift.models.persistence import CompositeModel
 from staylift.operators.features import feature_columns
 from staylift.operators.relational import aggregate
-from staylift.runtime import materialize, run_concurrently
+from staylift.runtime import materialize, run_concurrently, run_together
 
 UNTREATED, TREATED = ARMS = (0, 1)
 
@@ -64,11 +63,8 @@ class TrainingSet:
         """Prepare ``inputs``, which are read twice; by default every feature column is used."""
         features = list(features or feature_columns(inputs))
         arm_sizes = _checked_arm_sizes(inputs, features)
-        n_rows = sum(arm_sizes)
-        cores = inputs.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(
-            min(math.ceil(n_rows / MIN_ROWS_PER_TASK), cores), n_rows // MAX_ROWS_PER_TASK + 1
-        )
+        n_rows, cores = sum(arm_sizes), inputs.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(2, min(n_rows // MIN_ROWS_PER_TASK, cores), n_rows // MAX_ROWS_PER_TASK)
         content = [*map(quoted, features), "outreach", "retained"]
         examples = aggregate(inputs, content, "double(count(*)) AS weight")
         laid_out = examples.repartition(n_tasks, *content).sortWithinPartitions(*content)
@@ -132,12 +128,12 @@ class XLearner(Estimator):
             effect = fit_target(self.effect, compared, IMPUTED_EFFECT[other])
             return {f"mu{arm}": outcome, f"tau{other}": effect}
 
-        branches = (
+        fitted = run_together(
+            training.examples.sparkSession,
             lambda: from_arm(UNTREATED),
             lambda: from_arm(TREATED),
             lambda: {"propensity": fit_target(self.propensity, training.examples, "outreach")},
         )
-        fitted = run_concurrently(training.examples.sparkSession, lambda fit: fit(), branches)
         parts = {name: model for branch in fitted for name, model in branch.items()}
         return XLearnerModel(parts, features=training.features)
 
@@ -182,7 +178,7 @@ def with_outcomes(rows: DataFrame, training: TrainingSet, learner: Estimator) ->
         rows.sparkSession, lambda arm: fit_target(learner, training.arm(arm), "retained"), ARMS
     )
     scored = with_vector(rows, training.features)
-    for arm, model in zip(ARMS, models):
+    for arm, model in models.items():
         scored = predict(model, scored, f"mu{arm}")
     imputed = f"IF(outreach = 1, {IMPUTED_EFFECT[TREATED]}, {IMPUTED_EFFECT[UNTREATED]})"
     return scored.drop("features").selectExpr("*", f"{imputed} AS imputed_effect")

@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from staylift.functions.times import ALL_TIME, TimeWindow
 from staylift.operators.ordering import number_per_key
 from staylift.operators.relational import aggregate, stack
 from staylift.schema import LOGS
@@ -51,8 +50,7 @@ def merge_totals(totals: DataFrame, keys: Sequence[str] = TOTALS_KEY) -> DataFra
     )
 
 
-def timeline(events: DataFrame, window: TimeWindow = ALL_TIME) -> DataFrame:
-    """The events within ``window``, numbered by ``seq`` in time order within each member."""
-    inside = events.where(window.contains("event_time"))
-    numbered = number_per_key(inside, "member_id", ["event_time", "source", "detail"])
+def timeline(events: DataFrame) -> DataFrame:
+    """The events, numbered by ``seq`` in time order within each member."""
+    numbered = number_per_key(events, "member_id", ["event_time", "source", "detail"])
     return numbered.selectExpr("member_id", "position AS seq", "event_time", "source", "detail")

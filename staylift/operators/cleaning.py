@@ -23,8 +23,8 @@ from pyspark.sql.types import StringType
 
 from staylift.functions.sql import all_present, quoted
 from staylift.functions.times import ALL_TIME, TimeWindow, parse_time
-from staylift.operators.relational import look_up
-from staylift.schema import HEALTH_TITLES, Table
+from staylift.operators.skew import look_up
+from staylift.schema import HEALTH_TITLES, WEB_VISITS, Table
 
 logger = logging.getLogger(__name__)
 
@@ -58,6 +58,10 @@ class Rules:
     window: TimeWindow = ALL_TIME
     window_web_visits: bool = False
 
+    def window_of(self, table: Table) -> TimeWindow:
+        windowed = table.windowed or (table == WEB_VISITS and self.window_web_visits)
+        return self.window if windowed else ALL_TIME
+
 
 DEFAULT_RULES = Rules()
 
@@ -66,6 +70,8 @@ def clean(raw: DataFrame, table: Table, rules: Rules = DEFAULT_RULES) -> DataFra
     """The used columns of the rows that pass every check. The checks are plain filters."""
     passing = " AND ".join(_checks(raw, table, rules).values())
     rows = _with_time(_with_listing(raw, table, rules), table).where(passing)
+    if _has_text_times(raw, table):
+        rows = rows.where(rules.window_of(table).may_contain(quoted(table.time_column)))
     return _typed(rows, used_columns(raw, table), table)
 
 
@@ -121,15 +127,15 @@ def mark_listed(rows: DataFrame, column: str, values: Sequence[str] | DataFrame)
     """Add ``listed``: whether a non-null ``column`` is exactly one of ``values``."""
     if not isinstance(values, DataFrame):
         return rows.withColumn("listed", F.expr(column).isin(list(values)))
-    listing = values.selectExpr(column, "true AS listed").distinct()
-    return look_up(rows, listing, column).selectExpr(
+    listing = values.selectExpr(f"{column} AS _value", "true AS listed").distinct()
+    present = rows.selectExpr("*", f"nvl({column}, '') AS _value")
+    return look_up(present, listing, "_value").selectExpr(
         *map(quoted, rows.columns), "listed IS NOT NULL AS listed"
     )
 
 
 def _checks(raw: DataFrame, table: Table, rules: Rules) -> dict[str, str]:
-    windowed = table.windowed or (table.listed_titles_only and rules.window_web_visits)
-    window = rules.window if windowed else ALL_TIME
+    window = rules.window_of(table)
     return {
         "null": all_present(used_columns(raw, table)),
         "title": "listed" if table.listed_titles_only else "true",
@@ -143,9 +149,13 @@ def _with_listing(raw: DataFrame, table: Table, rules: Rules) -> DataFrame:
     return mark_listed(raw, table.detail, rules.titles) if table.listed_titles_only else raw
 
 
+def _has_text_times(rows: DataFrame, table: Table) -> bool:
+    return isinstance(rows.schema[table.time_column].dataType, StringType)
+
+
 def _with_time(rows: DataFrame, table: Table) -> DataFrame:
     column = quoted(table.time_column)
-    if isinstance(rows.schema[table.time_column].dataType, StringType):
+    if _has_text_times(rows, table):
         time = parse_time(column, table.time_layout)
     else:
         time = f"CAST({column} AS TIMESTAMP_NTZ)"

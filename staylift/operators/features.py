@@ -15,7 +15,8 @@ from staylift.functions.sql import quoted
 from staylift.functions.times import age_in_days
 from staylift.functions.uplift import RETAINED, VALID_FLAGS
 from staylift.operators.activity import as_totals, combine_logs
-from staylift.operators.relational import aggregate, look_up
+from staylift.operators.relational import aggregate
+from staylift.operators.skew import look_up
 from staylift.schema import LABELS, LOGS, NEVER, WINDOW_END, Table
 
 NON_FEATURES = ("split", "member_id", "outreach", "churn", "retained")

@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from staylift.functions.sql import doubles, quoted
 from staylift.operators.relational import aggregate
+from staylift.operators.skew import hot_keys
 from staylift.runtime import materialize, shuffle_partitions
 from staylift.sources.local import local_table
 
@@ -29,10 +30,6 @@ MAX_BANDS = 8192
 # Bounds the size of the quantile summary that each task hands on.
 MAX_QUANTILE_ACCURACY = 10_000
 
-# Hot keys are looked for in this share of the rows, and a key with few rows is never one.
-HOT_KEY_SAMPLE = 0.01
-MIN_HOT_ROWS = 20_000
-
 
 def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
     """Like ``orderBy``, but every task gets a fair share even if a mass of rows is identical.
@@ -72,16 +69,15 @@ def with_position(rows: DataFrame, order: Order, within: Sequence[str] = ()) ->
 def number_per_key(rows: DataFrame, key: str, order: Order) -> DataFrame:
     """Add each row's ``position`` among the rows of its (non-null) key, for any number of keys.
 
-    Ordinary keys go through a window. Keys with half a task's fair share of the rows or more are
-    spread over ranges. An estimate only picks the route; both routes number every row exactly.
+    Ordinary keys go through a window, and hot keys are spread over ranges.
     """
-    hot_keys = _hot_keys(rows, key)
+    hot = list(hot_keys(rows, key))
     position = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint")
-    if not hot_keys:
+    if not hot:
         return rows.withColumn("position", position)
-    is_hot = F.col(key).isin(hot_keys)
-    hot = with_position(rows.where(is_hot), order, [key]).drop("list_size")
-    return rows.where(~is_hot).withColumn("position", position).unionByName(hot)
+    is_hot = F.col(key).isin(hot)
+    spread = with_position(rows.where(is_hot), order, [key]).drop("list_size")
+    return rows.where(~is_hot).withColumn("position", position).unionByName(spread)
 
 
 def number_few(rows: DataFrame, order: Order) -> DataFrame:
@@ -165,12 +161,3 @@ def offsets(
         ([*row, *before, *sums[group]] for row, before, group in starts),
         StructType([*totals.schema, *(StructField(name, LongType()) for name in added)]),
     )
-
-
-def _hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that seem to hold half a task's fair share; there are at most two for each task."""
-    most = 2 * shuffle_partitions(rows.sparkSession)
-    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).rollup(key).count()
-    largest = dict(counts.orderBy(F.desc("count"), key).take(most + 1))
-    least = max(largest.pop(None, 0) / most, MIN_HOT_ROWS * HOT_KEY_SAMPLE)
-    return [value for value, count in largest.items() if count >= least]

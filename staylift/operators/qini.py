@@ -7,11 +7,13 @@ Rows have a finite score ``te`` and the 0/1 flags ``outreach`` and ``retained``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylift.functions.sql import doubles
 from staylift.functions.uplift import COUNT_COLUMNS, ROW, SUMMED, Counts
 from staylift.operators.ordering import running_totals
 from staylift.operators.relational import Groups, summarize
@@ -109,6 +111,27 @@ class QiniCurve:
         )
         return points.union(origin).orderBy(F.desc("lead"), "outreach_size").limit(1).drop("lead")
 
+    def most_profitable(self, costs: Sequence[float]) -> DataFrame:
+        """For each cost of one contact, the point of a single curve with the largest net gain.
+
+        Costs are in units of a retained member's value: at 0.05, one member kept pays for twenty
+        contacts. If no point gains anything, the size is 0 and there is no threshold.
+        """
+        points = self.steps.selectExpr(
+            f"explode({doubles(costs)}) AS cost",
+            "te",
+            f"{REACHED.n} AS n",
+            f"{REACHED.gain} AS gain",
+        ).selectExpr("*", "gain - cost * n AS net")
+        best = "max_by(struct(n, te, gain, net), struct(net, -n)) AS best"
+        return summarize(points.where("net > 0"), {"cost": costs}, best).selectExpr(
+            "cost",
+            "coalesce(best.n, 0L) AS outreach_size",
+            "best.te AS threshold",
+            "coalesce(best.gain, 0D) AS extra_retained",
+            "coalesce(best.net, 0D) AS net_gain",
+        )
+
 
 def benchmarks(scored: DataFrame) -> DataFrame:
     """The ``perfect`` and the ``random`` curve, as ``curve, n, qini``.

@@ -1,4 +1,4 @@
-"""Grouping, stacking and joining, in the forms that the other operators share."""
+"""Grouping and stacking, in the forms that the other operators share."""
 
 from __future__ import annotations
 
@@ -41,15 +41,3 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def stack(parts: Mapping[str, DataFrame], column: str) -> DataFrame:
     """All rows of all parts, with the part's name in a new first column."""
     return union_all(rows.selectExpr(f"'{name}' AS {column}", "*") for name, rows in parts.items())
-
-
-def look_up(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Add to ``rows`` the columns of a table that has one row for each (non-null) ``key``.
-
-    Both sides may grow with the data, so neither is marked for broadcast. Adaptive execution can
-    split a key with very many ``rows`` over tasks only if both sides come straight from a shuffle.
-    The null-safe comparison ensures that, where ``=`` would reuse the layout of the aggregation
-    behind ``per_key``.
-    """
-    lookup = per_key.withColumnRenamed(key, "_key")
-    return rows.join(lookup, F.expr(f"{key} <=> _key"), how).drop("_key")

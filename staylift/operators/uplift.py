@@ -11,7 +11,7 @@ from staylift.functions.sql import share_of
 from staylift.functions.uplift import ROW, SUMMED
 from staylift.operators.ordering import offsets, quantiles, with_band
 from staylift.operators.ranking import SCORED_COLUMNS, rank
-from staylift.operators.relational import Groups, aggregate, look_up, summarize
+from staylift.operators.relational import Groups, aggregate, summarize
 
 # The list that a row is ranked in: one for everybody, or one for each arm.
 STRATEGIES = {"overall": "-1L", "by_group": "bigint(outreach)"}
@@ -106,14 +106,31 @@ def weighted_effect(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def uplift_by_propensity(outcomes: DataFrame, n_bands: int = 20) -> DataFrame:
+    """Both arms' sizes and the uplift between them, in equally wide bands of ``propensity``.
+
+    A ``treated_share`` near ``mean_propensity`` shows that the propensities are calibrated.
+    """
+    band = f"least(floor(propensity * {n_bands}), {n_bands - 1}) / {n_bands} AS propensity_from"
+    return aggregate(
+        outcomes.where("propensity IS NOT NULL").selectExpr(band, "propensity", *ROW.named()),
+        ["propensity_from"],
+        "avg(propensity) AS mean_propensity",
+        "avg(nt) AS treated_share",
+        *UPLIFT_COLUMNS,
+    )
+
+
 def uplift_by_detail(outcomes: DataFrame, events: DataFrame) -> DataFrame:
-    """Uplift among the members who have each code or title, however many events they have of it."""
+    """Uplift among the members who have each code or title, however many events they have of it.
+
+    Both sides are reduced before the join, so no member has more rows in it than the result has.
+    """
     members = aggregate(
         outcomes.selectExpr("member_id", *ROW.named()), ["member_id"], *SUMMED.named()
     )
     details = events.select("member_id", "source", "detail").distinct()
-    labelled = look_up(details, members, "member_id", "inner")
-    return aggregate(labelled, ["source", "detail"], *UPLIFT_COLUMNS)
+    return aggregate(details.join(members, "member_id"), ["source", "detail"], *UPLIFT_COLUMNS)
 
 
 def _budget(k: int | float) -> tuple[str, str]:

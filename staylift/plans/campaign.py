@@ -14,6 +14,7 @@ from staylift.schema import OUTREACH_SHARE, OUTREACH_SIZE
 from staylift.sources.csv import write_csv
 
 BUDGETS = (0.1, OUTREACH_SHARE, 0.3, OUTREACH_SIZE)
+CONTACT_COSTS = (0.01, 0.02, 0.05, 0.1, 0.2, 0.5)
 TOP_PERCENTS = (1, 5, 10, 16, 30, 50)
 
 
@@ -61,6 +62,13 @@ def outreach_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return _curve(spark, data_dir).elbow()
 
 
+def outreach_size_by_cost(
+    spark: SparkSession, data_dir: str, costs: Sequence[float] = CONTACT_COSTS
+) -> DataFrame:
+    """How many members it pays to contact, when a contact costs some share of a member's value."""
+    return _curve(spark, data_dir).most_profitable(costs)
+
+
 def outreach_contact_list(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -51,6 +51,13 @@ FROM (SELECT *, n / greatest(max(n) OVER (), 1) AS share, arg_max(qini, n) OVER
       FROM ({QINI_CURVE_SQL}))
 ORDER BY round(gap, 9) DESC, n LIMIT 1"""
 
+OUTREACH_SIZE_BY_COST_SQL = f"""
+SELECT cost, n AS outreach_size, te AS threshold, gain AS extra_retained,
+       gain - cost * n AS net_gain
+FROM (SELECT *, unnest([0.01, 0.02, 0.05, 0.1, 0.2, 0.5])::DOUBLE AS cost
+      FROM (SELECT n, te, gain FROM ({data.curve_points(OBSERVED)}) UNION ALL SELECT 0, NULL, 0))
+QUALIFY row_number() OVER (PARTITION BY cost ORDER BY net_gain DESC, n) = 1"""
+
 OUTREACH_CONTACT_LIST_SQL = ranked(f"""
 SELECT member_id, max(te) AS te FROM ({OBSERVED}) AS observed
 WHERE observed.te >= (SELECT threshold FROM ({OUTREACH_SIZE_SQL})) GROUP BY member_id""")

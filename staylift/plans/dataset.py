@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,13 @@ from staylift.functions.uplift import RETAINED, VALID_FLAGS
 from staylift.operators import cleaning, features, ranking
 from staylift.operators.activity import combine_logs
 from staylift.operators.relational import stack
+from staylift.runtime import run_concurrently
 from staylift.schema import LABELS, LOGS, ROSTER, SPLITS, TABLES, TRAIN, Table
 from staylift.sources.parquet import ParquetTables
 
 
 class Dataset(ParquetTables):
-    """Lazy views of a dataset. A split's features come from its own logs only."""
+    """Views of a dataset. A split's features come from its own logs only."""
 
     @cached_property
     def rules(self) -> cleaning.Rules:
@@ -38,6 +40,11 @@ class Dataset(ParquetTables):
     def events(self, split: str = TRAIN, logs: Sequence[Table] = LOGS) -> DataFrame:
         return combine_logs(self.tables(split, logs))
 
+    def events_within(self, window: TimeWindow) -> DataFrame:
+        """The training events in ``window``, which here bounds the page views too."""
+        rules = replace(self.rules, window=window, window_web_visits=True)
+        return combine_logs({log.name: cleaning.clean(self.raw(log), log, rules) for log in LOGS})
+
     def roster(self, split: str) -> DataFrame:
         """The label rows with a member and a signup; their flags are not even read."""
         return self.clean(ROSTER, split)
@@ -49,13 +56,15 @@ class Dataset(ParquetTables):
     def inputs(self, split: str = TRAIN, tables: Sequence[Table] = TABLES) -> DataFrame:
         return features.model_inputs(features.member_features(self.tables(split, tables)))
 
+    def both_splits(self, view: Callable[[str], DataFrame]) -> DataFrame:
+        """The same view of train and of test, prepared side by side, with ``split`` first."""
+        return stack(run_concurrently(self.spark, view, SPLITS), "split")
+
+    def all_inputs(self) -> DataFrame:
+        return self.both_splits(self.inputs)
+
     def rankable_scores(self) -> DataFrame:
         return ranking.rankable(self.campaign_scores())
 
     def observed_scores(self) -> DataFrame:
         return ranking.observed(self.campaign_scores())
-
-
-def both_splits(view: Callable[[str], DataFrame]) -> DataFrame:
-    """The same view of train and of test, with ``split`` first."""
-    return stack({split: view(split) for split in SPLITS}, "split")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from staylift.operators import diagnostics, uplift
-from staylift.plans.dataset import Dataset, both_splits
+from staylift.plans.dataset import Dataset
 from staylift.schema import CLAIMS, SPLITS, WEB_VISITS
 
 PERCENTS = (1, 25, 50, 75, 99)
@@ -15,7 +15,8 @@ PERCENTS = (1, 25, 50, 75, 99)
 
 def average_outreach_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention with and without outreach in each split, and the error of the difference."""
-    return uplift.average_effect(both_splits(Dataset(spark, data_dir).outcomes), {"split": SPLITS})
+    data = Dataset(spark, data_dir)
+    return uplift.average_effect(data.both_splits(data.outcomes), {"split": SPLITS})
 
 
 def treatment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,14 +26,14 @@ def treatment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature differs between train and test, to tell drift from overfitting."""
-    return diagnostics.split_drift(both_splits(Dataset(spark, data_dir).inputs))
+    return diagnostics.split_drift(Dataset(spark, data_dir).all_inputs())
 
 
 def approx_feature_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
     """The spread of each feature in both splits, to spot outliers before training."""
-    return diagnostics.feature_quantiles(both_splits(Dataset(spark, data_dir).inputs), percents)
+    return diagnostics.feature_quantiles(Dataset(spark, data_dir).all_inputs(), percents)
 
 
 def uplift_by_feature_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +49,4 @@ def uplift_by_code_and_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_qini_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each single feature ranks members: the bar that a model has to clear."""
-    return diagnostics.qini_screen(both_splits(Dataset(spark, data_dir).inputs))
+    return diagnostics.qini_screen(Dataset(spark, data_dir).all_inputs())

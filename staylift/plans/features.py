@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from staylift.functions.times import TimeWindow
 from staylift.jobs.backfill import backfill_features, read_backfill
 from staylift.operators import activity, code_features, features, sketches
-from staylift.operators.relational import stack
-from staylift.plans.dataset import Dataset, both_splits
-from staylift.runtime import new_folder, run_concurrently
+from staylift.plans.dataset import Dataset
+from staylift.runtime import new_folder
 from staylift.schema import (
     APP_USAGE,
     CLAIMS,
     FOCUS_CODES,
     LABELS,
     OBSERVATION_WINDOW,
-    SPLITS,
     WEB_VISITS,
     WINDOW_END,
 )
@@ -95,12 +93,12 @@ def member_features_by_code(
         stored = write_table(wide.drop(*features.log_columns(CLAIMS)), output, f"{split}_features")
         return stored.select("member_id", *FOCUS_COLUMNS)
 
-    return stack(dict(zip(SPLITS, run_concurrently(spark, store, SPLITS))), "split")
+    return data.both_splits(store)
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both splits as a model sees them: features, the treatment flag and retention."""
-    return both_splits(Dataset(spark, data_dir).inputs)
+    return Dataset(spark, data_dir).all_inputs()
 
 
 def feature_backfill(
@@ -108,11 +106,15 @@ def feature_backfill(
     data_dir: str,
     output: str | None = None,
     window_ends: Sequence[date] = WEEKLY_ENDS,
+    replace: bool = False,
 ) -> DataFrame:
-    """Store and return the feature table as it would have been at each of some past dates."""
+    """Store and return the feature table as it would have been at each of some past dates.
+
+    Dates that are in ``output`` already are written again only with ``replace``.
+    """
     data = Dataset(spark, data_dir)
     output = output or new_folder(spark, "feature-history")
-    backfill_features(data.clean(LABELS), data.events(), window_ends, output)
+    backfill_features(data.clean(LABELS), data.events(), window_ends, output, replace)
     return read_backfill(spark, output, window_ends)
 
 
@@ -120,7 +122,7 @@ def windowed_event_timeline(
     spark: SparkSession, data_dir: str, window: TimeWindow = OBSERVATION_WINDOW
 ) -> DataFrame:
     """The events of all three logs within ``window``, numbered in time order for each member."""
-    return activity.timeline(Dataset(spark, data_dir).events(), window)
+    return activity.timeline(Dataset(spark, data_dir).events_within(window))
 
 
 def approx_active_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,9 @@ from staylift.jobs.training import load_model, train_model
 from staylift.models import experiments, xlearner
 from staylift.models.learners import SHALLOW, BoostedTrees, Boosting
 from staylift.models.xlearner import TrainingSet, XLearner, XLearnerModel
-from staylift.operators import code_features, features
-from staylift.operators.uplift import weighted_effect
-from staylift.plans.dataset import Dataset, both_splits
-from staylift.runtime import materialize, new_folder
+from staylift.operators import code_features, features, uplift
+from staylift.plans.dataset import Dataset
+from staylift.runtime import materialize, new_folder, run_together
 from staylift.schema import APP_USAGE, CLAIMS, LABELS, LOGS, TEST, TRAIN
 
 EFFECT_COLUMNS = ("member_id", "outreach", "retained", "tau0", "tau1", "propensity", "te")
@@ -51,18 +50,16 @@ def evaluate_test_members(
     spark: SparkSession, data_dir: str, settings: Boosting = SHALLOW
 ) -> DataFrame:
     """Each held-out member's estimated effect, beside their treatment and outcome."""
-    data = Dataset(spark, data_dir)
-    scored = _fit(data, XLearner.boosted(settings)).transform(data.inputs(TEST))
-    return scored.selectExpr("te", "member_id", "outreach", "1 - retained AS churn")
+    model, test = _model_and_test_inputs(Dataset(spark, data_dir), XLearner.boosted(settings))
+    return model.transform(test).selectExpr("te", "member_id", "outreach", "1 - retained AS churn")
 
 
 def effect_model_hard_labels(
     spark: SparkSession, data_dir: str, settings: Boosting = SHALLOW
 ) -> DataFrame:
     """Held-out members scored by an X-learner whose two stages both predict classes."""
-    data = Dataset(spark, data_dir)
-    model = _fit(data, XLearner.hard_labels(settings))
-    return model.transform(data.inputs(TEST)).select(*EFFECT_COLUMNS)
+    model, test = _model_and_test_inputs(Dataset(spark, data_dir), XLearner.hard_labels(settings))
+    return model.transform(test).select(*EFFECT_COLUMNS)
 
 
 def effect_by_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +76,7 @@ def effect_by_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_models(spark: SparkSession, data_dir: str, settings: Boosting = SHALLOW) -> DataFrame:
     """Each member's chance of staying with and without outreach, and the effect that implies."""
-    inputs = materialize(both_splits(Dataset(spark, data_dir).inputs))
+    inputs = materialize(Dataset(spark, data_dir).all_inputs())
     training = TrainingSet.of(inputs.where(f"split = '{TRAIN}'"))
     return xlearner.with_outcomes(inputs, training, BoostedTrees(settings)).select(
         "split", "member_id", "outreach", "retained", "mu0", "mu1", "imputed_effect"
@@ -88,13 +85,17 @@ def outcome_models(spark: SparkSession, data_dir: str, settings: Boosting = SHAL
 
 def propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's probability of having been given outreach."""
-    scored = xlearner.with_propensity(materialize(Dataset(spark, data_dir).inputs()))
-    return scored.select("member_id", "outreach", "propensity")
+    return _with_propensity(spark, data_dir).select("member_id", "outreach", "propensity")
 
 
 def weighted_outreach_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average effect of outreach, corrected for who was likelier to be contacted."""
-    return weighted_effect(xlearner.with_propensity(materialize(Dataset(spark, data_dir).inputs())))
+    return uplift.weighted_effect(_with_propensity(spark, data_dir))
+
+
+def propensity_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether both arms occur at every level of propensity; where not, effects are guesswork."""
+    return uplift.uplift_by_propensity(_with_propensity(spark, data_dir))
 
 
 def score_unlabelled_members(
@@ -148,7 +149,7 @@ def claims_variant_comparison(
         wide = code_features.member_features_by_code(data.tables(split), codes)
         return features.model_inputs(code_features.with_focus_features(wide))
 
-    inputs = materialize(both_splits(with_every_view))
+    inputs = materialize(data.both_splits(with_every_view))
     views = {
         "all_claims": features.log_columns(CLAIMS),
         "focus_codes": code_features.FOCUS_FEATURES,
@@ -164,18 +165,26 @@ def targeting_rule_comparison(
     spark: SparkSession, data_dir: str, settings: Boosting = SHALLOW
 ) -> DataFrame:
     """Whether the X-learner ranks held-out members better than its own outcome models do."""
-    data = Dataset(spark, data_dir)
-    model = _fit(data, XLearner.boosted(settings))
-    return experiments.compare_targeting_rules(data.inputs(TEST), model)
+    model, test = _model_and_test_inputs(Dataset(spark, data_dir), XLearner.boosted(settings))
+    return experiments.compare_targeting_rules(test, model)
 
 
 def effect_feature_importance(
     spark: SparkSession, data_dir: str, settings: Boosting = SHALLOW
 ) -> DataFrame:
     """Which features drive the estimated effect among held-out members."""
-    data = Dataset(spark, data_dir)
-    return experiments.feature_importance(data.inputs(TEST), _fit(data, XLearner.boosted(settings)))
+    model, test = _model_and_test_inputs(Dataset(spark, data_dir), XLearner.boosted(settings))
+    return experiments.feature_importance(test, model)
+
 
+def _with_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return xlearner.with_propensity(materialize(Dataset(spark, data_dir).inputs()))
 
-def _fit(data: Dataset, learner: XLearner) -> XLearnerModel:
-    return learner.fit(materialize(data.inputs(TRAIN)))
+
+def _model_and_test_inputs(data: Dataset, learner: XLearner) -> tuple[XLearnerModel, DataFrame]:
+    """A fit leaves cores idle between its passes, so the test features are built meanwhile."""
+    return run_together(
+        data.spark,
+        lambda: learner.fit(materialize(data.inputs(TRAIN))),
+        lambda: materialize(data.inputs(TEST)),
+    )

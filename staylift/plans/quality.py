@@ -11,7 +11,7 @@ from staylift.functions.times import TimeWindow
 from staylift.jobs.quarantine import check_strict_load
 from staylift.operators import audits, cleaning, sketches
 from staylift.operators.relational import stack
-from staylift.plans.dataset import Dataset, both_splits
+from staylift.plans.dataset import Dataset
 from staylift.runtime import new_folder
 from staylift.schema import (
     CLAIMS,
@@ -61,7 +61,7 @@ def repeated_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members with repeated or contradictory label rows, or with rows in both splits."""
     data = Dataset(spark, data_dir)
-    return audits.repeated_members(both_splits(lambda split: data.raw(LABELS, split)))
+    return audits.repeated_members(data.both_splits(lambda split: data.raw(LABELS, split)))
 
 
 def event_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def title_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def diagnosis_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reach of every diagnosis code in each split, which shows codes that one split lacks."""
     data = Dataset(spark, data_dir)
-    return audits.code_profile(both_splits(lambda split: data.clean(CLAIMS, split)))
+    return audits.code_profile(data.both_splits(lambda split: data.clean(CLAIMS, split)))
 
 
 def approx_heavy_members(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

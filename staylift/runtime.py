@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -91,8 +92,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def run_concurrently[T, R](
     spark: SparkSession, job: Callable[[T], R], items: Iterable[T]
-) -> list[R]:
-    """Run ``job`` on each item side by side, so one job's waits are filled by another's tasks."""
+) -> dict[T, R]:
+    """The result of ``job`` for each item. One job's waits are filled by another's tasks."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [result.result() for result in running]
+        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        return {item: result.result() for item, result in running.items()}
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> tuple:
+    """The results of different jobs that run side by side."""
+    return tuple(run_concurrently(spark, lambda job: job(), jobs).values())

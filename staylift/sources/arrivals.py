@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 
 from staylift.sources.csv import READ_OPTIONS
 
+# By default Spark skips a new file whose modification time is a week behind that of the newest.
+ANY_AGE = "36500d"
+
 
 def arriving_files(
     spark: SparkSession,
@@ -20,5 +23,5 @@ def arriving_files(
     A CSV file must have its columns in the order of ``schema``; any other header stops the stream.
     """
     options = READ_OPTIONS if file_format == "csv" else {}
-    reader = spark.readStream.format(file_format).schema(schema)
+    reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", ANY_AGE)
     return reader.options(maxFilesPerTrigger=files_per_batch, **options).load(folder)

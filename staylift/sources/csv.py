@@ -74,7 +74,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     inspect_all = len(sizes) <= MAX_HEADER_READS
     first, *others = sorted(sizes)
     inspected = [first, *(name for name in others if inspect_all or sizes[name] > largest)]
-    headers = dict(zip(inspected, run_concurrently(spark, partial(_header, folder), inspected)))
+    headers = run_concurrently(spark, partial(_header, folder), inspected)
     if len({frozenset(header) for header in headers.values()}) > 1:
         raise ValueError(f"The pieces of {path} have different columns: {set(headers.values())}")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import itertools
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from fractions import Fraction
@@ -79,6 +80,12 @@ def many_tasks(spark: SparkSession):
     return configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+def task_sizes(rows: DataFrame) -> list[int]:
+    """How many of the rows each task of the last stage produces."""
+    tasks = rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+    return list(Counter(tasks.to_pylist()).values())
+
+
 def stop(*_) -> None:
     """Stands in for a step at which the application is stopped."""
     raise InterruptedError("stopped by the test")

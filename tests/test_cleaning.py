@@ -42,7 +42,7 @@ def test_ages_are_elapsed_days_truncated_toward_zero(spark):
 
 def test_a_bound_with_a_zone_is_refused():
     with pytest.raises(ValueError, match="without a zone"):
-        TimeWindow(datetime(2025, 7, 1, tzinfo=UTC)).contains("time")
+        TimeWindow(datetime(2025, 7, 1, tzinfo=UTC)).not_before("time")
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,7 @@ from staylift.sources.csv import find_tables, inferred_type, read_csv, write_csv
 from staylift.sources.csv_records import read_records
 from staylift.sources.local import local_table
 from tests import made_up
-from tests.support import assert_same_rows, configured, many_tasks
+from tests.support import assert_same_rows, configured, many_tasks, task_sizes
 
 # Made-up text that is awkward for a CSV reader.
 AWKWARD = [
@@ -78,8 +78,7 @@ def test_a_huge_file_is_read_in_splits_that_may_start_inside_quotes(
 def test_the_records_of_one_file_are_shared_between_tasks(spark, tmp_path):
     path = made_up.write_csv(tmp_path / "one.csv", HEADER, awkward_rows(1000))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}), many_tasks(spark):
-        tasks = read_records(spark, [path]).selectExpr("spark_partition_id() AS task")
-        sizes = [row["count"] for row in tasks.groupBy("task").count().collect()]
+        sizes = task_sizes(read_records(spark, [path]))
     assert sum(sizes) == 1000
     assert max(sizes) < 400
 

@@ -6,10 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from staylift import runtime
-from staylift.operators.features import attach_activity
-from staylift.operators.relational import aggregate
+from staylift.operators.skew import look_up
 from staylift.plans import campaign, diagnostics, features, quality
-from tests.support import configured, executed_plan
+from tests.support import assert_same_rows, configured, executed_plan, many_tasks, task_sizes
 
 # Plans as they come out once no table is small enough to broadcast.
 AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -42,24 +41,23 @@ def test_features_read_few_columns_parse_once_and_join_once(spark, small_data):
     assert not re.search("url|description|event_type", plan)
     assert re.search(r"PushedFilters: \[[^]]*In\(title", plan)
     assert plan.count("FileScan") == plan.count("RLIKE") == 4
-    assert plan.count("Join") == 1
-
-
-def test_a_member_with_a_third_of_the_label_rows_is_split_in_the_join(spark):
-    labels = spark.range(90_000, numPartitions=9).selectExpr(
-        "IF(id % 3 = 0, 0, id) AS member_id",
-        "TIMESTAMP_NTZ '2025-01-01' AS signup_date",
-        "xxhash64(id) AS other",
-    )
-    events = spark.range(90_000).selectExpr("nullif(id, -1) AS member_id")
-    activity = aggregate(events, ["member_id"], "count(*) AS dx_count")
-    small_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with configured(spark, AT_SCALE | small_limits):
-        assert "skew=true" in executed_plan(attach_activity(labels, activity))
+    assert (plan.count("Join"), plan.count("Exchange")) == (1, 2)
+
+
+def test_time_bounds_reach_the_scans_of_all_logs(spark, small_data):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = executed_plan(features.windowed_event_timeline(spark, small_data))
+    assert len(re.findall(r"GreaterThanOrEqual\(\w+,2025-07-01\)", plan)) == 3
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_copies_of_one_key_are_shared_between_the_tasks_of_a_join(spark, how):
+    rows = spark.range(90_000, numPartitions=16).selectExpr("IF(id % 2 = 0, 0, id) AS key")
+    per_key = spark.range(0, 90_000, 3).selectExpr("id AS key", "-id AS value")
+    with configured(spark, AT_SCALE), many_tasks(spark):
+        joined = look_up(rows, per_key, "key", how)
+        assert max(task_sizes(joined)) < 45_000 * 0.6
+        assert_same_rows(joined, rows.join(per_key, "key", how))
 
 
 def test_work_is_kept_in_the_folder_that_the_session_names(spark):

@@ -127,6 +127,18 @@ def test_propensities_are_at_the_optimum_and_weigh_the_effect(spark, request, da
     assert tuple(modelling.weighted_outreach_effect(spark, data).first()) == pytest.approx(expected)
 
 
+def test_overlap_counts_both_arms_in_each_band_of_propensity(spark, odd_data):
+    train = inputs_of(odd_data, "train")
+    train["propensity"] = optimal_propensity(train)
+    expected = []
+    for band, rows in train.groupby(np.floor(train.propensity * 20) / 20):
+        arms = [(rows.outreach == arm).sum() for arm in (1, 0)]
+        uplift = observed_uplift(rows) if all(arms) else None
+        expected.append((band, rows.propensity.mean(), rows.outreach.mean(), *arms, uplift))
+    found = sorted(map(tuple, modelling.propensity_overlap(spark, odd_data).collect()))
+    assert found == [pytest.approx(row) for row in expected]
+
+
 def test_members_without_labels_are_ranked_and_the_top_marked(
     spark, sample_data, trained, tmp_path
 ):

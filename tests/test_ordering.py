@@ -3,17 +3,11 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from staylift.operators import ordering, ranking
 from staylift.sources.local import local_table
 from tests.made_up import scored_members
-from tests.support import SCORED, assert_same_rows, many_tasks
-
-
-def task_sizes(rows) -> list[int]:
-    tasks = rows.groupBy(F.spark_partition_id()).count()
-    return [row["count"] for row in tasks.collect()]
+from tests.support import SCORED, assert_same_rows, many_tasks, task_sizes
 
 
 def numbered_by_hand(rows: list[tuple]) -> list[tuple]:
@@ -35,14 +29,13 @@ def test_a_mass_of_identical_rows_is_shared_between_tasks_and_stays_in_order(spa
     assert [row.position for row in placed.collect()] == list(range(1, 24_001))
 
 
-def test_a_hot_key_is_numbered_exactly_and_by_several_tasks(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "MIN_HOT_ROWS", 1000)
+def test_a_hot_key_is_numbered_exactly_and_by_several_tasks(spark):
     rows = spark.range(24_000, numPartitions=24).selectExpr(
         "IF(id % 2 = 0, -1, id % 999) AS key", "id % 5 AS x"
     )
     with many_tasks(spark):
         numbered = ordering.number_per_key(rows, "key", ["x"])
-        assert max(task_sizes(numbered.where("position > 0"))) < 24_000 / 6
+        assert max(task_sizes(numbered)) < 24_000 / 6
     expected = numbered_by_hand(list(map(tuple, rows.collect())))
     assert_same_rows(numbered, [row[:3] for row in expected])
 

@@ -54,6 +54,7 @@ STATED = {
     campaign.qini_score: campaign_sql.QINI_SCORE_SQL,
     campaign.uplift_curve_area: campaign_sql.UPLIFT_CURVE_AREA_SQL,
     campaign.outreach_size: campaign_sql.OUTREACH_SIZE_SQL,
+    campaign.outreach_size_by_cost: campaign_sql.OUTREACH_SIZE_BY_COST_SQL,
     campaign.outreach_contact_list: campaign_sql.OUTREACH_CONTACT_LIST_SQL,
     campaign.uplift_at_k: campaign_sql.UPLIFT_AT_K_SQL,
     campaign.uplift_by_decile: campaign_sql.UPLIFT_BY_DECILE_SQL,

@@ -1,5 +1,6 @@
 """Streams give the same tables however their input is cut, and wherever they are stopped."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -27,7 +28,12 @@ def deliver(folder: Path, piece: int) -> str:
         name: rows[piece::N_PIECES] if name in ARRIVING else [] if piece else rows
         for name, rows in made_up.odd_tables().items()
     }
-    return made_up.write_dataset(folder / "data", tables, piece)
+    data = made_up.write_dataset(folder / "data", tables, piece)
+    if piece == N_PIECES - 1:
+        # The last files were written long ago, and have only now been moved into place.
+        for late in Path(data).glob(f"*/piece-{piece}.parquet"):
+            os.utime(late, (1e9, 1e9))
+    return data
 
 
 def forget_last_batch(output: Path) -> None:
