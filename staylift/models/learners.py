@@ -55,6 +55,8 @@ class Boosting:
         min_gain: The least drop in variance that a split must bring.
         subsample: The share of the rows that each tree sees.
         max_bins: The most thresholds that are tried on a feature.
+        holdout: The share of the examples that is kept back to stop early: once a tree no longer
+            lowers their loss, no more are grown.
     """
 
     max_depth: int = 5
@@ -64,6 +66,7 @@ class Boosting:
     min_gain: float = 0.0
     subsample: float = 1.0
     max_bins: int = 64
+    holdout: float = 0.0
     seed: int = 0
 
 
@@ -97,7 +100,11 @@ class BoostedTrees(Estimator):
             seed=settings.seed,
             checkpointInterval=CHECKPOINT_INTERVAL,
         )
-        return trees.fit(dataset)
+        if not settings.holdout:
+            return trees.fit(dataset)
+        kept_back = f"pmod(xxhash64(features, {settings.seed}), 1000) < {1000 * settings.holdout}"
+        trees.setParams(validationIndicatorCol="kept_back", validationTol=0.0)
+        return trees.fit(dataset.withColumn("kept_back", F.expr(kept_back)))
 
 
 class LikeliestClass(Estimator):

@@ -8,6 +8,7 @@ from importlib import import_module
 
 from pyspark.ml import Model, Transformer
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import SparkSession
 
 from staylift.runtime import run_concurrently
 from staylift.sources.files import Folder
@@ -34,6 +35,10 @@ class CompositeModel(Model, MLWritable, MLReadable):
     def read(cls) -> MLReader:
         return _Reader(cls)
 
+    @staticmethod
+    def is_stored(spark: SparkSession, path: str) -> bool:
+        return Folder(spark, path).exists(MANIFEST)
+
 
 class _Writer(MLWriter):
     def __init__(self, model: CompositeModel):

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylift.jobs.training import has_model
 from staylift.plans.dataset import Dataset
 from staylift.plans.modelling import store_model
 from staylift.runtime import materialize, new_folder
@@ -65,10 +66,15 @@ def stream_qini_by_band(spark: SparkSession, data_dir: str, output: str | None =
 def stream_score_members(
     spark: SparkSession, data_dir: str, output: str | None = None, model_folder: str | None = None
 ) -> DataFrame:
-    """Held-out members, scored as they arrive. Without a stored model, one is fitted first."""
+    """Held-out members, scored as they arrive by the model in ``model_folder``.
+
+    By default that is ``output``. If it has no model yet, one is fitted before the stream starts.
+    """
     data = Dataset(spark, data_dir)
-    model_folder = model_folder or store_model(materialize(data.inputs()))
-    roster = Dataset(spark, data_dir, streaming=True).roster(TEST)
     output = output or new_folder(spark, "member-scores")
+    if model_folder is None and not has_model(spark, output):
+        store_model(materialize(data.inputs()), output=output)
+    model_folder = model_folder or output
+    roster = Dataset(spark, data_dir, streaming=True).roster(TEST)
     scoring.start_scoring(roster, data.events(TEST), model_folder, output).awaitTermination()
     return scoring.read_scores(spark, output)

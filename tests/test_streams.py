@@ -78,10 +78,10 @@ def test_a_stop_between_the_state_and_the_table_loses_nothing(spark, tmp_path, m
 def test_each_arriving_member_is_scored_once_by_the_stored_model(spark, odd_data, tmp_path):
     whole, output = Dataset(spark, odd_data), tmp_path / "output"
     learner = XLearner.group_means(*modelling.BASELINE_GROUPS)
-    model = train_model(whole.inputs(), str(tmp_path), learner)
+    model = train_model(whole.inputs(), str(output), learner)
     for piece in range(N_PIECES):
         data = deliver(tmp_path, piece)
-        scores = streams.stream_score_members(spark, data, str(output), str(tmp_path))
+        scores = streams.stream_score_members(spark, data, str(output))
         forget_last_batch(output)
     features = member_features({**whole.tables("test"), LABELS.name: whole.roster("test")})
     assert_same_rows(scores, model.transform(features).select(*scores.columns))
