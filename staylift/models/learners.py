@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from staylift.functions.sql import double, quoted
 from staylift.models.persistence import CompositeModel
-from staylift.runtime import run_concurrently
+from staylift.runtime import materialize, run_concurrently
 
 # Boosting cuts its lineage in the shared folder after this many trees.
 CHECKPOINT_INTERVAL = 20
@@ -85,7 +85,9 @@ class BoostedTrees(Estimator):
 
     def _fit(self, dataset: DataFrame) -> Transformer:
         settings = self.settings
-        n_rows = dataset.selectExpr("sum(weight)").first()[0]
+        # Every pass ships the examples' lineage to its tasks, with any model behind the label.
+        examples = materialize(dataset.select("features", "label", "weight"))
+        n_rows = examples.selectExpr("sum(weight)").first()[0]
         # Spark limits leaves by their share of the weight, and accepts only shares below a half.
         leaf_share = min((settings.min_leaf_rows - 0.5) / n_rows, 0.499)
         trees = (GBTRegressor if self.regression else GBTClassifier)(
@@ -101,10 +103,10 @@ class BoostedTrees(Estimator):
             checkpointInterval=CHECKPOINT_INTERVAL,
         )
         if not settings.holdout:
-            return trees.fit(dataset)
+            return trees.fit(examples)
         kept_back = f"pmod(xxhash64(features, {settings.seed}), 1000) < {1000 * settings.holdout}"
         trees.setParams(validationIndicatorCol="kept_back", validationTol=0.0)
-        return trees.fit(dataset.withColumn("kept_back", F.expr(kept_back)))
+        return trees.fit(examples.withColumn("kept_back", F.expr(kept_back)))
 
 
 class LikeliestClass(Estimator):

@@ -64,7 +64,7 @@ class TrainingSet:
         features = list(features or feature_columns(inputs))
         arm_sizes = _checked_arm_sizes(inputs, features)
         n_rows, cores = sum(arm_sizes), inputs.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(2, min(n_rows // MIN_ROWS_PER_TASK, cores), n_rows // MAX_ROWS_PER_TASK)
+        n_tasks = max(min(1 + n_rows // MIN_ROWS_PER_TASK, cores), n_rows // MAX_ROWS_PER_TASK)
         content = [*map(quoted, features), "outreach", "retained"]
         examples = aggregate(inputs, content, "double(count(*)) AS weight")
         laid_out = examples.repartition(n_tasks, *content).sortWithinPartitions(*content)
