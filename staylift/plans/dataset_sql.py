@@ -117,12 +117,13 @@ def curve_points(scored: str) -> str:
     SELECT *, nt + nc AS n, CASE WHEN nc = 0 THEN yt ELSE yt - yc * nt / nc END AS qini,
            (coalesce(yt / nullif(nt, 0), 0) - coalesce(yc / nullif(nc, 0), 0)) * n AS gain
     FROM (
-        SELECT DISTINCT curve, te,
-               (sum(outreach) OVER above)::BIGINT AS nt,
-               (sum(1 - outreach) OVER above)::BIGINT AS nc,
-               (sum(outreach * retained) OVER above)::BIGINT AS yt,
-               (sum((1 - outreach) * retained) OVER above)::BIGINT AS yc
-        FROM ({scored}) WINDOW above AS (PARTITION BY curve ORDER BY te DESC))"""
+        SELECT curve, te,
+               (sum(sum(outreach)) OVER above)::BIGINT AS nt,
+               (sum(sum(1 - outreach)) OVER above)::BIGINT AS nc,
+               (sum(sum(outreach * retained)) OVER above)::BIGINT AS yt,
+               (sum(sum((1 - outreach) * retained)) OVER above)::BIGINT AS yc
+        FROM ({scored}) GROUP BY curve, te
+        WINDOW above AS (PARTITION BY curve ORDER BY te DESC))"""
 
 
 def curve_areas(scored: str, height: str = "qini") -> str:

@@ -55,13 +55,15 @@ FROM features LEFT JOIN (FROM feature_values WHERE split = 'train' AND is_real)
 GROUP BY feature"""
 
 SPLIT_FEATURE_DRIFT_SQL = f"""{WITH_FEATURE_VALUES},
+counts AS (
+    SELECT feature, value, count(*) FILTER (split = 'train') AS train,
+           count(*) FILTER (split = 'test') AS test
+    FROM features LEFT JOIN feature_values USING (feature) GROUP BY ALL),
 shares AS (
-    SELECT DISTINCT feature, value,
-           count(*) FILTER (split = 'train') OVER whole AS n_train,
-           count(*) FILTER (split = 'test') OVER whole AS n_test,
-           count(*) FILTER (split = 'train') OVER below AS train_below,
-           count(*) FILTER (split = 'test') OVER below AS test_below
-    FROM features LEFT JOIN feature_values USING (feature)
+    SELECT feature, value,
+           (sum(train) OVER whole)::BIGINT AS n_train, (sum(test) OVER whole)::BIGINT AS n_test,
+           sum(train) OVER below AS train_below, sum(test) OVER below AS test_below
+    FROM counts
     WINDOW whole AS (PARTITION BY feature), below AS (PARTITION BY feature ORDER BY value)),
 gaps AS (SELECT *, abs(train_below * n_test - test_below * n_train) AS gap FROM shares)
 SELECT feature, n_train, n_test, gap / nullif(n_train * n_test, 0) AS max_gap,
