@@ -13,21 +13,20 @@ from pyspark.sql import DataFrame
 
 from staylift.operators.ordering import number_per_key
 from staylift.operators.relational import aggregate, stack
-from staylift.schema import LOGS
+from staylift.schema import LOGS, Table
 
 TOTALS_KEY = ("member_id", "source")
 
 
-def combine_logs(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The clean logs among ``tables`` as ``source, member_id, event_time, detail``."""
+def combine_logs(tables: Mapping[str, DataFrame], logs: Sequence[Table] = LOGS) -> DataFrame:
+    """The ``logs`` among clean ``tables``, as ``source, member_id, event_time, detail``."""
     parts = {
         log.name: tables[log.name].selectExpr(
             "member_id",
             f"{log.time_column} AS event_time",
             f"{log.detail or 'string(NULL)'} AS detail",
         )
-        for log in LOGS
-        if log.name in tables
+        for log in logs
     }
     return stack(parts, "source")
 

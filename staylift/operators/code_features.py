@@ -97,7 +97,7 @@ def member_features_by_code(
     every split, so that the columns line up.
     """
     logs = [log for log in LOGS if log != CLAIMS]
-    events = combine_logs({log.name: tables[log.name] for log in logs})
+    events = combine_logs(tables, logs)
     # Both sides are aggregated by member already, so this join needs no shuffle of its own.
     activity = _pack(tables[CLAIMS.name], codes, window_end).join(
         activity_features(as_totals(events), window_end, logs), "member_id", "full"

@@ -93,14 +93,16 @@ def attach_activity(
 
 
 def member_features(
-    tables: Mapping[str, DataFrame], window_end: date = WINDOW_END, fill: bool = True
+    tables: Mapping[str, DataFrame],
+    window_end: date = WINDOW_END,
+    fill: bool = True,
+    logs: Sequence[Table] = LOGS,
 ) -> DataFrame:
     """One row of features for each label row, from clean tables by name.
 
     Events of members without a label row are ignored, and a repeated label row stays repeated.
     """
-    logs = [log for log in LOGS if log.name in tables]
-    activity = activity_features(as_totals(combine_logs(tables)), window_end, logs)
+    activity = activity_features(as_totals(combine_logs(tables, logs)), window_end, logs)
     return attach_activity(tables[LABELS.name], activity, window_end, fill)
 
 

@@ -23,6 +23,7 @@ class Dataset(ParquetTables):
 
     @cached_property
     def rules(self) -> cleaning.Rules:
+        """The dataset's own list of titles, and no time bounds."""
         return cleaning.Rules(self.titles())
 
     def rules_for(self, table: Table, window: TimeWindow = ALL_TIME) -> cleaning.Rules:
@@ -35,10 +36,12 @@ class Dataset(ParquetTables):
     def tables(
         self, split: str = TRAIN, tables: Sequence[Table] = TABLES, window: TimeWindow = ALL_TIME
     ) -> dict[str, DataFrame]:
+        """Clean tables by name."""
         return {table.name: self.clean(table, split, window) for table in tables}
 
     def events(self, split: str = TRAIN, logs: Sequence[Table] = LOGS) -> DataFrame:
-        return combine_logs(self.tables(split, logs))
+        """The clean rows of ``logs`` in one table."""
+        return combine_logs(self.tables(split, logs), logs)
 
     def events_within(self, window: TimeWindow) -> DataFrame:
         """The training events in ``window``, which here bounds the page views too."""
@@ -53,8 +56,10 @@ class Dataset(ParquetTables):
         """The clean label rows whose flags are 0 or 1, with ``retained``."""
         return self.clean(LABELS, split).where(VALID_FLAGS).selectExpr("*", RETAINED)
 
-    def inputs(self, split: str = TRAIN, tables: Sequence[Table] = TABLES) -> DataFrame:
-        return features.model_inputs(features.member_features(self.tables(split, tables)))
+    def inputs(self, split: str = TRAIN, logs: Sequence[Table] = LOGS) -> DataFrame:
+        """The rows that a model learns from or is tested on, with the features of ``logs``."""
+        tables = self.tables(split, [LABELS, *logs])
+        return features.model_inputs(features.member_features(tables, logs=logs))
 
     def both_splits(self, view: Callable[[str], DataFrame]) -> DataFrame:
         """The same view of train and of test, prepared side by side, with ``split`` first."""

@@ -18,7 +18,7 @@ from staylift.models.xlearner import TrainingSet, XLearner, XLearnerModel
 from staylift.operators import code_features, features, uplift
 from staylift.plans.dataset import Dataset
 from staylift.runtime import materialize, new_folder, run_together
-from staylift.schema import APP_USAGE, CLAIMS, LABELS, LOGS, TEST, TRAIN
+from staylift.schema import APP_USAGE, CLAIMS, LOGS, TEST, TRAIN
 
 EFFECT_COLUMNS = ("member_id", "outreach", "retained", "tau0", "tau1", "propensity", "te")
 
@@ -65,12 +65,12 @@ def effect_model_hard_labels(
 def effect_by_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out members scored by an X-learner of plain group means; null if an arm is empty."""
     data = Dataset(spark, data_dir)
-    tables = [LABELS, CLAIMS, APP_USAGE]
+    logs = [CLAIMS, APP_USAGE]
     training = TrainingSet.of(
-        materialize(data.inputs(TRAIN, tables)), ["signup_date_dt", "dx_count", "au_count"]
+        materialize(data.inputs(TRAIN, logs)), ["signup_date_dt", "dx_count", "au_count"]
     )
     model = XLearner.group_means(*BASELINE_GROUPS).fit_prepared(training)
-    scored = model.transform(data.inputs(TEST, tables))
+    scored = model.transform(data.inputs(TEST, logs))
     return scored.select("member_id", "tau0", "tau1", "propensity", "te")
 
 

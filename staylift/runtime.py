@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -27,6 +27,8 @@ _shared_folder_lock = threading.Lock()
 
 def build_session(name: str = "staylift") -> SparkSession:
     """Start a session; anything given to ``spark-submit`` wins over ``SESSION_DEFAULTS``."""
+    # A SparkConf sees the submitted settings only once the JVM is connected.
+    SparkContext._ensure_initialized()
     conf = SparkConf()
     for key, value in SESSION_DEFAULTS.items():
         conf.setIfMissing(key, value)

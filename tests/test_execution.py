@@ -56,7 +56,7 @@ def test_copies_of_one_key_are_shared_between_the_tasks_of_a_join(spark, how):
     per_key = spark.range(0, 90_000, 3).selectExpr("id AS key", "-id AS value")
     with configured(spark, AT_SCALE), many_tasks(spark):
         joined = look_up(rows, per_key, "key", how)
-        assert max(task_sizes(joined)) < 45_000 * 0.6
+        assert max(task_sizes(joined)) < 45_000 * 0.5
         assert_same_rows(joined, rows.join(per_key, "key", how))
 
 

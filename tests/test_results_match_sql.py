@@ -2,6 +2,7 @@
 
 import pytest
 
+from staylift.operators import skew
 from staylift.plans import (
     campaign,
     campaign_sql,
@@ -16,7 +17,8 @@ from staylift.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from staylift.sources import parquet
+from tests.support import assert_matches_sql, configured
 
 STATED = {
     quality.strict_load_check: quality_sql.STRICT_LOAD_CHECK_SQL,
@@ -70,3 +72,26 @@ STATED = {
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, any_data, query):
     assert_matches_sql(query(spark, any_data), any_data, STATED[query])
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        quality.dropped_row_audit,
+        quality.title_profile,
+        features.member_features,
+        features.member_features_by_code,
+        features.windowed_event_timeline,
+        streams.stream_ingest_web_visits,
+        streams.stream_member_features,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_the_routes_for_hot_keys_and_long_title_lists_give_the_same(
+    spark, odd_data, monkeypatch, query
+):
+    monkeypatch.setattr(parquet, "MAX_INLINE_TITLES", 0)
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(query(spark, odd_data), odd_data, STATED[query])

@@ -2,13 +2,16 @@ import pytest
 
 from staylift.jobs.activity_table import ActivityTable
 from staylift.operators.activity import as_totals, merge_totals
+from staylift.operators.features import activity_features, attach_activity
 from staylift.plans.dataset import Dataset
+from staylift.plans.features_sql import MEMBER_FEATURES_SQL
 from staylift.runtime import materialize
+from staylift.schema import LABELS
 from staylift.sources import stored_table
 from staylift.sources.files import Folder
 from staylift.sources.local import local_table
 from staylift.sources.stored_table import StoredTable
-from tests.support import assert_same_rows, stop
+from tests.support import assert_matches_sql, assert_same_rows, stop
 
 SCHEMA = "key INT, value STRING"
 
@@ -66,3 +69,10 @@ def test_deliveries_count_once_through_repeats_and_stops(spark, odd_data, tmp_pa
     assert restarted().merge("nothing", events.where("false"))
     assert not restarted().merge("recent", recent)
     assert_same_rows(restarted().read(), merge_totals(as_totals(events)))
+
+
+def test_features_can_be_built_from_the_stored_totals_without_the_logs(spark, odd_data, tmp_path):
+    data, table = Dataset(spark, odd_data), ActivityTable(spark, str(tmp_path))
+    table.merge("everything", data.events())
+    features = attach_activity(data.clean(LABELS), activity_features(table.read()))
+    assert_matches_sql(features, odd_data, MEMBER_FEATURES_SQL)
