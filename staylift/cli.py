@@ -15,8 +15,10 @@ from staylift.jobs import ingest, scoring, training
 from staylift.models.learners import Boosting
 from staylift.models.xlearner import XLearner
 from staylift.operators.cleaning import Rules
+from staylift.plans import catalog
 from staylift.runtime import build_session
 from staylift.schema import WINDOW_END
+from staylift.sources.parquet import write_table
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -62,6 +64,14 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     ingest.describe(spark, tables).show(len(tables), truncate=False)
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of Parquet tables, and store its result."""
+    output = f"{options.output_folder}/{options.query.__name__}"
+    files = {"output": output} if catalog.writes_files(options.query) else {}
+    result = options.query(spark, options.data_folder, **files)
+    write_table(result, output, "result").show(truncate=False)
+
+
 def _rules(options: argparse.Namespace) -> Rules:
     window = TimeWindow(options.first_time, options.last_time)
     return Rules(window=window, window_web_visits=options.window_web_visits)
@@ -70,9 +80,11 @@ def _rules(options: argparse.Namespace) -> Rules:
 def _parser() -> argparse.ArgumentParser:
     time = {"type": datetime.fromisoformat, "metavar": "TIME"}
 
-    load = argparse.ArgumentParser(add_help=False)
-    load.add_argument("--data-folder", required=True, help="where the CSV files are")
-    load.add_argument("--output-folder", default="output", help="default: %(default)s")
+    folders = argparse.ArgumentParser(add_help=False)
+    folders.add_argument("--data-folder", required=True, help="where the input is")
+    folders.add_argument("--output-folder", default="output", help="default: %(default)s")
+
+    load = argparse.ArgumentParser(add_help=False, parents=[folders])
     load.add_argument("--first-time", **time, help="drop earlier app sessions and claims")
     load.add_argument("--last-time", **time, help="drop later app sessions and claims")
     load.add_argument("--window-web-visits", action="store_true", help="bound page views too")
@@ -96,4 +108,11 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--model-folder", required=True, help="the output folder of 'train'")
 
     commands.add_parser("ingest", parents=[load], help=_ingest.__doc__).set_defaults(run=_ingest)
+
+    query = commands.add_parser("query", help=_query.__doc__)
+    names = query.add_subparsers(required=True, metavar="NAME")
+    for name, function in catalog.named_queries().items():
+        purpose = catalog.purpose(function).replace("%", "%%")
+        named = names.add_parser(name, parents=[folders], help=purpose)
+        named.set_defaults(run=_query, query=function)
     return parser

@@ -9,6 +9,7 @@ from __future__ import annotations
 import csv
 import io
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,13 +85,12 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     scans = []
     for (header, oversized), names in alike.items():
         paths = [folder.path_of(name) for name in names] if len(alike) > 1 else [folder.path]
-        paths = [literal_path(piece) for piece in paths]
-        schema = ", ".join(f"{quoted(column)} STRING" for column in header)
-        if oversized:
-            fields = F.from_csv("record", schema, FIELD_OPTIONS).alias("fields")
-            scans.append(read_records(spark, paths).select(fields).select("fields.*"))
+        paths = list(map(literal_path, paths))
+        # Spark's reader skips blank lines, which in a table of one column are its nulls.
+        if oversized or len(header) == 1:
+            scans.append(_scan_records(spark, paths, header))
         else:
-            reader = spark.read.schema(schema).options(**READ_OPTIONS)
+            reader = spark.read.schema(_as_text(header)).options(**READ_OPTIONS)
             scans.append(reader.csv(paths, enforceSchema=inspect_all))
     return reduce(lambda left, right: left.unionByName(right), scans)
 
@@ -120,3 +120,15 @@ def _header(folder: Folder, piece: str) -> tuple[str, ...]:
         taken = name.lower() in map(str.lower, names)
         names.append(f"{name}_c{len(names)}" if taken or not name else name)
     return tuple(names)
+
+
+def _scan_records(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
+    records = read_records(spark, paths)
+    if len(header) > 1:
+        records = records.where("record != ''")
+    fields = F.from_csv("record", _as_text(header), FIELD_OPTIONS)
+    return records.select(fields.alias("fields")).select("fields.*")
+
+
+def _as_text(header: Sequence[str]) -> str:
+    return ", ".join(f"{quoted(column)} STRING" for column in header)

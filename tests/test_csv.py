@@ -37,6 +37,11 @@ def test_a_file_from_another_tool_is_read(spark, tmp_path):
     assert_same_rows(table, [("1", "", None), ("2", "x", "y")])
 
 
+def test_a_table_of_one_column_keeps_its_nulls(spark, tmp_path):
+    rows = [(text,) for text in [*AWKWARD, None]]
+    assert_same_rows(read_csv(spark, made_up.write_csv(tmp_path / "one.csv", ["a"], rows)), rows)
+
+
 def test_pieces_are_matched_by_column_name(spark, tmp_path):
     made_up.write_csv(tmp_path / "one.csv", ["a", "b"], [("a1", "b1")])
     (tmp_path / "two.csv.gz").write_bytes(gzip.compress(b"b,a\nb2,a2\n"))

@@ -60,6 +60,26 @@ def test_copies_of_one_key_are_shared_between_the_tasks_of_a_join(spark, how):
         assert_same_rows(joined, rows.join(per_key, "key", how))
 
 
+def lose_all_executor_state(spark) -> None:
+    """Forget every shuffle output and cached block, as if all executors had been replaced."""
+    context = spark.sparkContext._jsc.sc()
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+    for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+        context.env().blockManager().master().removeRdd(rdd_id, True)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [campaign.priority_list, campaign.qini_curve, diagnostics.uplift_by_feature_band],
+    ids=lambda query: query.__name__,
+)
+def test_results_survive_the_loss_of_all_executor_state(spark, small_data, query):
+    result = query(spark, small_data)
+    before = result.collect()
+    lose_all_executor_state(spark)
+    assert_same_rows(result, before)
+
+
 def test_work_is_kept_in_the_folder_that_the_session_names(spark):
     folder = runtime.shared_folder(spark)
     assert folder.rstrip("/") == spark.conf.get("spark.checkpoint.dir", folder).rstrip("/")

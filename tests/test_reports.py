@@ -119,3 +119,14 @@ def test_the_command_line_trains_scores_and_ingests(spark, small_data, tmp_path,
     assert "web_visits" in capsys.readouterr().out
     claims = spark.read.parquet(f"{tmp_path}/clean/claims.parquet")
     assert str(claims.selectExpr("min(diagnosis_date)").first()[0]) == "2025-07-01 00:00:00"
+
+
+def test_the_command_line_lists_and_runs_the_ready_made_queries(spark, odd_data, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    assert "95% bootstrap" in " ".join(capsys.readouterr().out.split())
+
+    folders = ["--data-folder", odd_data, "--output-folder", str(tmp_path)]
+    cli.main(["query", "priority_list", *folders])
+    result = spark.read.parquet(f"{tmp_path}/priority_list/result.parquet")
+    assert_same_rows(result, written_list(tmp_path / "priority_list" / "top_n.csv"))
