@@ -277,3 +277,23 @@ def test_tenure_drives_the_effect_whatever_the_layout_of_the_rows(spark, sample_
     same_tenure = test.selectExpr("100L AS signup_date_dt", "* EXCEPT (signup_date_dt)")
     flat = experiments.feature_importance(same_tenure, model).where("feature = 'signup_date_dt'")
     assert flat.first().importance == 0
+
+
+@pytest.mark.parametrize(
+    ("query", "n_rows"),
+    [
+        (modelling.train_effect_model, 2),
+        (modelling.effect_model_hard_labels, 0),
+        (modelling.targeting_rule_comparison, 3),
+        (modelling.claims_variant_comparison, 3),
+        (modelling.effect_feature_importance, 10),
+        (modelling.boosting_round_losses, 2),
+    ],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_two_alike_members_without_events_or_a_test_split_are_enough(
+    spark, tmp_path, query, n_rows
+):
+    labels = [(1, "2025-01-01", 0, 1), (2, "2025-01-01", 0, 0)]
+    data = made_up.write_dataset(tmp_path, {"churn_labels": labels})
+    assert len(query(spark, data, settings=ONE_TREE).collect()) == n_rows
