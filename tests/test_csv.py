@@ -88,6 +88,12 @@ def test_the_records_of_one_file_are_shared_between_tasks(spark, tmp_path):
     assert max(sizes) < 400
 
 
+def test_stray_quotes_stop_a_split_read_rather_than_merge_records(spark, tmp_path):
+    (tmp_path / "one.csv").write_text('id,size\n1,5" nail\n2,screw\n3,6" nail\n')
+    with pytest.raises(Exception, match="Quote inside a bare field"):
+        read_records(spark, [f"{tmp_path}/one.csv"]).collect()
+
+
 def test_types_are_inferred_from_every_value(spark):
     expected = {
         ("1", "-2", None): "bigint",
