@@ -68,7 +68,7 @@ DEFAULT_RULES = Rules()
 
 def clean(raw: DataFrame, table: Table, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The used columns of the rows that pass every check. The checks are plain filters."""
-    passing = " AND ".join(_checks(raw, table, rules).values())
+    passing = " AND ".join(_conditions(raw, table, rules).values())
     rows = _with_time(_with_listing(raw, table, rules), table).where(passing)
     if _has_text_times(raw, table):
         rows = rows.where(rules.window_of(table).may_contain(quoted(table.time_column)))
@@ -77,7 +77,7 @@ def clean(raw: DataFrame, table: Table, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def screen(raw: DataFrame, table: Table, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every raw row, with its ``parsed_time`` and its ``verdict``."""
-    checks = _checks(raw, table, rules)
+    checks = _conditions(raw, table, rules)
     failures = " ".join(f"WHEN NOT ({check}) THEN '{name}'" for name, check in checks.items())
     rows = _with_time(_with_listing(raw, table, rules), table)
     return rows.selectExpr("*", f"CASE {failures} ELSE 'kept' END AS verdict").drop("listed")
@@ -96,7 +96,7 @@ def malformed_rows(screened: DataFrame) -> DataFrame:
 
 def rows_to_parse(raw: DataFrame, table: Table, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The raw rows that get as far as having their time checked."""
-    checks = _checks(raw, table, rules)
+    checks = _conditions(raw, table, rules)
     rows = _with_listing(raw, table, rules)
     return rows.where(f"{checks['null']} AND {checks['title']}").drop("listed")
 
@@ -134,7 +134,7 @@ def mark_listed(rows: DataFrame, column: str, values: Sequence[str] | DataFrame)
     )
 
 
-def _checks(raw: DataFrame, table: Table, rules: Rules) -> dict[str, str]:
+def _conditions(raw: DataFrame, table: Table, rules: Rules) -> dict[str, str]:
     window = rules.window_of(table)
     return {
         "null": all_present(used_columns(raw, table)),
