@@ -1,0 +1,41 @@
+"""A blocked Bloom filter, built and probed with SQL functions alone.
+
+A key sets one bit in each of the four 64-bit lanes of a single block, so a probe reads one row.
+Only blocks with a bit are kept, which makes the filter of a short list small. However long the
+list, the filter has at most ``BLOCKS`` rows (32 MiB of bits), so it can always be broadcast. It
+lets about 0.4% of other keys pass at 16 million entries, and more beyond; it never loses a key.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BLOCKS = 1 << 20
+LANES = 4
+BITS_PER_LANE = 6
+BLOCK_SHIFT = LANES * BITS_PER_LANE
+
+
+def bloom_filter(rows: DataFrame, hashed: str, blocks: int = BLOCKS) -> DataFrame:
+    """The filter of an expression that gives evenly hashed 64-bit keys: ``block`` and ``lanes``."""
+    lanes = ", ".join(f"bit_or({_bit(hashed, lane)})" for lane in range(LANES))
+    block = F.expr(_block(hashed, blocks)).alias("block")
+    return rows.groupBy(block).agg(F.expr(f"array({lanes})").alias("lanes"))
+
+
+def possible_hits(
+    rows: DataFrame, hashed: str, bloom: DataFrame, blocks: int = BLOCKS
+) -> DataFrame:
+    """Those of ``rows`` whose key may be in the filter. Nothing is shuffled."""
+    all_set = " AND ".join(f"(lanes[{lane}] & {_bit(hashed, lane)}) != 0" for lane in range(LANES))
+    probe = F.expr(f"block = {_block(hashed, blocks)} AND {all_set}")
+    return rows.join(F.broadcast(bloom), probe, "left_semi")
+
+
+def _block(hashed: str, blocks: int) -> str:
+    return f"shiftrightunsigned({hashed}, {BLOCK_SHIFT}) % {blocks}"
+
+
+def _bit(hashed: str, lane: int) -> str:
+    return f"shiftleft(1L, int(shiftrightunsigned({hashed}, {BITS_PER_LANE * lane}) & 63))"
