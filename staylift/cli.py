@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from staylift.functions.times import TimeWindow
-from staylift.jobs import ingest, scoring, training
+from staylift.jobs import delivery_check, ingest, scoring, training
 from staylift.models.learners import Boosting
 from staylift.models.xlearner import XLearner
 from staylift.operators.cleaning import Rules
@@ -64,6 +64,11 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     ingest.describe(spark, tables).show(len(tables), truncate=False)
 
 
+def _check(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check a folder of CSV files for unclosed quotes, wrong field counts and mistyped keys."""
+    delivery_check.check_delivery(spark, options.data_folder, options.output_folder).show()
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables, and store its result."""
     output = f"{options.output_folder}/{options.query.__name__}"
@@ -88,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--first-time", **time, help="drop earlier app sessions and claims")
     load.add_argument("--last-time", **time, help="drop later app sessions and claims")
     load.add_argument("--window-web-visits", action="store_true", help="bound page views too")
-    load.add_argument("--strict", action="store_true", help="stop at a malformed time")
+    load.add_argument("--strict", action="store_true", help="stop at a bad record or time")
 
     ages = argparse.ArgumentParser(add_help=False)
     ages.add_argument("--window-end", **time, default=WINDOW_END, help="default: %(default)s")
@@ -108,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--model-folder", required=True, help="the output folder of 'train'")
 
     commands.add_parser("ingest", parents=[load], help=_ingest.__doc__).set_defaults(run=_ingest)
+    commands.add_parser("check", parents=[folders], help=_check.__doc__).set_defaults(run=_check)
 
     query = commands.add_parser("query", help=_query.__doc__)
     names = query.add_subparsers(required=True, metavar="NAME")

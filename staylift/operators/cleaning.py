@@ -72,7 +72,7 @@ def clean(raw: DataFrame, table: Table, rules: Rules = DEFAULT_RULES) -> DataFra
     rows = _with_time(_with_listing(raw, table, rules), table).where(passing)
     if _has_text_times(raw, table):
         rows = rows.where(rules.window_of(table).may_contain(quoted(table.time_column)))
-    return _typed(rows, used_columns(raw, table), table)
+    return _typed(rows, used_columns(raw.columns, table), table)
 
 
 def screen(raw: DataFrame, table: Table, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -85,7 +85,7 @@ def screen(raw: DataFrame, table: Table, rules: Rules = DEFAULT_RULES) -> DataFr
 
 def kept_rows(screened: DataFrame, table: Table) -> DataFrame:
     """What ``clean`` gives, from rows that have been screened."""
-    columns = used_columns(screened.drop("parsed_time", "verdict"), table)
+    columns = used_columns(screened.drop("parsed_time", "verdict").columns, table)
     return _typed(screened.where("verdict = 'kept'"), columns, table)
 
 
@@ -115,11 +115,11 @@ def drop_nulls(rows: DataFrame, name: str, required: Sequence[str] | None = None
     return rows.where(complete)
 
 
-def used_columns(raw: DataFrame, table: Table) -> list[str]:
-    """The columns of ``raw`` that the clean table has. A null elsewhere never matters."""
-    if missing := [column for column in table.columns if column not in raw.columns]:
-        raise ValueError(f"{table.name} lacks the columns {missing}; it has {raw.columns}")
-    others = [column for column in raw.columns if column not in table.columns + table.ignored]
+def used_columns(names: Sequence[str], table: Table) -> list[str]:
+    """The delivered columns that the clean table has. A null elsewhere never matters."""
+    if missing := [column for column in table.columns if column not in names]:
+        raise ValueError(f"{table.name} lacks the columns {missing}; it has {names}")
+    others = [column for column in names if column not in table.columns + table.ignored]
     return [*table.columns, *others] if table.keeps_other_columns else list(table.columns)
 
 
@@ -137,7 +137,7 @@ def mark_listed(rows: DataFrame, column: str, values: Sequence[str] | DataFrame)
 def _conditions(raw: DataFrame, table: Table, rules: Rules) -> dict[str, str]:
     window = rules.window_of(table)
     return {
-        "null": all_present(used_columns(raw, table)),
+        "null": all_present(used_columns(raw.columns, table)),
         "title": "listed" if table.listed_titles_only else "true",
         "malformed": "parsed_time IS NOT NULL",
         "before": window.not_before("parsed_time"),

@@ -1,36 +1,32 @@
 """Headed CSV. ``NAME.csv`` is one file, or a folder of pieces that each have a header.
 
 A bare empty field is null and ``""`` is empty text. Quoted fields may hold commas, line breaks and
-doubled quotes; a backslash is an ordinary character, and nothing is trimmed.
+doubled quotes; a backslash is an ordinary character, and nothing is trimmed. Records end with LF,
+CRLF or CR. Pieces may order their columns differently, but a header stays on one line.
 """
 
 from __future__ import annotations
 
 import csv
-import io
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylift.functions.sql import quoted
-from staylift.runtime import run_concurrently
 from staylift.schema import TEST_PREFIX
-from staylift.sources.csv_records import read_records
-from staylift.sources.files import Folder, literal_path
+from staylift.sources.csv_records import find_records, join_fragments
+from staylift.sources.files import Folder
+from staylift.sources.scratch import Store, store
 
 ENDING = ".csv"
 
-# Up to this many pieces may each order their columns differently. More must all share one header,
-# which the tasks verify as they read.
-MAX_HEADER_READS = 2000
-HEADER_BYTES = 1 << 16
+# The fault of a record that cannot be cut into as many fields as its header has.
+FIELD_COUNT = "field_count"
 
-# One task reads a piece, unless it has more than these bytes and these cores' fair shares of all.
-MAX_PIECE_BYTES = 1 << 28
-MAX_FAIR_SHARES = 4
+# A field is quoted as a whole, or bare. Quotes in a bare field pair up without hiding a border.
+FIELD = r'(?>(?:"[^"]*+")++|(?:[^",]++|"[^",\r\n]*+")*+)'
 
 FIELD_OPTIONS = {
     "escape": '"',
@@ -49,6 +45,27 @@ WHOLE_NUMBER = r"\A[+-]?\d+\z"
 NUMBER = r"(?i)\A(nan|[+-]?(inf|infinity|(\d+\.?\d*|\.\d+)(e[+-]?\d+)?))\z"
 
 
+class BrokenRecordError(ValueError):
+    """Records do not fit their header, or the types that their table declares."""
+
+
+@dataclass(frozen=True)
+class CsvTable:
+    """The sound ``rows`` as text, and the ``broken`` ones as ``fault`` and unchanged ``record``."""
+
+    path: str
+    rows: DataFrame
+    broken: DataFrame
+
+    def fault_counts(self) -> dict[str, int]:
+        return dict(self.broken.groupBy("fault").count().collect())
+
+    def require_sound(self) -> None:
+        if faults := self.fault_counts():
+            example = self.broken.selectExpr("left(record, 200)").first()[0]
+            raise BrokenRecordError(f"{self.path} has broken records {faults}, such as {example!r}")
+
+
 def find_tables(spark: SparkSession, path: str) -> dict[str, str]:
     """The path of each CSV directly in a folder, by its name less ``test_`` and ``.csv``."""
     folder = Folder(spark, path)
@@ -65,34 +82,42 @@ def find_tables(spark: SparkSession, path: str) -> dict[str, str]:
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every column of a CSV as text, matched by the names in each piece's header."""
-    folder = Folder(spark, path)
-    sizes = folder.file_sizes() if folder.exists() else {}
-    if not sizes:
+    """Every column of a CSV as text. A broken record is an error."""
+    table = scan_csv(spark, path, store)
+    table.require_sound()
+    return table.rows
+
+
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    keep: Store,
+    choose: Callable[[list[str]], Sequence[str]] = list,
+    checks: Mapping[str, str] | None = None,
+) -> CsvTable:
+    """Parse a CSV once, and ``keep`` the columns that ``choose`` picks from its header.
+
+    ``checks`` names further faults, each with an SQL condition that is false for a record with it.
+    A file whose quotes do not pair up raises ``QuotingError``.
+    """
+    lines, found = find_records(spark, path) if Folder(spark, path).exists() else ([], None)
+    if not (headers := sorted(enumerate(map(_column_names, lines)), key=lambda pair: pair[1])):
         raise FileNotFoundError(f"There is no CSV with a header at {path}")
-    fair_share = sum(sizes.values()) / spark.sparkContext.defaultParallelism
-    largest = max(MAX_PIECE_BYTES, MAX_FAIR_SHARES * fair_share)
-    inspect_all = len(sizes) <= MAX_HEADER_READS
-    first, *others = sorted(sizes)
-    inspected = [first, *(name for name in others if inspect_all or sizes[name] > largest)]
-    headers = run_concurrently(spark, partial(_header, folder), inspected)
-    if len({frozenset(header) for header in headers.values()}) > 1:
-        raise ValueError(f"The pieces of {path} have different columns: {set(headers.values())}")
-
-    alike = defaultdict(list)
-    for name in sorted(sizes):
-        alike[headers.get(name, headers[first]), sizes[name] > largest].append(name)
-    scans = []
-    for (header, oversized), names in alike.items():
-        paths = [folder.path_of(name) for name in names] if len(alike) > 1 else [folder.path]
-        paths = list(map(literal_path, paths))
-        # Spark's reader skips blank lines, which in a table of one column are its nulls.
-        if oversized or len(header) == 1:
-            scans.append(_scan_records(spark, paths, header))
-        else:
-            reader = spark.read.schema(_as_text(header)).options(**READ_OPTIONS)
-            scans.append(reader.csv(paths, enforceSchema=inspect_all))
-    return reduce(lambda left, right: left.unionByName(right), scans)
+    if len({frozenset(header) for _, header in headers}) > 1:
+        raise ValueError(f"The pieces of {path} have different columns: {lines}")
+    columns = choose(headers[0][1])
+    places = [{name: at for at, name in enumerate(header)} for _, header in sorted(headers)]
+    if missing := [column for column in columns if column not in places[0]]:
+        raise ValueError(f"{path} lacks the columns {missing}")
+
+    def parsed(records: DataFrame) -> DataFrame:
+        return keep(_parse(records, places, columns, checks or {}))
+
+    in_place = parsed(found)
+    crossing = parsed(join_fragments(in_place.where("fragment IS NOT NULL")))
+    records = in_place.where("fragment.file IS NULL").drop("fragment").unionByName(crossing)
+    broken = records.where("fault IS NOT NULL").select("fault", "record")
+    return CsvTable(path, records.where("fault IS NULL").select("row.*"), broken)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> None:
@@ -100,35 +125,64 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> None:
     rows.write.options(**WRITE_OPTIONS).csv(f"{folder}/{name}{ENDING}", mode="overwrite")
 
 
-def inferred_type(text: str) -> str:
+def is_whole_number(text: str) -> str:
+    """SQL that is true for plain digits, perhaps signed, that fit 64 bits; null for null."""
+    return f"({text} RLIKE r'{WHOLE_NUMBER}' AND try_cast({text} AS BIGINT) IS NOT NULL)"
+
+
+def inferred_type(text: str, booleans: bool = False) -> str:
     """SQL aggregate for the narrowest of bigint, double and string that holds all of a column.
 
-    It is null for a column without values.
+    With ``booleans``, a column of true and false is boolean. One without values gives null.
     """
-    width = f"""CASE
-        WHEN {text} RLIKE r'{WHOLE_NUMBER}' AND try_cast({text} AS BIGINT) IS NOT NULL THEN 1
+    width = f"""CASE WHEN {is_whole_number(text)} THEN 1
         WHEN {text} RLIKE r'{NUMBER}' THEN 2
         WHEN {text} IS NOT NULL THEN 3 END"""
-    return f"elt(max({width}), 'bigint', 'double', 'string')"
-
-
-def _header(folder: Folder, piece: str) -> tuple[str, ...]:
-    """A piece's column names; one that is blank or taken gets its position added."""
-    start = folder.read_start(piece, HEADER_BYTES).decode("utf-8-sig", errors="ignore")
-    names: list[str] = []
-    for name in next(filter(None, csv.reader(io.StringIO(start, newline=""))), []):
-        taken = name.lower() in map(str.lower, names)
-        names.append(f"{name}_c{len(names)}" if taken or not name else name)
-    return tuple(names)
-
-
-def _scan_records(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
-    records = read_records(spark, paths)
-    if len(header) > 1:
-        records = records.where("record != ''")
-    fields = F.from_csv("record", _as_text(header), FIELD_OPTIONS)
-    return records.select(fields.alias("fields")).select("fields.*")
-
-
-def _as_text(header: Sequence[str]) -> str:
-    return ", ".join(f"{quoted(column)} STRING" for column in header)
+    narrowest = f"elt(max({width}), 'bigint', 'double', 'string')"
+    if not booleans:
+        return narrowest
+    return f"IF(bool_and(lower({text}) IN ('true', 'false')), 'boolean', {narrowest})"
+
+
+def _column_names(header: str) -> list[str]:
+    """The names in a header line; one that is blank or taken gets its position added."""
+    names: dict[str, str] = {}
+    for name in next(csv.reader([header])):
+        while not name or name.lower() in names:
+            name = f"{name}_c{len(names)}"
+        names[name.lower()] = name
+    return list(names.values())
+
+
+def _parse(
+    records: DataFrame,
+    places: Sequence[Mapping[str, int]],
+    columns: Sequence[str],
+    checks: Mapping[str, str],
+) -> DataFrame:
+    """Add each record's ``row`` and ``fault``, and clear the text of those without one."""
+    width = len(places[0])
+    if width > 1:
+        # In a table of one column, a blank line is a null.
+        records = records.where("record IS DISTINCT FROM ''")
+    by_position = ", ".join(f"c{at} STRING" for at in range(width))
+
+    def field(column: str) -> str:
+        choices = ", ".join(f"fields.c{header[column]}" for header in places)
+        return f"elt(int(layout) + 1, {choices}) AS {quoted(column)}"
+
+    # Exploding a one-element array keeps Catalyst from parsing the record anew for each column.
+    fields = F.explode(F.array(F.from_csv("record", by_position, FIELD_OPTIONS)))
+    carried = records.drop("record").columns
+    failures = "".join(f" WHEN NOT ({check}) THEN '{name}'" for name, check in checks.items())
+    well_formed = rf"_source.record RLIKE r'\A{FIELD}(?:,{FIELD}){{{width - 1}}}+\z'"
+    return (
+        records.select("*", fields.alias("fields"))
+        .selectExpr(f"struct({', '.join(records.columns)}) AS _source", *map(field, columns))
+        .selectExpr(
+            "_source.*",
+            f"struct({', '.join(map(quoted, columns))}) AS row",
+            f"CASE WHEN NOT {well_formed} THEN '{FIELD_COUNT}'{failures} END AS fault",
+        )
+        .selectExpr(*carried, "row", "fault", "IF(fault IS NULL, NULL, record) AS record")
+    )

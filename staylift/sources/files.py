@@ -21,10 +21,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path_type = self._hadoop.fs.Path
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._system = self._locate("").getFileSystem(self._settings)
+        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._locate("").getFileSystem(settings)
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}" if name else self.path
@@ -38,24 +37,6 @@ class Folder:
         names = (status.getPath().getName() for status in listing)
         return sorted(name for name in names if not name.startswith(HIDDEN))
 
-    def file_sizes(self) -> dict[str, int]:
-        """The size of each visible file with content. A path that is a file has the name ``""``."""
-        own = self._system.getFileStatus(self._locate(""))
-        if own.isFile():
-            sizes = {"": own.getLen()}
-        else:
-            listing = self._system.listStatus(own.getPath())
-            sizes = {item.getPath().getName(): item.getLen() for item in listing if item.isFile()}
-        return {name: size for name, size in sizes.items() if size and not name.startswith(HIDDEN)}
-
-    def read_start(self, name: str, n_bytes: int) -> bytes:
-        """The first bytes of a file, unpacked if its ending names a compression."""
-        path = self._locate(name)
-        codecs = self._hadoop.io.compress.CompressionCodecFactory(self._settings)
-        codec, stream = codecs.getCodec(path), self._system.open(path)
-        with closing(stream if codec is None else codec.createInputStream(stream)) as content:
-            return bytes(content.readNBytes(n_bytes))
-
     def read_text(self, name: str) -> str:
         with closing(self._system.open(self._locate(name))) as stream:
             return bytes(stream.readAllBytes()).decode()

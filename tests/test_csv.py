@@ -3,12 +3,11 @@ import random
 
 import pytest
 
-from staylift.sources import csv
-from staylift.sources.csv import find_tables, inferred_type, read_csv, write_csv
-from staylift.sources.csv_records import read_records
+from staylift.sources.csv import BrokenRecordError, find_tables, inferred_type, read_csv, write_csv
+from staylift.sources.csv_records import QuotingError, find_records
 from staylift.sources.local import local_table
 from tests import made_up
-from tests.support import assert_same_rows, configured, many_tasks, task_sizes
+from tests.support import assert_same_rows, configured, executed_plan, task_sizes
 
 # Made-up text that is awkward for a CSV reader.
 AWKWARD = [
@@ -57,41 +56,57 @@ def test_pieces_with_other_columns_are_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path))
 
 
-def test_pieces_too_many_to_inspect_are_verified_while_they_are_read(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv, "MAX_HEADER_READS", 1)
-    made_up.write_csv(tmp_path / "1.csv", ["a", "b"], [("a1", "b1")])
-    made_up.write_csv(tmp_path / "2.csv", ["a", "b"], [("a2", "b2")])
-    assert read_csv(spark, str(tmp_path)).count() == 2
-    made_up.write_csv(tmp_path / "3.csv", ["b", "a"], [("b3", "a3")])
-    with pytest.raises(Exception, match="3.csv"):
-        read_csv(spark, str(tmp_path)).collect()
+def test_thousands_of_pieces_may_each_order_their_columns(spark, tmp_path):
+    for number in range(2001):
+        header = random.Random(number).sample("abc", 3)
+        row = [f"{name}{number}" for name in header]
+        made_up.write_csv(tmp_path / f"{number}.csv", header, [row])
+    expected = [(f"a{number}", f"b{number}", f"c{number}") for number in range(2001)]
+    assert_same_rows(read_csv(spark, str(tmp_path)), expected)
+
+
+def test_a_long_header_is_read_whole(spark, tmp_path):
+    header = [f"{'x' * 100}{number}" for number in range(800)]
+    table = read_csv(spark, made_up.write_csv(tmp_path / "wide.csv", header, [header]))
+    assert table.columns == list(table.first()) == header
 
 
 @pytest.mark.parametrize("split_bytes", ["97", "1000"])
-def test_a_huge_file_is_read_in_splits_that_may_start_inside_quotes(
-    spark, tmp_path, monkeypatch, split_bytes
-):
-    monkeypatch.setattr(csv, "MAX_PIECE_BYTES", 0)
-    monkeypatch.setattr(csv, "MAX_FAIR_SHARES", 0)
+def test_a_huge_file_is_read_in_splits_that_may_start_inside_quotes(spark, tmp_path, split_bytes):
     rows = [*awkward_rows(150), ("long", "line\n" * 100, None)]
     made_up.write_csv(tmp_path / "one.csv", HEADER, rows[:50])
-    made_up.write_csv(tmp_path / "two.csv", HEADER, rows[50:], end="\r\n")
+    made_up.write_csv(tmp_path / "two.csv", HEADER, rows[50:70], end="\r")
+    made_up.write_csv(tmp_path / "three.csv", HEADER, rows[70:], end="\r\n")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         assert_same_rows(read_csv(spark, str(tmp_path)), rows)
 
 
-def test_the_records_of_one_file_are_shared_between_tasks(spark, tmp_path):
+def test_the_records_of_one_file_are_shared_between_tasks_without_a_shuffle(spark, tmp_path):
     path = made_up.write_csv(tmp_path / "one.csv", HEADER, awkward_rows(1000))
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}), many_tasks(spark):
-        sizes = task_sizes(read_records(spark, [path]))
-    assert sum(sizes) == 1000
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        _, records = find_records(spark, path)
+        sizes = task_sizes(records.where("fragment IS NULL"))
+        assert "Exchange" not in executed_plan(records)
+    assert sum(sizes) >= 1000 - len(sizes)
     assert max(sizes) < 400
 
 
-def test_stray_quotes_stop_a_split_read_rather_than_merge_records(spark, tmp_path):
-    (tmp_path / "one.csv").write_text('id,size\n1,5" nail\n2,screw\n3,6" nail\n')
-    with pytest.raises(Exception, match="Quote inside a bare field"):
-        read_records(spark, [f"{tmp_path}/one.csv"]).collect()
+@pytest.mark.parametrize("split_bytes", ["5", "1m"])
+def test_damage_and_line_ends_read_alike_at_any_split_size(spark, tmp_path, split_bytes):
+    def read(name: str, text: str):
+        (tmp_path / name).write_bytes(text.encode())
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            return read_csv(spark, f"{tmp_path}/{name}")
+
+    # The damage is made up for the test.
+    with pytest.raises(QuotingError, match="unclosed.csv"):
+        read("unclosed.csv", 'id,size\n1,5" x\n2,screw\n')
+    with pytest.raises(BrokenRecordError, match="nail"):
+        read("stray.csv", 'id,size\n1,5" nail\n2,screw\n3,6" nail\n')
+    with pytest.raises(BrokenRecordError, match="'field_count': 2"):
+        read("uneven.csv", 'id,size\n1,a,\n2\n3,"b,c"\n')
+    mixed = read("mixed.csv", '\n' * 7 + 'id,size\r1,x\r2,"a\r\nb"\r\n3,y\r')
+    assert_same_rows(mixed, [("1", "x"), ("2", "a\r\nb"), ("3", "y")])
 
 
 def test_types_are_inferred_from_every_value(spark):

@@ -1,12 +1,19 @@
+from dataclasses import replace
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from staylift.jobs import ingest
+from staylift.jobs.delivery_check import check_delivery
+from staylift.jobs.training import score_held_out
+from staylift.models.learners import Boosting
+from staylift.models.xlearner import XLearner
 from staylift.operators.cleaning import Rules
 from staylift.plans import dataset_sql, quality
-from staylift.schema import APP_USAGE, CLAIMS, LABELS, OBSERVATION_WINDOW, WEB_VISITS
+from staylift.plans.dataset import Dataset
+from staylift.schema import APP_USAGE, CLAIMS, LABELS, LOGS, OBSERVATION_WINDOW, SPLITS, WEB_VISITS
+from staylift.sources.csv import BrokenRecordError
 from tests import made_up
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -94,7 +101,8 @@ def test_a_folder_is_loaded_by_name_with_unknown_tables_as_they_are(spark, tmp_p
     notes = [(1, "a\nb", None), (1, "a\nb", None), (None, "", None)]
     made_up.write_csv(delivery / "notes.csv", ["n", "text", "nothing"], notes)
 
-    tables = ingest.ingest_folder(spark, str(delivery), f"{tmp_path}/out")
+    text_keys = replace(LABELS, raw_schema=LABELS.raw_schema.replace("BIGINT", "STRING", 1))
+    tables = ingest.ingest_folder(spark, str(delivery), f"{tmp_path}/out", known=[text_keys, CLAIMS])
 
     label_types = "bmi:double,churn:bigint,member_id:string,outreach:bigint"
     assert_same_rows(
@@ -119,3 +127,65 @@ def test_the_quarantine_holds_malformed_rows_unchanged(spark, tmp_path):
     for name, row in [("claims", SOME_CLAIMS[3]), ("test_web_visits", visit)]:
         set_aside = quarantine.where(f"table_name = '{name}'")
         assert_same_rows(set_aside.select(*made_up.header_of(name)), [row])
+
+
+def test_broken_records_are_set_aside_and_never_retype_the_key(spark, tmp_path, caplog):
+    # Made-up damage: a decimal key, a text key, a key beyond 64 bits and a surplus field.
+    broken = ["7.0,,2025-07-02", "n/a,I10,2025-07-02", f"{2**63},I10,x", "8,I10,2025-07-02,x"]
+    sound = [f"{2**53 + n},I10,2025-07-02" for n in (0, 1)]
+    path = tmp_path / "in.csv"
+    path.write_text("\n".join([",".join(CLAIMS_HEADER), *broken, *sound]))
+    loaded = ingest.ingest_table(spark, str(path), CLAIMS, str(tmp_path))
+    assert_same_rows(loaded.rows.select("member_id"), [(2**53,), (2**53 + 1,)])
+    assert_same_rows(loaded.broken, zip(["key", "key", "key", "field_count"], broken))
+    assert (loaded.rows_read, loaded.rows_kept) == (6, 2)
+    assert "'key': 3" in caplog.text
+    with pytest.raises(BrokenRecordError):
+        ingest.ingest_table(spark, str(path), CLAIMS, str(tmp_path), strict=True)
+
+
+def test_a_delivery_is_checked_for_every_fault(spark, tmp_path):
+    # Made-up damage of each kind.
+    texts = {
+        "churn_labels": "churn,member_id\n0,7.0\n1,+7\n0,7\n1,\n",
+        "claims": "member_id,icd_code\nx,I10\n1,I10,x\n2,I10\n",
+        "app_usage": 'member_id,timestamp\n1,"soon\n',
+        "web_visits": 'member_id,title\n1,"a\n""b"""\n',
+    }
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    assert_same_rows(
+        check_delivery(spark, str(tmp_path), f"{tmp_path}/out"),
+        [
+            ("churn_labels", "key", False, 1, 3, 1),
+            ("claims", "field_count", False, 2, 1, 1),
+            ("app_usage", "quoting", False, None, None, None),
+            ("web_visits", None, True, 0, 1, 1),
+        ],
+    )
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/out/quarantine.parquet"),
+        [
+            ("churn_labels", "key", "0,7.0"),
+            ("claims", "key", "x,I10"),
+            ("claims", "field_count", "1,I10,x"),
+        ],
+    )
+
+
+def test_a_boolean_label_column_is_learned_from_and_then_required(spark, empty_data, tmp_path):
+    # Outreach keeps exactly the members with a coach; everyone else leaves.
+    rows = [
+        (n, "2025-01-01", int(n % 4 != 3), n % 2, "true" if n % 4 > 1 else "false")
+        for n in range(200)
+    ]
+    header = [*made_up.header_of("churn_labels"), "has_coach"]
+    full = made_up.write_csv(tmp_path / "full.csv", header, [*rows, (None, "x", 0, 0, "maybe")])
+    bare = made_up.write_csv(tmp_path / "bare.csv", header[:-1], [rows[0][:-1]])
+    logs = {split: Dataset(spark, empty_data).tables(split, LOGS) for split in SPLITS}
+    learner = XLearner.boosted(Boosting(max_depth=1, rounds=2, holdout=0.0))
+    scored = score_held_out(spark, {"train": full, "test": full}, logs, learner)
+    effects = dict(scored.groupBy("has_coach").avg("te").collect())
+    assert effects == pytest.approx({True: 1, False: 0}, abs=0.15)
+    with pytest.raises(ValueError, match="lacks the features.*has_coach"):
+        score_held_out(spark, {"train": full, "test": bare}, logs, learner)
