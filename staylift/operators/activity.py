@@ -49,7 +49,10 @@ def merge_totals(totals: DataFrame, keys: Sequence[str] = TOTALS_KEY) -> DataFra
     )
 
 
-def timeline(events: DataFrame) -> DataFrame:
-    """The events, numbered by ``seq`` in time order within each member."""
-    numbered = number_per_key(events, "member_id", ["event_time", "source", "detail"])
+def timeline(events: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """The events, numbered by ``seq`` in time order within each member.
+
+    Hot members are looked for in ``members``, such as the raw logs, so no time is parsed for that.
+    """
+    numbered = number_per_key(events, "member_id", ["event_time", "source", "detail"], members)
     return numbered.selectExpr("member_id", "position AS seq", "event_time", "source", "detail")

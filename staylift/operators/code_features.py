@@ -1,6 +1,8 @@
 """Claim features for each diagnosis code, as three columns to a code.
 
-Codes are compared exactly, so ``E11.9``, ``e11.9`` and ``E119`` get separate columns.
+Codes are compared exactly, so ``E11.9``, ``e11.9`` and ``E119`` get separate columns. Any number
+of codes is fine: a member's row is packed, with a short map ``by_code`` of the codes that they have,
+and is widened only when it is stored, in blocks of columns.
 """
 
 from __future__ import annotations
@@ -22,11 +24,15 @@ from staylift.operators.features import (
     log_features,
 )
 from staylift.operators.relational import aggregate
+from staylift.operators.skew import look_up
+from staylift.runtime import materialize, run_concurrently
 from staylift.schema import CLAIMS, FOCUS_CODES, LABELS, LOGS, NEVER, WINDOW_END
 from staylift.sources.local import local_table
+from staylift.sources.parquet import write_table
+from staylift.sources.scratch import scratch_tables
 
-# A table with more columns than this many codes need is of no use to Spark or to a model.
-MAX_CODES = 3000
+# Spark plans and writes a few hundred columns well, and thousands badly.
+CODES_PER_BLOCK = 64
 
 STANDARD_CODE = re.compile(r"[A-Z0-9]+(\.[A-Z0-9]+)?")
 FOCUS_FEATURES = tuple(f"focus_{column}" for column in log_columns(CLAIMS))
@@ -38,14 +44,9 @@ def only_codes(claims: DataFrame, codes: Sequence[str] = FOCUS_CODES) -> DataFra
 
 
 def distinct_codes(claims: DataFrame, always: Sequence[str] = FOCUS_CODES) -> list[str]:
-    """The codes in clean claims, together with those that must ``always`` have columns."""
-    found = claims.select("icd_code").distinct().take(MAX_CODES + 1)
-    if len(found) > MAX_CODES:
-        raise ValueError(
-            f"More than {MAX_CODES} codes do not fit in a wide table; "
-            "name the codes to use, or keep one row for each member and code"
-        )
-    return sorted({*always, *(row.icd_code for row in found)})
+    """The codes that must ``always`` have columns, and then the others in clean claims."""
+    found = {row.icd_code for row in claims.select("icd_code").distinct().collect()}
+    return [*always, *sorted(found.difference(always))]
 
 
 def code_columns(code: str) -> tuple[str, ...]:
@@ -60,13 +61,14 @@ def code_columns(code: str) -> tuple[str, ...]:
 
 
 def column_legend(spark: SparkSession, codes: Sequence[str]) -> DataFrame:
-    """The code and the measure behind each column, to store beside a wide table."""
+    """The code, the measure and the block of each column, to store beside a wide table."""
     rows = [
-        (name, code, measure)
-        for code in codes
+        (name, code, measure, slot // CODES_PER_BLOCK)
+        for slot, code in enumerate(codes)
         for name, measure in zip(code_columns(code), log_columns(CLAIMS))
     ]
-    return local_table(spark, rows, "column_name STRING, icd_code STRING, measure STRING")
+    schema = "column_name STRING, icd_code STRING, measure STRING, block INT"
+    return local_table(spark, rows, schema)
 
 
 def claims_by_code(claims: DataFrame, window_end: date = WINDOW_END) -> DataFrame:
@@ -77,12 +79,12 @@ def claims_by_code(claims: DataFrame, window_end: date = WINDOW_END) -> DataFram
 def claims_pivot(
     claims: DataFrame, codes: Sequence[str], window_end: date = WINDOW_END, absent_age: int = 0
 ) -> DataFrame:
-    """One row for each member with a claim. A code that they lack has count 0 and ``absent_age``.
+    """A packed row for each member with a claim. A code they lack has count 0 and ``absent_age``.
 
     The default age of 0 reads like a diagnosis made today; only the count tells the two apart.
     """
     packed = _pack(claims, codes, window_end)
-    return _unpack(packed, ["member_id"], codes, f"{absent_age}L")
+    return packed.selectExpr("member_id", "by_code", f"{absent_age}L AS absent_age")
 
 
 def member_features_by_code(
@@ -91,7 +93,7 @@ def member_features_by_code(
     window_end: date = WINDOW_END,
     absent_age: int = 0,
 ) -> DataFrame:
-    """``features.member_features``, followed by the columns of ``claims_pivot``.
+    """``features.member_features``, packed together with the codes of ``claims_pivot``.
 
     A member without any claim has the age ``NEVER`` for every code. Pass the training codes for
     every split, so that the columns line up.
@@ -103,33 +105,65 @@ def member_features_by_code(
         activity_features(as_totals(events), window_end, logs), "member_id", "full"
     )
     packed = attach_activity(tables[LABELS.name], activity, window_end)
-    age = f"IF(by_code IS NULL, {NEVER}D, {absent_age}D)"
-    return _unpack(packed, packed.drop("by_code").columns, codes, age)
+    return packed.selectExpr("*", f"IF(by_code IS NULL, {NEVER}D, {absent_age}D) AS absent_age")
 
 
-def with_focus_features(wide: DataFrame, codes: Sequence[str] = FOCUS_CODES) -> DataFrame:
-    """Add ``FOCUS_FEATURES``, the filled features of ``codes`` together, from their own columns."""
-    counts, firsts, lasts = zip(*map(code_columns, codes))
+def write_wide(packed: DataFrame, codes: Sequence[str], folder: str, name: str) -> list[DataFrame]:
+    """Store packed rows with three columns for every code, and return the blocks as stored.
 
-    def real(ages: Sequence[str]) -> str:
-        return ", ".join(f"IF({count} > 0, {age}, NULL)" for count, age in zip(counts, ages))
+    ``NAME.parquet`` has the other columns and the first block of codes, ``NAME_1.parquet`` the next
+    block, and so on. Each has every row, under the same ``row_id``.
+    """
+    measures = log_columns(CLAIMS)
+    with scratch_tables(packed.sparkSession) as keep:
+        rows = keep(packed.selectExpr("monotonically_increasing_id() AS row_id", "*"))
+
+        def write_block(number: int) -> DataFrame:
+            slots = range(len(codes))[number * CODES_PER_BLOCK :][:CODES_PER_BLOCK]
+            others = rows.drop("by_code", "absent_age").columns
+            kept = list(map(quoted, ["row_id", "member_id"] if number else others))
+            found = rows.selectExpr(*kept, "absent_age", *(f"by_code[{s}] AS _{s}" for s in slots))
+            values = (
+                f"coalesce(_{slot}.{measure}, {'absent_age' if index else '0L'}) AS {column}"
+                for slot in slots
+                for index, (measure, column) in enumerate(zip(measures, code_columns(codes[slot])))
+            )
+            table = f"{name}_{number}" if number else name
+            return write_table(found.selectExpr(*kept, *values), folder, table)
+
+        n_blocks = max(-(-len(codes) // CODES_PER_BLOCK), 1)
+        return list(run_concurrently(packed.sparkSession, write_block, range(n_blocks)).values())
+
+
+def as_model_features(
+    packed: DataFrame, codes: Sequence[str], focus: Sequence[str] = FOCUS_CODES
+) -> DataFrame:
+    """Unpack into ``FOCUS_FEATURES``, those of ``focus`` together, and the sparse ``per_code``.
 
+    That one column holds the three features of every code, as ``learners.with_vector`` reads them.
+    """
+    chosen = f"array({', '.join(f'by_code[{codes.index(code)}]' for code in focus)})"
+    entries = "sort_array(map_entries(by_code))"
+    values = ", ".join(f"double(e.value.{measure})" for measure in log_columns(CLAIMS))
     count, first, last = FOCUS_FEATURES
-    return wide.selectExpr(
-        "*",
-        f"{' + '.join(counts)} AS {count}",
-        f"coalesce(array_max(array({real(firsts)})), {NEVER}D) AS {first}",
-        f"coalesce(array_min(array({real(lasts)})), {NEVER}D) AS {last}",
+    return packed.selectExpr(
+        "* EXCEPT (by_code, absent_age)",
+        f"aggregate({chosen}.dx_count, 0L, (total, n) -> total + coalesce(n, 0)) AS {count}",
+        f"coalesce(array_max({chosen}.first_dx_dt), {NEVER}D) AS {first}",
+        f"coalesce(array_min({chosen}.last_dx_dt), {NEVER}D) AS {last}",
+        f"""named_struct('size', {3 * len(codes)}, 'absent', array(0D, absent_age, absent_age),
+            'positions', flatten(transform({entries}, e -> sequence(3 * e.key, 3 * e.key + 2))),
+            'values', flatten(transform({entries}, e -> array({values})))) AS per_code""",
     )
 
 
 def _pack(claims: DataFrame, codes: Sequence[str], window_end: date) -> DataFrame:
     """Each member's claim features, and ``by_code``: a map of those among ``codes`` that they have.
 
-    Only this short map goes through shuffles; the wide row is built at the very end.
+    Its keys are places in ``codes``. Only this short map goes through shuffles.
     """
     slots = local_table(claims.sparkSession, enumerate(codes), "slot INT, icd_code STRING")
-    rows = claims_by_code(claims, window_end).join(F.broadcast(slots), "icd_code", "left")
+    rows = look_up(materialize(claims_by_code(claims, window_end)), slots, "icd_code")
     entry = f"IF(slot IS NULL, NULL, struct(slot, struct({', '.join(log_columns(CLAIMS))})))"
     return aggregate(
         rows,
@@ -139,12 +173,3 @@ def _pack(claims: DataFrame, codes: Sequence[str], window_end: date) -> DataFram
         "min(last_dx_dt) AS last_dx_dt",
         f"map_from_entries(collect_list({entry})) AS by_code",
     )
-
-
-def _unpack(packed: DataFrame, kept: Sequence[str], codes: Sequence[str], age: str) -> DataFrame:
-    values = (
-        f"coalesce(by_code[{slot}].{measure}, {absent}) AS {name}"
-        for slot, code in enumerate(codes)
-        for name, measure, absent in zip(code_columns(code), log_columns(CLAIMS), ("0L", age, age))
-    )
-    return packed.selectExpr(*map(quoted, kept), *values)

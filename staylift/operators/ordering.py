@@ -66,17 +66,20 @@ def with_position(rows: DataFrame, order: Order, within: Sequence[str] = ()) ->
     )
 
 
-def number_per_key(rows: DataFrame, key: str, order: Order) -> DataFrame:
+def number_per_key(
+    rows: DataFrame, key: str, order: Order, keys: DataFrame | None = None
+) -> DataFrame:
     """Add each row's ``position`` among the rows of its (non-null) key, for any number of keys.
 
-    Ordinary keys go through a window, and hot keys are spread over ranges.
+    Ordinary keys go through a window, and hot keys are spread over ranges. They are looked for in
+    ``keys``, if a table with about the same keys is cheaper to read than ``rows``.
     """
-    hot = list(hot_keys(rows, key))
+    hot = list(hot_keys(rows if keys is None else keys, key))
     position = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint")
     if not hot:
         return rows.withColumn("position", position)
     is_hot = F.col(key).isin(hot)
-    spread = with_position(rows.where(is_hot), order, [key]).drop("list_size")
+    spread = with_position(materialize(rows.where(is_hot)), order, [key]).drop("list_size")
     return rows.where(~is_hot).withColumn("position", position).unionByName(spread)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylift.functions.times import TimeWindow
 from staylift.jobs.backfill import backfill_features, read_backfill
 from staylift.operators import activity, code_features, features, sketches
+from staylift.operators.relational import union_all
 from staylift.plans.dataset import Dataset
 from staylift.runtime import new_folder
 from staylift.schema import (
@@ -17,6 +18,7 @@ from staylift.schema import (
     CLAIMS,
     FOCUS_CODES,
     LABELS,
+    LOGS,
     OBSERVATION_WINDOW,
     WEB_VISITS,
     WINDOW_END,
@@ -59,8 +61,10 @@ def claims_pivot(spark: SparkSession, data_dir: str, output: str | None = None)
     """Store claims with three columns for every code, and return those of the focus codes."""
     claims = Dataset(spark, data_dir).clean(CLAIMS)
     output = output or new_folder(spark, "claims-pivot")
-    wide = code_features.claims_pivot(claims, _record_codes(claims, output))
-    return write_table(wide, output, "claims_by_code").select("member_id", *FOCUS_COLUMNS)
+    codes = _record_codes(claims, output)
+    packed = code_features.claims_pivot(claims, codes)
+    first, *_ = code_features.write_wide(packed, codes, output, "claims_by_code")
+    return first.select("member_id", *FOCUS_COLUMNS)
 
 
 def member_features(spark: SparkSession, data_dir: str, window_end: date = WINDOW_END) -> DataFrame:
@@ -89,9 +93,10 @@ def member_features_by_code(
     codes = _record_codes(data.clean(CLAIMS), output)
 
     def store(split: str) -> DataFrame:
-        wide = code_features.member_features_by_code(data.tables(split), codes)
-        stored = write_table(wide.drop(*features.log_columns(CLAIMS)), output, f"{split}_features")
-        return stored.select("member_id", *FOCUS_COLUMNS)
+        packed = code_features.member_features_by_code(data.tables(split), codes)
+        packed = packed.drop(*features.log_columns(CLAIMS))
+        first, *_ = code_features.write_wide(packed, codes, output, f"{split}_features")
+        return first.select("member_id", *FOCUS_COLUMNS)
 
     return data.both_splits(store)
 
@@ -122,7 +127,9 @@ def windowed_event_timeline(
     spark: SparkSession, data_dir: str, window: TimeWindow = OBSERVATION_WINDOW
 ) -> DataFrame:
     """The events of all three logs within ``window``, numbered in time order for each member."""
-    return activity.timeline(Dataset(spark, data_dir).events_within(window))
+    data = Dataset(spark, data_dir)
+    members = union_all(data.raw(log).select("member_id") for log in LOGS).dropna()
+    return activity.timeline(data.events_within(window), members)
 
 
 def approx_active_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 from datetime import date, datetime
 
+import pandas as pd
 import pytest
 
 from staylift.jobs.backfill import backfill_features, read_backfill
+from staylift.models.learners import with_vector
 from staylift.operators import code_features, features
 from staylift.plans import features as plans
 from staylift.plans.dataset import Dataset
@@ -115,20 +117,36 @@ def test_both_splits_are_stored_with_the_columns_of_the_training_codes(spark, by
 
 def test_focus_features_from_the_wide_table_equal_those_from_focus_claims(spark, odd_data):
     tables = Dataset(spark, odd_data).tables()
-    wide = code_features.member_features_by_code(tables, FOCUS_CODES)
+    packed = code_features.member_features_by_code(tables, FOCUS_CODES)
+    wide = code_features.as_model_features(packed, FOCUS_CODES)
     focused = {**tables, CLAIMS.name: code_features.only_codes(tables[CLAIMS.name])}
     assert_same_rows(
-        code_features.with_focus_features(wide).select("member_id", *code_features.FOCUS_FEATURES),
+        wide.select("member_id", *code_features.FOCUS_FEATURES),
         features.member_features(focused).select("member_id", *features.log_columns(CLAIMS)),
     )
     plain = features.member_features(tables)
     assert_same_rows(wide.select(*plain.columns), plain)
 
 
-def test_too_many_codes_are_an_error_and_never_cut_short(spark, odd_data, monkeypatch):
-    monkeypatch.setattr(code_features, "MAX_CODES", 3)
-    with pytest.raises(ValueError, match="More than 3 codes"):
-        code_features.distinct_codes(Dataset(spark, odd_data).clean(CLAIMS))
+def test_the_sparse_model_features_equal_the_stored_columns(spark, odd_data, tmp_path):
+    tables = Dataset(spark, odd_data).tables()
+    codes = code_features.distinct_codes(tables[CLAIMS.name])
+    packed = code_features.member_features_by_code(tables, codes)
+    (stored,) = code_features.write_wide(packed, codes, str(tmp_path), "wide")
+    columns = [column for code in codes for column in code_features.code_columns(code)]
+    vectors = with_vector(code_features.as_model_features(packed, codes), ["per_code"]).collect()
+    expanded = [(row.member_id, *row.features.tolist()) for row in vectors]
+    assert_same_rows(stored.select("member_id", *columns), expanded)
+
+
+def test_thousands_of_codes_are_all_stored(spark, tmp_path):
+    claims = [(number % 7, f"C{number}", "2025-07-10") for number in range(3100)]
+    plans.claims_pivot(spark, made_up.write_dataset(tmp_path, {"claims": claims}), f"{tmp_path}/out")
+    blocks = [pd.read_parquet(path) for path in (tmp_path / "out").glob("claims_by_code*")]
+    wide = pd.concat([block.set_index(["member_id", "row_id"]) for block in blocks], axis=1)
+    assert wide.shape == (7, 3 * (3100 + len(FOCUS_CODES)))
+    assert wide.sum().sum() == 3100 * (1 + 6 + 6)
+    assert all(wide[f"dx_count_c{n}"].idxmax()[0] == n % 7 for n in range(3100))
 
 
 def test_a_backfill_completes_missing_ends_and_replaces_only_those_asked(spark, by_hand, tmp_path):
