@@ -11,12 +11,21 @@ import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylift.functions.sql import quoted
-from staylift.models.learners import BoostedTrees, Boosting
-from staylift.models.xlearner import ARMS, TrainingSet, XLearner, XLearnerModel, labelled
+from staylift.functions.sql import double, quoted, share_of
+from staylift.models.learners import BoostedTrees, Boosting, predict
+from staylift.models.xlearner import (
+    ARMS,
+    TrainingSet,
+    XLearner,
+    XLearnerModel,
+    labelled,
+    with_outcomes,
+    with_propensity,
+)
 from staylift.operators.ordering import Order, number_few, with_position
 from staylift.operators.qini import QiniCurve
 from staylift.operators.relational import aggregate, stack, summarize, union_all
@@ -30,6 +39,11 @@ FIT, VALIDATION = PARTS = ("fit", "validation")
 # One member in five is kept back for validation.
 PART = f"IF(pmod(member_id, 5) = 0, '{VALIDATION}', '{FIT}')"
 
+# In a loss, no probability counts as nearer than this to 0 or 1.
+MIN_PROBABILITY = 1e-6
+
+HALVES = ("even", "odd")
+
 
 def cross_fitted(inputs: DataFrame, learner: XLearner, n_folds: int = 3) -> DataFrame:
     """Add each row's ``fold`` and its scores from a model that was fitted on the other folds."""
@@ -43,19 +57,71 @@ def cross_fitted(inputs: DataFrame, learner: XLearner, n_folds: int = 3) -> Data
     return union_all(scored.values()).selectExpr("*", f"{fold} AS fold")
 
 
+def doubly_robust_effect(inputs: DataFrame, settings: Boosting, n_folds: int = 3) -> DataFrame:
+    """Add cross-fitted ``mu0``, ``mu1`` and ``propensity``, and the ``row_effect`` they give.
+
+    Its mean, ``effect``, estimates the average effect if either the outcome models or the
+    propensities are right. That and its ``std_error`` are repeated in every row.
+    """
+    folded = inputs.selectExpr("*", f"int(pmod(member_id, {n_folds})) AS fold")
+
+    def predict_fold(number: int) -> DataFrame:
+        training = TrainingSet.of(folded.where(f"fold != {number}").drop("fold"))
+        rows = with_outcomes(folded.where(f"fold = {number}"), training, BoostedTrees(settings))
+        return with_propensity(rows, training)
+
+    predicted = run_concurrently(inputs.sparkSession, predict_fold, range(n_folds))
+    error = "IF(outreach = 1, (retained - mu1) / propensity, (mu0 - retained) / (1 - propensity))"
+    rows = union_all(predicted.values()).selectExpr("*", f"mu1 - mu0 + {error} AS row_effect")
+    rows = materialize(rows)
+    mean, spread = rows.selectExpr("avg(row_effect)", "stddev(row_effect) / sqrt(count(*))").first()
+    return rows.selectExpr("*", f"{double(mean)} AS effect", f"{double(spread)} AS std_error")
+
+
+def ranking_stability(
+    train: DataFrame, test: DataFrame, learner: XLearner, share: float = OUTREACH_SHARE
+) -> DataFrame:
+    """Each test member's score and rank by models of the even and of the odd training members.
+
+    ``in_top`` tells whose top ``share`` holds the member, and ``overlap`` how much the tops share.
+    A member with several rows is scored on the one with the longest tenure.
+    """
+    longest = "max_by(struct(*), signup_date_dt) AS chosen"
+    members = aggregate(test, ["member_id"], longest).select("chosen.*")
+
+    def score(half: str) -> DataFrame:
+        model = learner.fit(train.where(f"pmod(member_id, 2) = {HALVES.index(half)}"))
+        return model.transform(members).select("member_id", "te")
+
+    scored = materialize(stack(run_concurrently(train.sparkSession, score, HALVES), "half"))
+    tops = f"collect_list(IF(position <= {share_of('list_size', share)}, half, NULL))"
+    compared = materialize(
+        aggregate(
+            with_position(scored, [F.desc("te"), "member_id"], ["half"]),
+            ["member_id"],
+            *(f"max(IF(half = '{half}', te, NULL)) AS te_{half}" for half in HALVES),
+            *(f"max(IF(half = '{half}', position, NULL)) AS rank_{half}" for half in HALVES),
+            f"elt(size({tops}) + 1, 'neither', get({tops}, 0), 'both') AS in_top",
+        )
+    )
+    overlap = f"try_divide(count_if(in_top = 'both'), {share_of('count(*)', share)})"
+    return compared.selectExpr("*", f"{double(compared.selectExpr(overlap).first()[0])} AS overlap")
+
+
 def search_settings(
     inputs: DataFrame, base: Boosting, depths: Sequence[int], rounds: Sequence[int]
 ) -> DataFrame:
     """The Qini score on fitting and on validation members, for each depth and number of trees."""
     training = _part(inputs, FIT)
     training.require_both_arms()
+    propensity = XLearner.boosted(base).fit_propensity(training)
     # The longest fits start first, so that the short ones run in their shadow.
     grid = sorted(itertools.product(depths, rounds), key=lambda pair: -pair[0] * pair[1])
 
     def score(setting: tuple[int, int]) -> DataFrame:
         depth, n_trees = setting
         learner = XLearner.boosted(replace(base, max_depth=depth, rounds=n_trees))
-        scored = learner.fit_prepared(training).transform(inputs)
+        scored = learner.fit_prepared(training, propensity).transform(inputs)
         return scored.selectExpr(f"{depth} max_depth", f"{n_trees} rounds", f"{PART} split", "*")
 
     scored = union_all(run_concurrently(inputs.sparkSession, score, grid).values())
@@ -67,9 +133,12 @@ def search_settings(
 
 
 def compare_feature_sets(
-    inputs: DataFrame, variants: Mapping[str, Sequence[str]], settings: Boosting
+    inputs: DataFrame, variants: Mapping[str, Mapping[str, int]], settings: Boosting
 ) -> DataFrame:
-    """The Qini score on both splits of a model that is trained on each named list of features."""
+    """The Qini score on both splits of a model that is trained on each named set of columns.
+
+    A variant gives each of its columns with the number of features that it holds.
+    """
     train = inputs.where(f"split = '{TRAIN}'")
 
     def score(variant: str) -> DataFrame:
@@ -78,7 +147,7 @@ def compare_feature_sets(
 
     scored = run_concurrently(inputs.sparkSession, score, variants)
     table = _qini_by_split(stack(scored, "variant"), {"variant": list(variants)}, SPLITS)
-    widths = ", ".join(f"'{variant}', {len(names)}" for variant, names in variants.items())
+    widths = ", ".join(f"'{variant}', {sum(sizes.values())}" for variant, sizes in variants.items())
     return _mark_best(
         table.selectExpr("variant", f"map({widths})[variant] AS n_features", *table.columns[1:]),
         [F.desc_nulls_last("test_qini"), "variant"],
@@ -115,10 +184,9 @@ def loss_by_round(inputs: DataFrame, settings: Boosting) -> DataFrame:
         losses = [[None] * settings.rounds for _ in PARTS]
         if sizes[0]:
             sets = [labelled(part.arm(arm), "retained") for part in (fit, validation)]
-            model = BoostedTrees(settings).fit(sets[0])
+            model = BoostedTrees(replace(settings, holdout=0.0)).fit(sets[0])
             for index in range(2 if sizes[1] else 1):
-                # Spark reports the deviance, which is twice the log loss.
-                losses[index] = [value / 2 for value in model.evaluateEachIteration(sets[index])]
+                losses[index] = _running_losses(model, sets[index])
         best = losses[1].index(min(losses[1])) if all(sizes) else 0
         return [(arm, i + 1, *sizes, *pair, i == best) for i, pair in enumerate(zip(*losses))]
 
@@ -163,6 +231,19 @@ def feature_importance(inputs: DataFrame, model: XLearnerModel, seed: int = 0) -
     )
 
 
+def _running_losses(model: GBTClassificationModel, examples: DataFrame) -> list[float]:
+    """The mean log loss of the first tree, of the first two, and so on, from one pass."""
+    rows = examples.selectExpr("features", "label", "weight", "array(0D) AS margins")
+    for tree, weight in zip(model.trees, model.treeWeights):
+        grown = f"array_append(margins, element_at(margins, -1) + {double(weight)} * leaf)"
+        rows = predict(tree, rows, "leaf").selectExpr(*rows.columns[:-1], f"{grown} AS margins")
+    low, high = double(MIN_PROBABILITY), double(1 - MIN_PROBABILITY)
+    chance = f"least(greatest(1 / (1 + exp(2 * (1 - 2 * label) * margin)), {low}), {high})"
+    by_round = rows.selectExpr("label", "weight", "posexplode(margins) AS (n_trees, margin)")
+    losses = aggregate(by_round, ["n_trees"], f"-sum(weight * ln({chance})) / sum(weight)")
+    return [loss for _, loss in sorted(losses.collect())[1:]]
+
+
 def _part(inputs: DataFrame, part: str) -> TrainingSet:
     return TrainingSet.of(inputs.where(f"{PART} = '{part}'"))
 

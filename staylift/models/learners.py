@@ -15,19 +15,38 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staylift.functions.sql import double, quoted
 from staylift.models.persistence import CompositeModel
-from staylift.runtime import materialize, run_concurrently
+from staylift.runtime import run_concurrently
 
 # Boosting cuts its lineage in the shared folder after this many trees.
 CHECKPOINT_INTERVAL = 20
 
+# A tree that lowers the held-back loss by less than this share has not improved it.
+MIN_IMPROVEMENT = 1e-5
+
 
 def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add ``features``, the vector of the named columns."""
-    numbers = ", ".join(f"double({quoted(feature)})" for feature in features)
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({numbers})")))
+    """Add ``features``, the vector of the named columns.
+
+    A struct column stands for ``size`` features at once. It lists their ``values`` at some
+    ``positions``; the others repeat the pattern ``absent``. Only here is it written out in full.
+    """
+    if missing := [feature for feature in features if feature not in rows.columns]:
+        raise ValueError(f"The table lacks the features {missing}")
+
+    def numbers(feature: str) -> str:
+        name = quoted(feature)
+        if not isinstance(rows.schema[feature].dataType, StructType):
+            return f"array(double({name}))"
+        listed = f"get({name}.values, int(array_position({name}.positions, i)) - 1)"
+        absent = f"{name}.absent[i % size({name}.absent)]"
+        return f"transform(sequence(0, {name}.size - 1), i -> coalesce({listed}, {absent}))"
+
+    joined = F.expr(f"concat({', '.join(map(numbers, features))})")
+    return rows.withColumn("features", array_to_vector(joined))
 
 
 def predict(model: Transformer, rows: DataFrame, name: str) -> DataFrame:
@@ -44,8 +63,8 @@ def predict(model: Transformer, rows: DataFrame, name: str) -> DataFrame:
 class Boosting:
     """Settings for gradient-boosted trees.
 
-    Spark's trees take no L1 or L2 penalty on their leaves. Such penalties damp leaves with little
-    evidence; here ``min_leaf_rows`` and ``min_gain`` keep those leaves from being grown.
+    Spark's trees take no L1 or L2 penalty on their leaves. In their place, the defaults stop early
+    on a ``holdout``; ``min_leaf_rows`` and ``min_gain`` keep weak leaves from being grown.
 
     Attributes:
         max_depth: The levels of splits in each tree.
@@ -56,7 +75,7 @@ class Boosting:
         subsample: The share of the rows that each tree sees.
         max_bins: The most thresholds that are tried on a feature.
         holdout: The share of the examples that is kept back to stop early: once a tree no longer
-            lowers their loss, no more are grown.
+            lowers their loss, no more are grown. With 0, exactly ``rounds`` trees are.
     """
 
     max_depth: int = 5
@@ -66,15 +85,10 @@ class Boosting:
     min_gain: float = 0.0
     subsample: float = 1.0
     max_bins: int = 64
-    holdout: float = 0.0
+    holdout: float = 0.2
     seed: int = 0
 
 
-# Few, shallow trees. The default settings fit the noise in retention: on held-out members these
-# rank better, and they need 20 passes over the rows for each model rather than 5,000.
-SHALLOW = Boosting(max_depth=2, rounds=10, learning_rate=0.2)
-
-
 class BoostedTrees(Estimator):
     """Gradient-boosted trees for a 0/1 label or, with ``regression``, for any number."""
 
@@ -85,9 +99,8 @@ class BoostedTrees(Estimator):
 
     def _fit(self, dataset: DataFrame) -> Transformer:
         settings = self.settings
-        # Every pass ships the examples' lineage to its tasks, with any model behind the label.
-        examples = materialize(dataset.select("features", "label", "weight"))
-        n_rows = examples.selectExpr("sum(weight)").first()[0]
+        examples = _with_holdout(dataset.select("features", "label", "weight"), settings)
+        n_rows = examples.where("NOT kept_back").selectExpr("sum(weight)").first()[0]
         # Spark limits leaves by their share of the weight, and accepts only shares below a half.
         leaf_share = min((settings.min_leaf_rows - 0.5) / n_rows, 0.499)
         trees = (GBTRegressor if self.regression else GBTClassifier)(
@@ -102,11 +115,18 @@ class BoostedTrees(Estimator):
             seed=settings.seed,
             checkpointInterval=CHECKPOINT_INTERVAL,
         )
-        if not settings.holdout:
-            return trees.fit(examples)
-        kept_back = f"pmod(xxhash64(features, {settings.seed}), 1000) < {1000 * settings.holdout}"
-        trees.setParams(validationIndicatorCol="kept_back", validationTol=0.0)
-        return trees.fit(examples.withColumn("kept_back", F.expr(kept_back)))
+        if settings.holdout:
+            trees.setParams(validationIndicatorCol="kept_back", validationTol=MIN_IMPROVEMENT)
+        return trees.fit(examples)
+
+
+def _with_holdout(examples: DataFrame, settings: Boosting) -> DataFrame:
+    """Add ``kept_back``. Examples too few to fall on both sides are used on both."""
+    drawn = f"pmod(xxhash64(features, {settings.seed}), 1000) < {1000 * settings.holdout}"
+    marked = examples.withColumn("kept_back", F.expr(drawn))
+    if not settings.holdout or marked.selectExpr("min(kept_back) != max(kept_back)").first()[0]:
+        return marked
+    return examples.withColumn("kept_back", F.expr("explode(array(false, true))"))
 
 
 class LikeliestClass(Estimator):

@@ -3,11 +3,13 @@
 Fill values make the two ages of a log almost collinear, and gradient methods crawl on such
 features. Newton's method is indifferent to that and needs a handful of passes. In each, the tasks
 sum the loss and its two derivatives over their rows, and Spark adds up those sums.
+
+The Hessian is summed in diagonal blocks, so its size grows only in step with the features. What ties
+the blocks together is learned from the steps so far, as in L-BFGS.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,11 +22,15 @@ from staylift.functions.sql import double, doubles, quoted
 from staylift.models.persistence import CompositeModel
 from staylift.operators.relational import aggregate
 
-MAX_PASSES = 100
+MAX_PASSES = 500
+BLOCK_FEATURES = 256
 
 # The fit ends with the first step that promises to lower the summed loss by less than this.
 TOLERANCE = 1e-8
 
+# Across blocks the steps converge only gradually, and this share of the loss is close enough.
+TOLERATED_SHARE = 1e-6
+
 # A loss that has risen by less than this share has only been rounded differently.
 ROUNDING = 1e-12
 
@@ -41,21 +47,30 @@ class RidgeLogistic(Estimator):
 
     def _fit(self, dataset: DataFrame) -> RidgeLogisticModel:
         examples = dataset.select(vector_to_array("features"), "label", "weight")
-        loss, gradient, hessian = _derivatives(examples, None)
-        penalty = np.diag([1 / self.c] * (len(gradient) - 1) + [0])
-        point = np.zeros(len(gradient))
-        step = np.linalg.solve(hessian + penalty, gradient)
+        width = len(examples.first()[0]) + 1
+        blocks = np.array_split(np.arange(width), -(-width // BLOCK_FEATURES))
+        penalty = np.append(np.full(width - 1, 1 / self.c), 0)
+
+        def evaluate(at: np.ndarray) -> tuple[float, np.ndarray, list[np.ndarray]]:
+            loss, gradient, hessians = _derivatives(examples, at, blocks)
+            hessians = [part + np.diag(penalty[block]) for part, block in zip(hessians, blocks)]
+            return loss + penalty @ at**2 / 2, gradient + penalty * at, hessians
+
+        point, history = np.zeros(width), []
+        loss, gradient, hessians = evaluate(point)
+        step = _newton_step(gradient, hessians, blocks, history)
         for _ in range(MAX_PASSES):
             trial = point - step
-            if gradient @ step < TOLERANCE:
+            if gradient @ step < TOLERANCE + TOLERATED_SHARE * loss * (len(blocks) - 1):
                 return RidgeLogisticModel(weights=trial[:-1].tolist(), intercept=trial[-1].item())
-            data_loss, data_gradient, hessian = _derivatives(examples, trial)
-            trial_loss = data_loss + trial @ penalty @ trial / 2
+            trial_loss, trial_gradient, hessians = evaluate(trial)
             if trial_loss > loss * (1 + ROUNDING):
                 step = step / 2
-            else:
-                point, loss, gradient = trial, trial_loss, data_gradient + penalty @ trial
-                step = np.linalg.solve(hessian + penalty, gradient)
+                continue
+            if len(blocks) > 1:
+                history.append((-step, trial_gradient - gradient))
+            point, loss, gradient = trial, trial_loss, trial_gradient
+            step = _newton_step(gradient, hessians, blocks, history)
         raise RuntimeError(f"The logistic regression did not converge in {MAX_PASSES} passes")
 
 
@@ -68,10 +83,24 @@ class RidgeLogisticModel(CompositeModel):
         )
 
 
+def _newton_step(
+    gradient: np.ndarray, hessians: list[np.ndarray], blocks: list[np.ndarray], history: list
+) -> np.ndarray:
+    """Solve block by block, corrected by each earlier move and the change of gradient it made."""
+    shares = []
+    for move, change in reversed(history):
+        shares.append(move @ gradient / (move @ change))
+        gradient = gradient - shares[-1] * change
+    step = np.concatenate([np.linalg.solve(h, gradient[b]) for h, b in zip(hessians, blocks)])
+    for (move, change), share in zip(history, reversed(shares)):
+        step += (share - change @ step / (move @ change)) * move
+    return step
+
+
 def _derivatives(
-    examples: DataFrame, point: np.ndarray | None
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The log loss, its gradient and its Hessian at ``point`` (weights, then intercept) or 0."""
+    examples: DataFrame, point: np.ndarray, blocks: list[np.ndarray]
+) -> tuple[float, np.ndarray, list[np.ndarray]]:
+    """The log loss, its gradient and its Hessian's blocks at ``point`` (weights, then intercept)."""
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = None
@@ -79,17 +108,17 @@ def _derivatives(
             features, label, weight = batch.columns
             x = features.flatten().to_numpy().reshape(len(batch), -1)
             x, y, w = np.insert(x, x.shape[1], 1, axis=1), label.to_numpy(), weight.to_numpy()
-            margin = np.zeros(len(x)) if point is None else x @ point
+            margin = x @ point
             p = np.exp(-np.logaddexp(0, -margin))
             loss = w @ (np.logaddexp(0, margin) - y * margin)
-            hessian = (x.T * (w * p * (1 - p))) @ x
-            terms = np.concatenate([[loss], (w * (p - y)) @ x, hessian.ravel()])
+            cells = [((x[:, b].T * (w * p * (1 - p))) @ x[:, b]).ravel() for b in blocks]
+            terms = np.concatenate([[loss], (w * (p - y)) @ x, *cells])
             sums = terms if sums is None else sums + terms
         if sums is not None:
             yield pa.record_batch({"slot": np.arange(len(sums)), "term": sums})
 
     partial = examples.mapInArrow(sum_partition, "slot BIGINT, term DOUBLE")
     totals = aggregate(partial, ["slot"], "sum(term) AS term").toArrow().sort_by("slot")
-    terms = totals["term"].to_numpy()
-    width = math.isqrt(len(terms))
-    return terms[0], terms[1 : 1 + width], terms[1 + width :].reshape(width, width)
+    sizes = [1, len(point), *(len(block) ** 2 for block in blocks)]
+    loss, gradient, *cells = np.split(totals["term"].to_numpy(), np.cumsum(sizes)[:-1])
+    return loss[0], gradient, [part.reshape(len(block), -1) for part, block in zip(cells, blocks)]

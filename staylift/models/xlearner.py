@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from staylift.functions.sql import is_finite, quoted
 from staylift.models.learners import (
@@ -68,7 +68,7 @@ class TrainingSet:
         content = [*map(quoted, features), "outreach", "retained"]
         examples = aggregate(inputs, content, "double(count(*)) AS weight")
         laid_out = examples.repartition(n_tasks, *content).sortWithinPartitions(*content)
-        return cls(with_vector(materialize(laid_out), features), features, arm_sizes)
+        return cls(materialize(with_vector(laid_out, features)), features, arm_sizes)
 
     def arm(self, outreach: int) -> DataFrame:
         return self.examples.where(f"outreach = {outreach}")
@@ -118,13 +118,19 @@ class XLearner(Estimator):
         """A baseline to check by hand: each model is a pair of means, split by a condition."""
         return cls(GroupMean(outcome), GroupMean(effect), GroupMean(propensity))
 
-    def fit_prepared(self, training: TrainingSet) -> XLearnerModel:
-        """Fit on a prepared set. The two arms and the propensity are learned side by side."""
+    def fit_propensity(self, training: TrainingSet) -> Transformer:
+        return fit_target(self.propensity, training.examples, "outreach")
+
+    def fit_prepared(
+        self, training: TrainingSet, propensity: Transformer | None = None
+    ) -> XLearnerModel:
+        """Fit on a prepared set: both arms and, unless it is given, the propensity side by side."""
 
         def from_arm(arm: int) -> dict[str, Transformer]:
             outcome = fit_target(self.outcome, training.arm(arm), "retained")
             other = 1 - arm
-            compared = predict(outcome, training.arm(other), f"mu{arm}")
+            # Every pass would otherwise ship the outcome model to its tasks and apply it again.
+            compared = materialize(predict(outcome, training.arm(other), f"mu{arm}"))
             effect = fit_target(self.effect, compared, IMPUTED_EFFECT[other])
             return {f"mu{arm}": outcome, f"tau{other}": effect}
 
@@ -132,7 +138,7 @@ class XLearner(Estimator):
             training.examples.sparkSession,
             lambda: from_arm(UNTREATED),
             lambda: from_arm(TREATED),
-            lambda: {"propensity": fit_target(self.propensity, training.examples, "outreach")},
+            lambda: {"propensity": propensity or self.fit_propensity(training)},
         )
         parts = {name: model for branch in fitted for name, model in branch.items()}
         return XLearnerModel(parts, features=training.features)
@@ -184,9 +190,12 @@ def with_outcomes(rows: DataFrame, training: TrainingSet, learner: Estimator) ->
     return scored.drop("features").selectExpr("*", f"{imputed} AS imputed_effect")
 
 
-def with_propensity(inputs: DataFrame) -> DataFrame:
-    """Add each row's chance of outreach, within ``PROPENSITY_LIMITS``; null if an arm is empty."""
-    training = TrainingSet.of(inputs)
+def with_propensity(inputs: DataFrame, training: TrainingSet | None = None) -> DataFrame:
+    """Add each row's chance of outreach, within ``PROPENSITY_LIMITS``; null if an arm is empty.
+
+    It is learned from ``training``, by default the same rows.
+    """
+    training = training or TrainingSet.of(inputs)
     if not all(training.arm_sizes):
         return inputs.selectExpr("*", "double(NULL) AS propensity")
     model = fit_target(RidgeLogistic(), training.examples, "outreach")
@@ -198,6 +207,7 @@ def with_propensity(inputs: DataFrame) -> DataFrame:
 
 def _checked_arm_sizes(inputs: DataFrame, features: Sequence[str]) -> tuple[int, int]:
     numeric = NumericType | BooleanType
+    features = [f for f in features if not isinstance(inputs.schema[f].dataType, StructType)]
     if other := [f for f in features if not isinstance(inputs.schema[f].dataType, numeric)]:
         raise ValueError(f"Features must be numbers, and these are not: {other}")
     numbers = ", ".join(f"double({quoted(feature)})" for feature in features)

@@ -1,19 +1,18 @@
 """Fitting, storing, applying and comparing effect models. Only the training split is learned from.
 
-Queries that grow trees take their ``settings``, and use ``SHALLOW`` ones unless told otherwise.
+Queries that grow trees take their ``settings``: by default up to 1,000 of depth 5, stopped early.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staylift.jobs.scoring import score_members
 from staylift.jobs.training import load_model, train_model
-from staylift.models import experiments, xlearner
-from staylift.models.learners import SHALLOW, BoostedTrees, Boosting
+from staylift.models import experiments, explanations, xlearner
+from staylift.models.learners import BoostedTrees, Boosting
 from staylift.models.xlearner import TrainingSet, XLearner, XLearnerModel
 from staylift.operators import code_features, features, uplift
 from staylift.plans.dataset import Dataset
@@ -27,10 +26,12 @@ BASELINE_GROUPS = ("au_count > 2", "signup_date_dt <= 395", "dx_count > 0")
 
 SEARCH_DEPTHS = (2, 3, 5)
 SEARCH_ROUNDS = (10, 50)
-TRACED = replace(SHALLOW, rounds=50)
+TRACED = Boosting(rounds=50, holdout=0.0)
 
 
-def store_model(inputs: DataFrame, settings: Boosting = SHALLOW, output: str | None = None) -> str:
+def store_model(
+    inputs: DataFrame, settings: Boosting = Boosting(), output: str | None = None
+) -> str:
     """Fit and store the boosted X-learner; return the folder to load it from."""
     output = output or new_folder(inputs.sparkSession, "effect-model")
     train_model(inputs, output, XLearner.boosted(settings))
@@ -38,7 +39,7 @@ def store_model(inputs: DataFrame, settings: Boosting = SHALLOW, output: str | N
 
 
 def train_effect_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Boosting = SHALLOW
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Boosting = Boosting()
 ) -> DataFrame:
     """Fit and store the effect model, and score the training rows with the stored copy."""
     train = materialize(Dataset(spark, data_dir).inputs())
@@ -47,7 +48,7 @@ def train_effect_model(
 
 
 def evaluate_test_members(
-    spark: SparkSession, data_dir: str, settings: Boosting = SHALLOW
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
     """Each held-out member's estimated effect, beside their treatment and outcome."""
     model, test = _model_and_test_inputs(Dataset(spark, data_dir), XLearner.boosted(settings))
@@ -55,7 +56,7 @@ def evaluate_test_members(
 
 
 def effect_model_hard_labels(
-    spark: SparkSession, data_dir: str, settings: Boosting = SHALLOW
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
     """Held-out members scored by an X-learner whose two stages both predict classes."""
     model, test = _model_and_test_inputs(Dataset(spark, data_dir), XLearner.hard_labels(settings))
@@ -74,7 +75,9 @@ def effect_by_group_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("member_id", "tau0", "tau1", "propensity", "te")
 
 
-def outcome_models(spark: SparkSession, data_dir: str, settings: Boosting = SHALLOW) -> DataFrame:
+def outcome_models(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+) -> DataFrame:
     """Each member's chance of staying with and without outreach, and the effect that implies."""
     inputs = materialize(Dataset(spark, data_dir).all_inputs())
     training = TrainingSet.of(inputs.where(f"split = '{TRAIN}'"))
@@ -112,7 +115,7 @@ def score_unlabelled_members(
 
 
 def cross_fitted_effects(
-    spark: SparkSession, data_dir: str, settings: Boosting = SHALLOW
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
     """Each training member scored by a model that never saw them, for an honest training curve."""
     train = materialize(Dataset(spark, data_dir).inputs())
@@ -128,7 +131,7 @@ def regularization_search(
 ) -> DataFrame:
     """Tree depths and numbers of trees, compared by the Qini score of unseen training members."""
     train = materialize(Dataset(spark, data_dir).inputs())
-    return experiments.search_settings(train, SHALLOW, depths, rounds)
+    return experiments.search_settings(train, Boosting(holdout=0.0), depths, rounds)
 
 
 def boosting_round_losses(
@@ -139,30 +142,30 @@ def boosting_round_losses(
 
 
 def claims_variant_comparison(
-    spark: SparkSession, data_dir: str, settings: Boosting = SHALLOW
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
     """Which view of claims ranks best: all codes together, each on its own, or the focus codes."""
     data = Dataset(spark, data_dir)
     codes = code_features.distinct_codes(data.clean(CLAIMS))
 
     def with_every_view(split: str) -> DataFrame:
-        wide = code_features.member_features_by_code(data.tables(split), codes)
-        return features.model_inputs(code_features.with_focus_features(wide))
+        packed = code_features.member_features_by_code(data.tables(split), codes)
+        return features.model_inputs(code_features.as_model_features(packed, codes))
 
     inputs = materialize(data.both_splits(with_every_view))
     views = {
-        "all_claims": features.log_columns(CLAIMS),
-        "focus_codes": code_features.FOCUS_FEATURES,
-        "per_code": [column for code in codes for column in code_features.code_columns(code)],
+        "all_claims": dict.fromkeys(features.log_columns(CLAIMS), 1),
+        "focus_codes": dict.fromkeys(code_features.FOCUS_FEATURES, 1),
+        "per_code": {"per_code": 3 * len(codes)},
     }
     from_claims = {column for view in views.values() for column in view}
-    shared = [column for column in features.feature_columns(inputs) if column not in from_claims]
-    variants = {name: [*shared, *view] for name, view in views.items()}
+    shared = {name: 1 for name in features.feature_columns(inputs) if name not in from_claims}
+    variants = {name: shared | view for name, view in views.items()}
     return experiments.compare_feature_sets(inputs, variants, settings)
 
 
 def targeting_rule_comparison(
-    spark: SparkSession, data_dir: str, settings: Boosting = SHALLOW
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
     """Whether the X-learner ranks held-out members better than its own outcome models do."""
     model, test = _model_and_test_inputs(Dataset(spark, data_dir), XLearner.boosted(settings))
@@ -170,13 +173,52 @@ def targeting_rule_comparison(
 
 
 def effect_feature_importance(
-    spark: SparkSession, data_dir: str, settings: Boosting = SHALLOW
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
     """Which features drive the estimated effect among held-out members."""
     model, test = _model_and_test_inputs(Dataset(spark, data_dir), XLearner.boosted(settings))
     return experiments.feature_importance(test, model)
 
 
+def doubly_robust_effect(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+) -> DataFrame:
+    """The average effect of outreach and its standard error, from cross-fitted models."""
+    train = materialize(Dataset(spark, data_dir).inputs())
+    return experiments.doubly_robust_effect(train, settings).select(
+        *["member_id", "fold", "outreach", "retained", "mu0", "mu1", "propensity"],
+        *["row_effect", "effect", "std_error"],
+    )
+
+
+def ranking_stability(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+) -> DataFrame:
+    """How far the top held-out members agree between models of two halves of the training rows."""
+    inputs = materialize(Dataset(spark, data_dir).all_inputs())
+    train, test = (inputs.where(f"split = '{split}'") for split in (TRAIN, TEST))
+    return experiments.ranking_stability(train, test, XLearner.boosted(settings))
+
+
+def explain_member_scores(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+) -> DataFrame:
+    """How much of each held-out member's effect comes from tenure, claims, visits and app use."""
+    inputs = materialize(Dataset(spark, data_dir).all_inputs())
+    train, test = (inputs.where(f"split = '{split}'") for split in (TRAIN, TEST))
+    model, typical = run_together(
+        spark,
+        lambda: XLearner.boosted(settings).fit(train),
+        lambda: explanations.typical_member(train, features.feature_columns(train)),
+    )
+    return explanations.shapley_parts(test, model, typical).drop("split", *model.features)
+
+
+def uplift_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable rules that part members by their uplift, and whether it holds on held-out ones."""
+    return explanations.uplift_segments(materialize(Dataset(spark, data_dir).all_inputs()))
+
+
 def _with_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return xlearner.with_propensity(materialize(Dataset(spark, data_dir).inputs()))
 

@@ -16,7 +16,7 @@ from tests import made_up
 from tests.support import assert_same_rows, exact_score, read_pieces, run_sql
 
 KEY = ["member_id", "outreach", "retained"]
-ONE_TREE = Boosting(max_depth=2, rounds=1)
+ONE_TREE = Boosting(max_depth=2, rounds=1, holdout=0.0)
 
 
 def inputs_of(data_dir: str, split: str) -> pd.DataFrame:
@@ -200,6 +200,14 @@ def test_the_search_reports_what_a_plain_fit_gives(spark, sample_data):
     assert list(found) == pytest.approx(expected)
 
 
+def test_every_setting_of_the_usual_search_learns_something(spark, sample_data):
+    table = modelling.regularization_search(spark, sample_data).toPandas()
+    grid = [(depth, rounds) for depth in (2, 3, 5) for rounds in (10, 50)]
+    assert_same_rows(rows_of(table, ["max_depth", "rounds"]), grid)
+    assert table.fit_qini.min() > 0.03
+    assert table.validation_qini[table.best].item() > 0.03
+
+
 def test_losses_fall_on_the_fitting_members_and_one_length_is_best(spark, small_data):
     table = modelling.boosting_round_losses(spark, small_data).toPandas()
     fitting = inputs_of(small_data, "train").query("member_id % 5 != 0")
@@ -212,8 +220,9 @@ def test_losses_fall_on_the_fitting_members_and_one_length_is_best(spark, small_
         assert list(losses.index[losses.best]) == [losses.validation_loss.idxmin()]
 
 
-def test_losses_equal_the_log_loss_of_the_trees_so_far(spark, odd_data):
-    settings = Boosting(max_depth=2, rounds=3, min_leaf_rows=3)
+def test_losses_equal_the_clipped_log_loss_of_the_trees_so_far(spark, odd_data, monkeypatch):
+    settings = Boosting(max_depth=2, rounds=3, min_leaf_rows=3, holdout=0.0)
+    monkeypatch.setattr(experiments, "MIN_PROBABILITY", 0.3)
     inputs = materialize(Dataset(spark, odd_data).inputs().where("outreach = 1"))
     table = experiments.loss_by_round(inputs, settings).toPandas().sort_values("rounds")
     assert table[table.outreach == 0][["fit_loss", "validation_loss"]].isna().all(axis=None)
@@ -226,7 +235,7 @@ def test_losses_equal_the_log_loss_of_the_trees_so_far(spark, odd_data):
     for tree, weight in zip(model.trees, model.treeWeights):
         rows = tree.transform(validation).select("label", "weight", "prediction").toPandas()
         margin = margin + weight * rows.prediction
-        p = (1 / (1 + np.exp(-2 * margin))).clip(1e-6, 1 - 1e-6)
+        p = (1 / (1 + np.exp(-2 * margin))).clip(0.3, 0.7)
         expected.append(np.average(-np.log(np.where(rows.label, p, 1 - p)), weights=rows.weight))
     assert list(table.validation_loss[table.outreach == 1]) == pytest.approx(expected)
 
@@ -296,4 +305,4 @@ def test_two_alike_members_without_events_or_a_test_split_are_enough(
 ):
     labels = [(1, "2025-01-01", 0, 1), (2, "2025-01-01", 0, 0)]
     data = made_up.write_dataset(tmp_path, {"churn_labels": labels})
-    assert len(query(spark, data, settings=ONE_TREE).collect()) == n_rows
+    assert len(query(spark, data, settings=Boosting(rounds=1)).collect()) == n_rows
