@@ -18,17 +18,16 @@ class ActivityTable:
     def merge(self, delivery: str, events: DataFrame) -> bool:
         """Add a delivery's events, unless one of this name is in already; say whether it was new.
 
-        Only the pairs of member and source that the delivery touches are written. A merge that is
-        stopped halfway leaves the table as it was, and can be run again.
+        Only the buckets of the delivery's members are read, and only their pairs are written. A
+        merge that is stopped halfway leaves the table as it was, and can be run again.
         """
         if self._table.has(delivery):
             return False
         with cached(merge_totals(as_totals(events))) as delivered:
             changed = delivered
             if self._table.exists:
-                # With its real size known, a small delivery is looked up without a shuffle.
-                delivered.count()
-                stored = self.read().join(delivered, list(TOTALS_KEY), "left_semi")
+                nearby = self._table.read(near=delivered)
+                stored = nearby.join(delivered, list(TOTALS_KEY), "left_semi")
                 changed = merge_totals(stored.unionByName(delivered))
             self._table.upsert(delivery, changed)
         return True

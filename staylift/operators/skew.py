@@ -27,14 +27,15 @@ PIECES_PER_TASK = 2
 # Several salts to a piece even out the luck of hashing them.
 SALTS_PER_PIECE = 4
 
+# A stream cannot be sampled, so each of its keys is spread over this many salts.
+STREAM_SALTS = 32
+
 
 def hot_keys(rows: DataFrame, key: str) -> dict[Hashable, int]:
     """Each hot value of a non-null ``key``, with the number of pieces that its rows amount to.
 
-    There are at most ``PIECES_PER_TASK`` for each shuffle partition. A stream cannot be sampled.
+    There are at most ``PIECES_PER_TASK`` for each shuffle partition.
     """
-    if rows.isStreaming:
-        return {}
     most = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
     counts = rows.select(key).sample(SAMPLE_SHARE, seed=0).rollup(key).count()
     largest = dict(counts.orderBy(F.desc("count")).take(most + 1))
@@ -48,6 +49,10 @@ def look_up(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") ->
     Both sides may grow with the data, so neither is marked for broadcast. The rows of a hot key are
     salted by the partition that they come from, and its one partner is repeated for every salt.
     """
+    if rows.isStreaming:
+        spread = rows.selectExpr("*", f"spark_partition_id() % {STREAM_SALTS} AS _salt")
+        repeated = per_key.selectExpr("*", f"explode(sequence(0, {STREAM_SALTS - 1})) AS _salt")
+        return spread.join(repeated, [key, "_salt"], how).drop("_salt")
     hot = hot_keys(rows, key)
     if not hot:
         return rows.join(per_key, key, how)

@@ -1,126 +1,166 @@
 """A Parquet table that is updated in whole, labelled commits.
 
 Each commit writes its rows to a new folder and then leaves an empty marker file. Readers follow the
-markers, so a commit that was stopped halfway is never seen, and its retry writes over it. Markers
-carry the commit's label, which lets a writer recognize work that it has already done.
+last marker, so a commit that was stopped halfway is never seen, and its retry writes over it. Rows
+lie in buckets by a hash of their key, and an update reads and compacts only the buckets it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+import json
+from bisect import bisect_left
+from collections.abc import Collection, Sequence
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staylift.runtime import cached, shuffle_partitions
 from staylift.sources.files import Folder
 from staylift.sources.local import local_table
 
-WHOLE, CHANGES = "whole", "changes"
-
-# Reading combines the last whole table with the changes since; this many are allowed to pile up.
+# Reading a bucket combines its last whole state with the changes since; this many may pile up.
 MAX_PENDING_CHANGES = 16
 
 
-class Commit(NamedTuple):
-    number: int
-    kind: str
-    label: str
-
-    @classmethod
-    def from_marker(cls, marker: str) -> Commit:
-        number, kind, label = marker.split("-", 2)
-        return cls(int(number), kind, unquote(label))
-
-    @property
-    def marker(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{quote(self.label, safe='')}"
-
-    @property
-    def folder(self) -> str:
-        return f"commit={self.number}"
-
-
 class StoredTable:
     """A table for one writer at a time, as of the moment when it was opened or last written.
 
-    ``key`` names the columns by which an upsert replaces rows; a key may have several rows. With a
-    ``schema``, the table reads as empty before its first commit.
+    ``key`` names the columns by which an upsert replaces rows; a key may have several rows. The
+    first of them picks one of ``n_buckets``, by default as many as the session has shuffle
+    partitions at the first commit. With a ``schema``, the table reads as empty before that.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        schema: str | None = None,
+        n_buckets: int | None = None,
     ):
-        self._spark = spark
-        self._key = list(key)
-        self._data = Folder(spark, f"{path}/data")
-        self._markers = Folder(spark, f"{path}/commits")
+        self._spark, self._key, self._folder = spark, list(key), Folder(spark, path)
         self._schema: StructType | str | None = schema
-        self._labels: set[str] = set()
-        self._current: list[Commit] = []
-        self._written: list[Commit] = []
-        for marker in self._markers.names():
-            self._record(Commit.from_marker(marker))
+        self._n_buckets = (n_buckets or shuffle_partitions(spark)) if key else 1
+        # The commits that hold each bucket's current rows, oldest first.
+        self._parts: dict[int, list[int]] = {}
+        self._written: set[int] = set()
+        self._n_commits = self._count_commits()
+        if self.exists:
+            last = self._description(self._n_commits - 1)
+            self._schema, self._n_buckets = StructType.fromJson(last["schema"]), last["n_buckets"]
+            self._parts = {int(bucket): parts for bucket, parts in last["parts"].items()}
 
     @property
     def exists(self) -> bool:
-        return bool(self._current)
+        return self._n_commits > 0
 
     def has(self, label: str) -> bool:
         """Whether a commit with this label has been completed."""
-        return label in self._labels
+        pointer = _label_file(label)
+        number = self._folder.read_text(pointer) if self._folder.exists(pointer) else ""
+        completed = number != "" and int(number) < self._n_commits
+        return completed and self._description(int(number))["label"] == label
 
-    def read(self) -> DataFrame:
-        """The current rows: for each key, those of the last commit that had it."""
-        if not self.exists:
-            if self._schema is None:
-                raise FileNotFoundError(f"Nothing has been committed to {self._data.path}")
-            return local_table(self._spark, [], self._schema)
-        rows = self._scan(self._current)
-        if changes := self._current[1:]:
-            newest = self._scan(changes).groupBy(*self._key).agg(F.expr("max(commit) AS commit"))
-            same_key = [f"old.{column} <=> new.{column}" for column in self._key]
-            outdated = F.expr(" AND ".join([*same_key, "old.commit < new.commit"]))
-            rows = rows.alias("old").join(newest.alias("new"), outdated, "left_anti")
-        return rows.drop("commit")
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``near``, only those of the buckets that its keys fall in."""
+        if self._schema is None:
+            raise FileNotFoundError(f"Nothing has been committed to {self._folder.path}")
+        return self._current(self._parts if near is None else self._buckets_of(near))
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(WHOLE, label, rows)
+        self._commit(label, rows, {})
 
     def upsert(self, label: str, rows: DataFrame) -> None:
-        """Replace the rows of the keys in ``rows`` and add new keys, writing only those rows."""
-        if not self.exists:
-            self.replace(label, rows)
+        """Replace the rows of the keys in ``rows`` and add new keys.
+
+        Only those rows are written, and whatever else is in a touched bucket with many changes.
+        """
+        crowded = {b for b, parts in self._parts.items() if len(parts) > MAX_PENDING_CHANGES}
+        if not crowded:
+            self._commit(label, rows, self._parts)
             return
-        self._commit(CHANGES, label, rows)
-        if len(self._current) > MAX_PENDING_CHANGES:
-            self.replace(label, self.read())
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        reader = self._spark.read.option("basePath", self._data.path)
-        if self._schema is not None:
-            reader = reader.schema(self._schema)
-        rows = reader.parquet(*(self._data.path_of(commit.folder) for commit in commits))
+        with cached(rows):
+            folded = crowded & self._buckets_of(rows)
+            older = self._current(folded).alias("old")
+            rest = older.join(rows.alias("new"), self._same_key(), "left_anti")
+            others = {b: parts for b, parts in self._parts.items() if b not in folded}
+            self._commit(label, rows.unionByName(rest), others)
+
+    def superseded_paths(self) -> list[str]:
+        """The data folders that the table no longer reads, which its owner may delete.
+
+        A writer clears only what it wrote itself, so these are what earlier runs left behind.
+        """
+        stored = {int(name.removeprefix("commit=")) for name in self._inside("data").names()}
+        unused = {n for n in stored - self._commits_in_use() if n < self._n_commits}
+        return [self._folder.path_of(f"data/commit={number}") for number in sorted(unused)]
+
+    def _current(self, buckets: Collection[int]) -> DataFrame:
+        """For each key in these buckets, the rows of the last commit that had it."""
+        if not (parts := [(n, b) for b in buckets for n in self._parts.get(b, [])]):
+            return local_table(self._spark, [], self._schema)
+        rows = self._scan(parts)
+        if changes := [(n, b) for n, b in parts if n != self._parts[b][0]]:
+            newest = self._scan(changes).groupBy(*self._key).agg(F.expr("max(commit) AS commit"))
+            outdated = self._same_key() & F.expr("old.commit < new.commit")
+            rows = rows.alias("old").join(newest.alias("new"), outdated, "left_anti")
+        return rows.drop("commit", "key_bucket")
+
+    def _scan(self, parts: Sequence[tuple[int, int]]) -> DataFrame:
+        data = self._folder.path_of("data")
+        reader = self._spark.read.option("basePath", data).schema(self._schema)
+        rows = reader.parquet(*(f"{data}/commit={n}/key_bucket={b}" for n, b in parts))
         return rows.withColumn("commit", F.expr("int(commit)"))
 
-    def _commit(self, kind: str, label: str, rows: DataFrame) -> None:
-        commit = Commit(self._current[-1].number + 1 if self.exists else 0, kind, label)
-        rows.write.parquet(self._data.path_of(commit.folder), mode="overwrite")
-        self._markers.write_text(commit.marker, "")
-        if kind == WHOLE and self.exists:
-            self._discard_written(before=self._current[0].number)
-        self._schema = rows.schema
-        self._written.append(commit)
-        self._record(commit)
-
-    def _record(self, commit: Commit) -> None:
-        self._labels.add(commit.label)
-        self._current = [commit] if commit.kind == WHOLE else [*self._current, commit]
-
-    def _discard_written(self, before: int) -> None:
-        """Remove outdated data that this object wrote; one older version stays for slow readers."""
-        while self._written and self._written[0].number < before:
-            self._data.remove(self._written.pop(0).folder)
+    def _commit(self, label: str, rows: DataFrame, carried: dict[int, list[int]]) -> None:
+        number, data = self._n_commits, self._inside(f"data/commit={self._n_commits}")
+        placed = rows.withColumn("key_bucket", self._bucket())
+        writer = (placed.hint("rebalance", "key_bucket") if self._key else placed).write
+        writer.option("partitionOverwriteMode", "static").parquet(data.path, "overwrite", "key_bucket")
+        written = [int(name.removeprefix("key_bucket=")) for name in data.names()]
+        parts = carried | {bucket: [*carried.get(bucket, []), number] for bucket in written}
+        layout = {"schema": rows.schema.jsonValue(), "n_buckets": self._n_buckets, "parts": parts}
+        self._folder.write_text(f"commits/{number}.json", json.dumps({"label": label, **layout}))
+        self._folder.write_text(_label_file(label), str(number))
+        self._folder.write_text(f"commits/{number}.done", "")
+        # The version before this one stays, for readers that are still busy with it.
+        for outdated in self._written - self._commits_in_use():
+            self._folder.remove(f"data/commit={outdated}")
+        self._written = self._written & self._commits_in_use() | {number}
+        self._schema, self._parts, self._n_commits = rows.schema, parts, number + 1
+
+    def _bucket(self) -> Column:
+        return F.expr(f"int(pmod(xxhash64({(self._key or [0])[0]}), {self._n_buckets}))")
+
+    def _buckets_of(self, rows: DataFrame) -> set[int]:
+        return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+
+    def _same_key(self) -> Column:
+        return F.expr(" AND ".join(f"old.{column} <=> new.{column}" for column in self._key))
+
+    def _commits_in_use(self) -> set[int]:
+        return {number for parts in self._parts.values() for number in parts}
+
+    def _count_commits(self) -> int:
+        """Found by bisection, so that a long history is never listed."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.exists(f"commits/{number}.done")
+
+        limit = 1
+        while not is_missing(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, key=is_missing)
+
+    def _description(self, number: int) -> dict:
+        return json.loads(self._folder.read_text(f"commits/{number}.json"))
+
+    def _inside(self, name: str) -> Folder:
+        return Folder(self._spark, self._folder.path_of(name))
+
+
+def _label_file(label: str) -> str:
+    return f"labels/{quote(label, safe='')}.txt"

@@ -40,18 +40,20 @@ def start_member_features(
     """Keep the feature table of static, clean ``labels`` current.
 
     The table starts with every member inactive. Each batch upserts the members it has events for.
+    The labels are stored once, at the first start, and a batch reads only its members' buckets.
     """
     table = feature_table(labels.sparkSession, output)
     activity = activity_features(as_totals(events), window_end)
+    members = StoredTable(labels.sparkSession, f"{output}/members", ["member_id"])
     if not table.exists:
+        members.replace("labels", labels)
         nothing = local_table(labels.sparkSession, [], activity.schema)
-        table.replace("labels", attach_activity(labels, nothing, window_end))
+        table.replace("labels", attach_activity(members.read(), nothing, window_end))
 
     def commit(label: str, changed: DataFrame) -> None:
         with cached(changed):
-            # With its real size known, a small batch meets the labels without a shuffle.
-            changed.count()
-            table.upsert(label, attach_activity(labels, changed, window_end, how="inner"))
+            nearby = members.read(near=changed)
+            table.upsert(label, attach_activity(nearby, changed, window_end, how="inner"))
 
     with session_defaults(events.sparkSession, LARGE_STATE):
         return start(commit_batches(activity, "update", table, commit), output, every)

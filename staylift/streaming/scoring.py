@@ -10,9 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from staylift.jobs.training import load_model
 from staylift.operators.activity import as_totals
 from staylift.operators.features import activity_features, attach_activity
-from staylift.runtime import new_folder
+from staylift.runtime import cached, new_folder
 from staylift.schema import WINDOW_END
-from staylift.sources.parquet import write_table
+from staylift.sources.files import Folder
+from staylift.sources.local import local_table
+from staylift.sources.stored_table import StoredTable
 from staylift.streaming.batches import start
 
 SCORE_SCHEMA = "member_id BIGINT, signup_date_dt BIGINT, te DOUBLE"
@@ -29,16 +31,25 @@ def start_scoring(
     """Append a score for each row of a clean roster stream, exactly once.
 
     The static ``events`` are reduced to a row for each member before the stream starts, so that
-    no batch reads the logs.
+    no batch reads the logs. A batch looks up only its members' buckets and has a folder of its own,
+    which it writes anew if it is run again.
     """
     model = load_model(model_folder)
-    folder = new_folder(events.sparkSession, "scoring")
-    activity = write_table(activity_features(as_totals(events), window_end), folder, "activity")
-    scored = model.transform(attach_activity(roster, activity, window_end))
-    sink = scored.select("member_id", "signup_date_dt", "te").writeStream.format("parquet")
-    return start(sink.option("path", f"{output}/data"), output, every)
+    spark = events.sparkSession
+    activity = StoredTable(spark, new_folder(spark, "scoring"), ["member_id"])
+    activity.replace("logs", activity_features(as_totals(events), window_end))
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            scored = model.transform(attach_activity(batch, activity.read(near=batch), window_end))
+            writer = scored.select("member_id", "signup_date_dt", "te").write
+            writer.parquet(f"{output}/data/batch={batch_id}", mode="overwrite")
+
+    return start(roster.writeStream.foreachBatch(score), output, every)
 
 
 def read_scores(spark: SparkSession, output: str) -> DataFrame:
     """The scores so far."""
-    return spark.read.schema(SCORE_SCHEMA).parquet(f"{output}/data")
+    if not Folder(spark, output).exists("data"):
+        return local_table(spark, [], SCORE_SCHEMA)
+    return spark.read.schema(SCORE_SCHEMA).parquet(f"{output}/data").drop("batch")

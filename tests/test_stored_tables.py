@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from staylift.jobs.activity_table import ActivityTable
@@ -31,7 +33,8 @@ def test_changes_are_folded_in_and_only_this_writers_own_data_is_cleared(
     spark, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(stored_table, "MAX_PENDING_CHANGES", 2)
-    StoredTable(spark, str(tmp_path)).replace("earlier run", local_table(spark, [(9, "")], SCHEMA))
+    earlier = StoredTable(spark, str(tmp_path), ["key"], n_buckets=1)
+    earlier.replace("earlier run", local_table(spark, [(9, "")], SCHEMA))
     table = StoredTable(spark, str(tmp_path), ["key"])
     for step in range(7):
         table.upsert(str(step), local_table(spark, [(step % 3, str(step))], SCHEMA))
@@ -39,7 +42,21 @@ def test_changes_are_folded_in_and_only_this_writers_own_data_is_cleared(
     assert_same_rows(reopened.read(), [(0, "6"), (1, "4"), (2, "5"), (9, "")])
     assert all(reopened.has(str(step)) for step in range(7))
     left = {folder.name for folder in (tmp_path / "data").iterdir()}
-    assert left == {f"commit={number}" for number in (0, 6, 7, 8, 9, 10)}
+    assert left == {f"commit={number}" for number in (0, 6, 7)}
+    assert reopened.superseded_paths() == [f"{tmp_path}/data/commit=0"]
+    assert not any("commit=0" in file for file in reopened.read().inputFiles())
+
+
+def test_an_update_of_one_key_reads_and_compacts_only_its_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_PENDING_CHANGES", 1)
+    table = StoredTable(spark, str(tmp_path), ["key"], n_buckets=16)
+    table.replace("all", local_table(spark, [(key, "old") for key in range(800)], SCHEMA))
+    one = local_table(spark, [(5, "new")], SCHEMA)
+    assert len({Path(file).parent for file in table.read(near=one).inputFiles()}) == 1
+    table.upsert("first", one)
+    table.upsert("second", one)
+    assert 1 < spark.read.parquet(f"{tmp_path}/data/commit=2").count() < 100
+    assert_same_rows(table.read(), [(key, "new" if key == 5 else "old") for key in range(800)])
 
 
 def test_a_table_without_commits_is_empty_only_if_it_has_a_schema(spark, tmp_path):

@@ -3,20 +3,22 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from staylift.jobs.training import train_model
 from staylift.models.xlearner import XLearner
+from staylift.operators import skew
 from staylift.operators.features import member_features
 from staylift.plans import features_sql, modelling, streams, streams_sql
 from staylift.plans.dataset import Dataset
 from staylift.schema import LABELS, WEB_VISITS
 from staylift.sources.arrivals import arriving_files
 from staylift.sources.files import Folder
-from staylift.streaming import campaign, ingest
+from staylift.streaming import campaign, ingest, scoring
 from tests import made_up
-from tests.support import assert_matches_sql, assert_same_rows, stop
+from tests.support import assert_matches_sql, assert_same_rows, configured, many_tasks, stop
 
 N_PIECES = 3
 ARRIVING = ("app_usage", "web_visits", "claims", "campaign_scores", "test_churn_labels")
@@ -87,6 +89,20 @@ def test_each_arriving_member_is_scored_once_by_the_stored_model(spark, odd_data
     assert_same_rows(scores, model.transform(features).select(*scores.columns))
 
 
+def test_a_hot_streamed_member_is_scored_by_several_tasks(spark, odd_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 100)
+    whole, output = Dataset(spark, odd_data), f"{tmp_path}/output"
+    train_model(whole.inputs(), output, XLearner.group_means(*modelling.BASELINE_GROUPS))
+    for piece in range(8):
+        hot = {"test_churn_labels": [(1, "2025-01-01", 0, 0)] * 1000}
+        data = made_up.write_dataset(tmp_path / "data", hot, piece)
+    roster = Dataset(spark, data, streaming=True).roster("test")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), many_tasks(spark):
+        scoring.start_scoring(roster, whole.events("test"), output, output).awaitTermination()
+    sizes = [pq.read_metadata(file).num_rows for file in Path(output).glob("data/*/part-*")]
+    assert 2 * max(sizes) <= sum(sizes) == 8000
+
+
 def test_a_member_who_left_the_list_can_return_and_ties_go_by_member(spark, tmp_path):
     deliveries = [
         ([(5, 0.5), (6, 0.4), (7, 0.3)], [(5, 0.5, 1), (6, 0.4, 2)]),
