@@ -55,7 +55,8 @@ OUTREACH_SIZE_BY_COST_SQL = f"""
 SELECT cost, n AS outreach_size, te AS threshold, gain AS extra_retained,
        gain - cost * n AS net_gain
 FROM (SELECT *, unnest([0.01, 0.02, 0.05, 0.1, 0.2, 0.5])::DOUBLE AS cost
-      FROM (SELECT n, te, gain FROM ({data.curve_points(OBSERVED)}) UNION ALL SELECT 0, NULL, 0))
+      FROM (SELECT n, te, gain FROM ({data.curve_points(OBSERVED)}) WHERE nt > 0 AND nc > 0
+            UNION ALL SELECT 0, NULL, 0))
 QUALIFY row_number() OVER (PARTITION BY cost ORDER BY net_gain DESC, n) = 1"""
 
 OUTREACH_CONTACT_LIST_SQL = ranked(f"""
