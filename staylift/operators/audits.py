@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from staylift.functions.sql import quoted
 from staylift.operators import cleaning
+from staylift.operators.bloom import bloom_filter, possible_hits
 from staylift.operators.cleaning import Rules
 from staylift.operators.relational import aggregate, stack, summarize
 from staylift.schema import FOCUS_CODES, LOG_NAMES, SPLITS, Table
@@ -34,18 +35,26 @@ def dropped_rows(raw: Mapping[Table, DataFrame], rules: Rules) -> DataFrame:
 
 
 def repeated_rows(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """For each table, how many of its rows are equal in every column."""
-    copies = {
-        name: aggregate(rows, map(quoted, rows.columns), "count(*) AS _copies").select("_copies")
-        for name, rows in raw.items()
-    }
-    return summarize(
-        stack(copies, "source"),
-        {"source": list(raw)},
-        "coalesce(sum(_copies), 0L) AS n_rows",
-        "count(_copies) AS distinct_rows",
-        "count_if(_copies > 1) AS repeated_rows",
-        "coalesce(max(_copies), 0L) AS max_copies",
+    """For each table, how many of its rows are equal in every column.
+
+    Rows are first counted by their hash. Only those whose hash may repeat are compared in full.
+    """
+
+    def counts(rows: DataFrame) -> DataFrame:
+        hashed = rows.selectExpr("struct(*) AS row", "xxhash64(*) AS hashed")
+        repeating = bloom_filter(hashed.groupBy("hashed").count().where("count > 1"), "hashed")
+        suspects = possible_hits(hashed, "hashed", repeating).select("row.*")
+        copies = aggregate(suspects, map(quoted, rows.columns), "count(*) AS _copies")
+        repeated = copies.where("_copies > 1").selectExpr("0L AS n", "_copies AS copies")
+        return repeated.union(rows.selectExpr("count(*)", "NULL"))
+
+    return aggregate(
+        stack({name: counts(rows) for name, rows in raw.items()}, "source"),
+        ["source"],
+        "sum(n) AS n_rows",
+        "sum(n) - coalesce(sum(copies - 1), 0L) AS distinct_rows",
+        "count(copies) AS repeated_rows",
+        "coalesce(max(copies), least(sum(n), 1L)) AS max_copies",
     )
 
 
