@@ -2,7 +2,7 @@
 
 Rounds alternate two steps, after Kiveris et al., "Connected Components in MapReduce and Beyond"
 (2014). Each task merges the edges that it holds into stars, and then every edge is moved up to the
-parent of its root. Edges are dealt by their larger end, so a hub's edges never meet in one task.
+parent of its root. Only the tips of stars are dealt out, so a hub's edges never meet in one task.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from staylift.llm.tables import Store
 from staylift.operators.relational import aggregate
 from staylift.operators.skew import look_up
 
+EDGES = "node BIGINT, root BIGINT"
+
 
 def connected_components(links: DataFrame, keep: Store) -> DataFrame:
     """``node`` and ``root``, the smallest id reachable, for every node that is not a root itself.
@@ -25,8 +27,9 @@ def connected_components(links: DataFrame, keep: Store) -> DataFrame:
     """
     edges = links.toDF("a", "b").where("a != b")
     edges = edges.selectExpr("bigint(greatest(a, b)) AS node", "bigint(least(a, b)) AS root")
+    edges = edges.mapInArrow(_stars, EDGES)
     while True:
-        edges = keep(edges.repartition("node").mapInArrow(_stars, "node BIGINT, root BIGINT"))
+        edges = keep(edges.repartition("node").mapInArrow(_stars, EDGES))
         ends = edges.selectExpr("stack(2, node, root, root, NULL) AS (node, root)")
         parents = keep(
             aggregate(

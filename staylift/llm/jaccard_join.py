@@ -3,8 +3,8 @@
 1. A screen over all sets' segment signatures leaves those that can have a partner.
 2. These are indexed by their subsets and their one-deletion neighbourhoods.
 3. Each set spends its allowance on the segments whose lists are the shortest.
-4. Sets that probe lists with the same leading member form a group around that anchor, which holds
-   all their candidates. No list is ever expanded into pairs.
+4. Sets that probe the same lists gather around an anchor, in a group that holds all their
+   candidates. No list is ever expanded into pairs.
 5. Members are verified against the anchor, which settles a mass of near copies in one pass. All
    pairs that could still join two components are verified in tiles.
 """
@@ -64,11 +64,12 @@ def link_similar_texts(
         linkable = rows.where("size > 0 AND id IS NOT NULL")
         sets = keep(_distinct_sets(linkable, screened))
         members = keep(_groups(keep(_index(sets, similarity)), keep))
+        members = look_up(members, sets.drop("digest", "copies"), "member", "inner")
         if count_links:
             members = members.withColumn("anchor_id", F.lit(None).cast("bigint"))
         else:
-            members = keep(_verified_against_anchors(members, sets, similarity))
-        members = keep(look_up(members, sets.select("member", "id", "size"), "member", "inner"))
+            members = _verified_against_anchors(keep(members), sets, similarity)
+        members = keep(members.drop("shingles"))
         links = keep(_verified_in_tiles(members, sets, similarity, keep))
 
         equal = aggregate(linkable, ["digest"], "min(id) AS first_id", "count(*) - 1 AS n_links")
@@ -168,9 +169,21 @@ def _index(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _groups(entries: DataFrame, keep: Store) -> DataFrame:
     """Each ``anchor`` with each ``member`` of its group, and whether that is one of its probers."""
-    probes = keep(_cheapest_probes(entries, keep))
+    lists = aggregate(
+        entries,
+        ["signature"],
+        "count_if(whole) AS n_whole",
+        "count_if(NOT whole) AS n_cut",
+        "min(if(whole, member, NULL)) AS first_whole",
+        "min(if(whole, NULL, member)) AS first_cut",
+    ).where("n_whole > 0 AND n_whole + n_cut > 1")
+    matched = keep(look_up(entries, keep(lists), "signature", "inner"))
+    probes = keep(_with_anchor(_cheapest_probes(matched)))
+    # A list is read once for each anchor among its probers, so they settle on the lowest of these.
+    leaders = keep(aggregate(probes, ["list"], "min(anchor) AS leader"))
+    probes = keep(_with_anchor(look_up(probes, leaders, "list", "inner")))
     wanted = probes.select("anchor", "list").distinct()
-    postings = entries.selectExpr("xxhash64(signature, whole) AS list", "member")
+    postings = matched.selectExpr("xxhash64(signature, whole) AS list", "member")
     listed = look_up(postings, keep(wanted), "list", "inner")
     both = probes.selectExpr("anchor", "member", "true AS probes").union(
         listed.selectExpr("anchor", "member", "false")
@@ -178,20 +191,16 @@ def _groups(entries: DataFrame, keep: Store) -> DataFrame:
     return aggregate(both, ["anchor", "member"], "bool_or(probes) AS probes")
 
 
-def _cheapest_probes(entries: DataFrame, keep: Store) -> DataFrame:
-    """The lists that each set has to read, and its ``anchor``: the lowest member of any of them.
+def _with_anchor(probes: DataFrame) -> DataFrame:
+    return probes.selectExpr("member", "list", "min(leader) OVER (PARTITION BY member) AS anchor")
+
+
+def _cheapest_probes(matched: DataFrame) -> DataFrame:
+    """The lists that each set has to read, and the ``leader`` of each: its lowest member.
 
     A segment's first probe reads the sets with an equal subset. Its second reads those with one
     element more or fewer, and counts only together with the first. The dearest are left out.
     """
-    lists = aggregate(
-        entries,
-        ["signature"],
-        "count_if(whole) AS n_whole",
-        "count_if(NOT whole) AS n_cut",
-        "min(if(whole, member, NULL)) AS first_whole",
-        "min(if(whole, NULL, member)) AS first_cut",
-    ).where("n_whole > 0 AND n_whole + n_cut > 1")
 
     def probe(step: int, whole: bool, cost: str) -> str:
         leader = "first_whole" if whole else "first_cut"
@@ -205,8 +214,7 @@ def _cheapest_probes(entries: DataFrame, keep: Store) -> DataFrame:
     of_deletion = f"array({probe(2, True, 'n_whole')})"
     dearest = "PARTITION BY member, n_segments ORDER BY price DESC, step DESC, segment"
     return (
-        look_up(entries, keep(lists), "signature", "inner")
-        .repartition("member")
+        matched.repartition("member")
         .selectExpr(
             *["member", "n_segments", "spare", "segment"],
             f"inline(if(whole, {of_subset}, {of_deletion}))",
@@ -214,7 +222,7 @@ def _cheapest_probes(entries: DataFrame, keep: Store) -> DataFrame:
         .selectExpr("*", f"greatest({segment_cost(1)}, (step - 1) * {segment_cost(2)}) AS price")
         .selectExpr("*", f"dense_rank() OVER ({dearest}) AS place")
         .where("place > spare AND cost > 0")
-        .selectExpr("member", "list", "least(member, min(leader) OVER (PARTITION BY member)) anchor")
+        .select("member", "list", "leader")
     )
 
 
@@ -223,13 +231,12 @@ def _verified_against_anchors(
 ) -> DataFrame:
     """Add ``anchor_id``: the anchor's document if the member is similar to it, or else null."""
     anchors = sets.selectExpr("member AS anchor", "id AS anchor_id", "shingles AS other")
-    own = look_up(members, sets.select("member", "shingles"), "member", "inner")
     shared, size, other_size = (
         F.size(shingles).cast("bigint")
         for shingles in (F.array_intersect("shingles", "other"), "shingles", "other")
     )
     linked_id = F.when(similarity.links(shared, size, other_size), F.col("anchor_id"))
-    pairs = look_up(own, anchors, "anchor", "inner")
+    pairs = look_up(members, anchors, "anchor", "inner")
     return pairs.select(*members.columns, linked_id.alias("anchor_id"))
 
 
