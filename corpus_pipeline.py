@@ -16,9 +16,10 @@ from staylift.llm.line_templates import drop_recurring_lines
 from staylift.llm.packing import pack_documents
 from staylift.llm.quality import grade_documents
 from staylift.llm.queries import READABLE, quality_model
-from staylift.llm.tables import document_key, read_table, store
+from staylift.llm.tables import document_key, read_table
 from staylift.llm.tokens import Tokenizer
 from staylift.runtime import new_folder
+from staylift.sources.scratch import store
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
