@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from staylift.llm.bloom import BITS_PER_LANE, BLOCK_SHIFT, BLOCKS, LANES, bloom_filter
+from staylift.operators.bloom import BITS_PER_LANE, BLOCK_SHIFT, BLOCKS, LANES, bloom_filter
 
 
 def bloom_probe(rows: DataFrame, hashed: str) -> Callable[[np.ndarray], np.ndarray]:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from staylift.functions.sql import double
 from staylift.llm.arrays import as_lists, as_structs, borders_of, ranges
-from staylift.llm.tables import Store, scratch_tables, store
 from staylift.llm.word_classes import (
     END_CLASS,
     RARE_CLASS,
@@ -32,6 +31,7 @@ from staylift.llm.word_classes import (
 from staylift.llm.words import Chunk, per_text, slices
 from staylift.operators.relational import aggregate
 from staylift.operators.skew import look_up
+from staylift.sources.scratch import Store, scratch_tables, store
 
 ADDED_COUNT = 0.5
 

@@ -13,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from staylift.llm.tables import Store
 from staylift.operators.relational import aggregate
 from staylift.operators.skew import look_up
+from staylift.sources.scratch import Store
 
 EDGES = "node BIGINT, root BIGINT"
 

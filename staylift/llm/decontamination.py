@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from staylift.llm.arrays import as_lists, as_structs, run_starts
 from staylift.llm.bloom_probe import bloom_probe
-from staylift.llm.tables import document_key, scratch_tables, store
+from staylift.llm.tables import document_key
 from staylift.llm.words import ALPHANUMERIC, Chunk, Words, hash_ngrams, per_text, slices
 from staylift.operators.relational import aggregate
 from staylift.operators.skew import look_up
+from staylift.sources.scratch import scratch_tables, store
 
 WORD = r"[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 

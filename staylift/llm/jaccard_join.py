@@ -23,11 +23,12 @@ from staylift.llm.bloom_probe import bloom_probe
 from staylift.llm.components import connected_components
 from staylift.llm.jaccard_screen import screen_sets
 from staylift.llm.segments import Segmented, Similarity, digest, fingerprint
-from staylift.llm.tables import Store, attach, document_key, scratch_tables, store
+from staylift.llm.tables import attach, document_key
 from staylift.llm.tiles import TILE, TILE_LINKS, tile_links, tile_sides, with_tiles
 from staylift.llm.words import Chunk, per_text
 from staylift.operators.relational import aggregate
 from staylift.operators.skew import look_up
+from staylift.sources.scratch import Store, scratch_tables, store
 
 SHINGLED = "STRUCT<size: BIGINT, digest: BINARY, fingerprint: BIGINT, shingles: ARRAY<BIGINT>>"
 ENTRIES = "member BIGINT, n_segments INT, spare INT, segment INT, signature BIGINT, whole BOOLEAN"

@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylift.llm.bloom import bloom_filter, possible_hits
-from staylift.llm.tables import Store, attach, document_key, scratch_tables, store
+from staylift.llm.tables import attach, document_key
+from staylift.operators.bloom import bloom_filter, possible_hits
 from staylift.operators.relational import aggregate
 from staylift.operators.skew import look_up
+from staylift.sources.scratch import Store, scratch_tables, store
 
 WILDCARD = "<*>"
 

@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylift.llm.tables import document_key, scratch_tables
+from staylift.llm.tables import document_key
 from staylift.llm.tokens import Tokenizer
 from staylift.operators.ordering import with_position
 from staylift.operators.relational import aggregate
+from staylift.sources.scratch import scratch_tables
 
 # What a sequence of each length costs to train on: a fixed overhead, its tokens, and attention.
 SEQUENCE_COSTS = {n: 64 + n + n * n / 65536 for n in (512, 1024, 2048, 4096, 8192)}

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from staylift.llm.arrays import as_lists, as_structs
 from staylift.llm.components import connected_components
-from staylift.llm.tables import Store, attach, scratch_tables, store
+from staylift.llm.tables import attach
 from staylift.llm.tiles import TILE, TILE_LINKS, tile_links, tile_sides, with_tiles
 from staylift.operators.relational import aggregate, union_all
 from staylift.operators.skew import look_up
+from staylift.sources.scratch import Store, scratch_tables, store
 
 MAX_DEPTH = 48
 

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylift.functions.sql import quoted
-from staylift.llm.tables import Store, scratch_tables, whole_row
+from staylift.llm.tables import whole_row
 from staylift.operators.ordering import offsets, with_position
 from staylift.operators.relational import aggregate
 from staylift.runtime import run_concurrently
+from staylift.sources.scratch import Store, scratch_tables
 
 ADDED = ["curve_index", "shard", "slot"]
 

@@ -1,51 +1,20 @@
-"""Reading corpus tables, storing interim results, and joining results back to their rows."""
+"""Reading corpus tables, and joining results back to their rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
-from itertools import count
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylift.functions.sql import quoted
 from staylift.operators.skew import look_up
-from staylift.runtime import new_folder, session_defaults
-from staylift.sources.files import Folder, literal_path
-
-Store = Callable[[DataFrame], DataFrame]
-
-# Once a table is written, the shuffle files that led to it are of no further use.
-FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def store(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` as Parquet, by default into the shared folder, and read them back.
-
-    This cuts the lineage, so a lost executor costs no earlier work.
-    """
-    spark = rows.sparkSession
-    path = path or new_folder(spark, "corpus")
-    with session_defaults(spark, FREE_SHUFFLES):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
-
-
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """A ``store`` whose tables lie in a new folder that is removed when the block ends."""
-    folder, numbers = Folder(spark, new_folder(spark, "scratch")), count()
-    try:
-        yield lambda rows: store(rows, folder.path_of(str(next(numbers))))
-    finally:
-        folder.remove("")
-
-
 def document_key() -> Column:
     """Tells documents apart even if ids are null or repeated, and spreads copies of one text."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")

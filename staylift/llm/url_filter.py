@@ -12,10 +12,11 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylift.llm.bloom import BLOCKS, bloom_filter, possible_hits
-from staylift.llm.tables import attach, scratch_tables, store
+from staylift.llm.tables import attach
+from staylift.operators.bloom import BLOCKS, bloom_filter, possible_hits
 from staylift.operators.relational import aggregate
 from staylift.operators.skew import look_up
+from staylift.sources.scratch import scratch_tables, store
 
 URL_PARTS = "://([^/?#]*)([^?#]*)[?]?([^#]*)"
 
