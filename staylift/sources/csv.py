@@ -127,7 +127,8 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> None:
 
 def is_whole_number(text: str) -> str:
     """SQL that is true for plain digits, perhaps signed, that fit 64 bits; null for null."""
-    return f"({text} RLIKE r'{WHOLE_NUMBER}' AND try_cast({text} AS BIGINT) IS NOT NULL)"
+    fits = f"{text} RLIKE r'{WHOLE_NUMBER}' AND try_cast({text} AS BIGINT) IS NOT NULL"
+    return f"IF({text} IS NULL, NULL, {fits})"
 
 
 def inferred_type(text: str, booleans: bool = False) -> str:

@@ -132,13 +132,13 @@ def test_the_quarantine_holds_malformed_rows_unchanged(spark, tmp_path):
 def test_broken_records_are_set_aside_and_never_retype_the_key(spark, tmp_path, caplog):
     # Made-up damage: a decimal key, a text key, a key beyond 64 bits and a surplus field.
     broken = ["7.0,,2025-07-02", "n/a,I10,2025-07-02", f"{2**63},I10,x", "8,I10,2025-07-02,x"]
-    sound = [f"{2**53 + n},I10,2025-07-02" for n in (0, 1)]
+    sound = [f"{2**53 + n},I10,2025-07-02" for n in (0, 1)] + [",I10,2025-07-02"]
     path = tmp_path / "in.csv"
     path.write_text("\n".join([",".join(CLAIMS_HEADER), *broken, *sound]))
     loaded = ingest.ingest_table(spark, str(path), CLAIMS, str(tmp_path))
     assert_same_rows(loaded.rows.select("member_id"), [(2**53,), (2**53 + 1,)])
     assert_same_rows(loaded.broken, zip(["key", "key", "key", "field_count"], broken))
-    assert (loaded.rows_read, loaded.rows_kept) == (6, 2)
+    assert (loaded.rows_read, loaded.rows_kept) == (7, 2)
     assert "'key': 3" in caplog.text
     with pytest.raises(BrokenRecordError):
         ingest.ingest_table(spark, str(path), CLAIMS, str(tmp_path), strict=True)
