@@ -233,10 +233,12 @@ def feature_importance(inputs: DataFrame, model: XLearnerModel, seed: int = 0) -
 
 def _running_losses(model: GBTClassificationModel, examples: DataFrame) -> list[float]:
     """The mean log loss of the first tree, of the first two, and so on, from one pass."""
-    rows = examples.selectExpr("features", "label", "weight", "array(0D) AS margins")
-    for tree, weight in zip(model.trees, model.treeWeights):
-        grown = f"array_append(margins, element_at(margins, -1) + {double(weight)} * leaf)"
-        rows = predict(tree, rows, "leaf").selectExpr(*rows.columns[:-1], f"{grown} AS margins")
+    rows = examples.select("features", "label", "weight")
+    for number, tree in enumerate(model.trees):
+        rows = predict(tree, rows, f"leaf_{number}")
+    steps = ", ".join(f"{double(weight)} * leaf_{n}" for n, weight in enumerate(model.treeWeights))
+    grown = "(sums, step) -> array_append(sums, element_at(sums, -1) + step)"
+    rows = rows.selectExpr("*", f"aggregate(array({steps}), array(0D), {grown}) AS margins")
     low, high = double(MIN_PROBABILITY), double(1 - MIN_PROBABILITY)
     chance = f"least(greatest(1 / (1 + exp(2 * (1 - 2 * label) * margin)), {low}), {high})"
     by_round = rows.selectExpr("label", "weight", "posexplode(margins) AS (n_trees, margin)")
