@@ -102,7 +102,7 @@ def test_a_missing_table_is_an_error(spark, tmp_path):
 def test_the_command_line_trains_scores_and_ingests(spark, small_data, tmp_path, capsys):
     tables = made_up.read_tables(small_data)
     delivery, model = deliver(tmp_path / "in", tables), f"{tmp_path}/trained"
-    settings = ["--rounds", "2", "--max-depth", "1"]
+    settings = ["--rounds", "2", "--holdout", "0", "--max-depth", "1"]
     cli.main(["train", "--data-folder", delivery, "--output-folder", model, *settings])
     assert load_model(model).parts["tau0"].getNumTrees == 2
 
