@@ -38,7 +38,7 @@ ADDED_COUNT = 0.5
 # The weight of the shorter history, in observations for each class.
 PRIOR_PER_CLASS = 4
 
-# Words with more than one in this many tokens are broadcast; there cannot be more of them than that.
+# Words with more than one in this many tokens are broadcast; so many are the most there can be.
 MAX_COMMON_WORDS = 1 << 22
 
 MAX_TRANSITIONS = 1 << 23

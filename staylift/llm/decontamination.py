@@ -149,7 +149,8 @@ def _extended(pairs: DataFrame) -> DataFrame:
 
 
 def _per_document(scanned: DataFrame, hits: DataFrame) -> DataFrame:
-    words = "flatten(transform(collect_set(struct(start, stop)), s -> sequence(s.start, s.stop - 1)))"
+    runs = "collect_set(struct(start, stop))"
+    words = f"flatten(transform({runs}, s -> sequence(s.start, s.stop - 1)))"
     covered = aggregate(
         hits,
         ["row"],

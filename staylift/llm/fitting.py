@@ -16,7 +16,7 @@ def sample_labels(labels: DataFrame, max_rows: int) -> DataFrame:
 
 
 def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the ``text`` to a bounded sample of labels; of several with one id, the first in order."""
+    """Add the ``text`` to a bounded sample of labels; of several with one id, the lowest."""
     joined = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     return joined.groupBy(*sample.columns).agg(F.min("text").alias("text"))
 

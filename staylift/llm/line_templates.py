@@ -21,7 +21,7 @@ from staylift.sources.scratch import Store, scratch_tables, store
 
 WILDCARD = "<*>"
 
-# A token with a digit or an at sign is a variable wherever it stands: a number, date, id or address.
+# A token with a digit or an at sign is a variable wherever it stands: a number, id or address.
 VARIABLE = "(?<![^ ])[^ 0-9@]*+[0-9@][^ ]*+"
 
 

@@ -36,7 +36,7 @@ def pack_documents(
 ) -> DataFrame:
     """Lay out ``docs`` (``doc_id``, ``text``) of the given lengths, with a row for each piece.
 
-    A piece is the ``length`` tokens from ``start`` of the document with that ``doc_id`` and ``key``.
+    A piece is the ``length`` tokens from ``start`` of the document ``doc_id``, with its ``key``.
     It lies at ``offset`` in the sequence ``sequence_id``, which has room for ``capacity`` tokens.
     ``costs`` has the cost of each permitted length. Pieces are dealt by hash into groups of exactly
     ``group_size``, which are packed on their own; the layout does not depend on the partitioning.

@@ -38,7 +38,7 @@ COMPARABLE = """id IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x !
 class Forest:
     """``spill`` is the half-width of the overlap, in standard deviations of a projection.
 
-    Nodes are split down to ``leaf_size`` vectors. A task compares two blocks of about ``block_size``.
+    Nodes are split down to ``leaf_size`` vectors. A tile is two blocks of about ``block_size``.
     """
 
     n_trees: int = 8
@@ -67,7 +67,7 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Link rows (``vec_id``, ``embedding``, ``label``) of equal label whose cosine is high enough.
 
-    Each row gets ``n_links``, the other rows linked to it; ``component_id``, the smallest id that it
+    Each row gets ``n_links``, the other rows linked to it; ``component_id``, the smallest id it
     reaches; and ``kept``, whether that is its own. Every link is verified in double precision.
 
     A row links with nothing if its id, label or vector is null, or the vector is empty, zero or has
@@ -79,6 +79,7 @@ def near_duplicate_vectors(
     digest = "hex(xxhash64(label, vector)) || '-' || hex(xxhash64(size(vector), vector, label))"
     rows = rows.selectExpr("*", f"if({COMPARABLE}, {digest}, '') AS digest")
 
+    @F.arrow_udf("ARRAY<STRUCT<low: BIGINT, high: BIGINT>>")
     def sides(vectors: pa.Array) -> pa.Array:
         return forest.sides(vectors)
 
@@ -93,7 +94,7 @@ def near_duplicate_vectors(
             ).select(
                 "*",
                 F.monotonically_increasing_id().alias("member"),
-                F.arrow_udf(sides, "ARRAY<STRUCT<low: BIGINT, high: BIGINT>>")("vector").alias("to"),
+                sides("vector").alias("to"),
             )
         )
         links = keep(_compare(points, _leaves(points, forest, keep), forest, min_cosine))
@@ -143,7 +144,7 @@ def _leaves(points: DataFrame, forest: Forest, keep: Store) -> DataFrame:
 
 
 def _compare(points: DataFrame, leaves: DataFrame, forest: Forest, min_cosine: float) -> DataFrame:
-    """The links inside each leaf. A pair that shares several leaves counts in the lowest of them."""
+    """The links inside each leaf. A pair that shares several leaves counts in the lowest."""
 
     def verify(tile: pa.Table) -> pa.Table:
         low, high = tile_sides(tile)

@@ -15,7 +15,8 @@ items AS (
            least(len(words), 10) AS width
     FROM benchmark WHERE len(words) > 0),
 windows AS (
-    SELECT item_id, unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
+    SELECT item_id,
+           unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS run
     FROM items),
 runs AS (
     SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS start,

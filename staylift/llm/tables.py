@@ -40,5 +40,5 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 
 def whole_row(rows: DataFrame, without: Iterable[str] = ()) -> Column:
-    """The columns of ``rows`` as one struct ``row``, where they cannot clash with working columns."""
+    """The columns of ``rows`` as one struct ``row``, safe from clashes with working columns."""
     return F.struct(*map(quoted, rows.drop(*without).columns)).alias("row")

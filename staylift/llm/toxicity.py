@@ -37,7 +37,7 @@ SUSPECTS = 20_000
 # also taken as a toxic sentence of one word.
 SUSPECT_ODDS, TOXIC_ODDS = 1.0, 1.5
 
-# An insult with these odds, and this share of the highest, is also learnt with a character inserted.
+# An insult with these odds, and this share of the highest, is also learnt in disguise.
 DISGUISED_ODDS, DISGUISED_SHARE = 4.0, 0.35
 
 # A toxic text whose worst sentence is less like any landmark than this has nothing to teach.
@@ -49,7 +49,7 @@ SCORE_SLOPE = 3.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus its kernel with each landmark times that one's weight."""
+    """A sentence's margin is ``bias`` plus the weighted sum of its kernels with the landmarks."""
 
     landmarks: Landmarks
     weights: np.ndarray
@@ -99,9 +99,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the ``score`` (0 to 1, toxic from 0.5) of each text's ``worst_sentence``, and that one.
 
-    The sentence has A to Z lowered; of equally bad ones it is the first. A null text, or one without
-    words, has none and scores as an empty sentence. Each row is judged by its whole text alone, so
-    ids and repeats do not matter. Other columns pass through; the two are replaced.
+    The sentence has A to Z lowered; of equally bad ones it is the first. A null text, or one
+    without words, has none and scores as an empty sentence. Each row is judged by its whole text
+    alone, so ids and repeats do not matter. Other columns pass through; the two are replaced.
     """
 
     def judge(texts: Iterator[Chunk]) -> Iterator[pa.Array]:
@@ -126,8 +126,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _suspect_odds(words: DataFrame, counts: DataFrame, n_words: int) -> dict[str, float]:
     """The words that most toxic texts name as their most suspect, with their odds.
 
-    A word is suspect if many toxic texts and few clean ones hold it. Nominating keeps the rare words
-    of one much copied text from taking every place.
+    A word is suspect if many toxic texts and few clean ones hold it. Nominating keeps the rare
+    words of one much copied text from taking every place.
     """
     suspects = counts.selectExpr("word", "toxic / (clean + 2) AS odds")
     suspects = suspects.where(f"odds >= {SUSPECT_ODDS}")
