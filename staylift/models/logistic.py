@@ -4,8 +4,8 @@ Fill values make the two ages of a log almost collinear, and gradient methods cr
 features. Newton's method is indifferent to that and needs a handful of passes. In each, the tasks
 sum the loss and its two derivatives over their rows, and Spark adds up those sums.
 
-The Hessian is summed in diagonal blocks, so its size grows only in step with the features. What ties
-the blocks together is learned from the steps so far, as in L-BFGS.
+The Hessian is summed in diagonal blocks, so its size grows only in step with the features. What
+ties the blocks together is learned from the steps so far, as in L-BFGS.
 """
 
 from __future__ import annotations
@@ -100,7 +100,7 @@ def _newton_step(
 def _derivatives(
     examples: DataFrame, point: np.ndarray, blocks: list[np.ndarray]
 ) -> tuple[float, np.ndarray, list[np.ndarray]]:
-    """The log loss, its gradient and its Hessian's blocks at ``point`` (weights, then intercept)."""
+    """The log loss, its gradient and Hessian blocks at ``point`` (weights, then intercept)."""
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = None

@@ -1,7 +1,7 @@
 """Claim features for each diagnosis code, as three columns to a code.
 
 Codes are compared exactly, so ``E11.9``, ``e11.9`` and ``E119`` get separate columns. Any number
-of codes is fine: a member's row is packed, with a short map ``by_code`` of the codes that they have,
+of codes is fine: a member's row is packed, with a short map ``by_code`` of the codes they have,
 and is widened only when it is stored, in blocks of columns.
 """
 

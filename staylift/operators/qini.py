@@ -115,8 +115,8 @@ class QiniCurve:
         """For each cost of one contact, the point of a single curve with the largest net gain.
 
         Costs are in units of a retained member's value: at 0.05, one member kept pays for twenty
-        contacts. Only points with rows of both arms compete, since no other shows an effect. If none
-        gains anything, the size is 0 and there is no threshold.
+        contacts. Only points with rows of both arms compete, since no other shows an effect. If
+        none gains anything, the size is 0 and there is no threshold.
         """
         points = self.steps.selectExpr(
             f"explode({doubles(costs)}) AS cost",

@@ -119,7 +119,8 @@ class StoredTable:
         number, data = self._n_commits, self._inside(f"data/commit={self._n_commits}")
         placed = rows.withColumn("key_bucket", self._bucket())
         writer = (placed.hint("rebalance", "key_bucket") if self._key else placed).write
-        writer.option("partitionOverwriteMode", "static").parquet(data.path, "overwrite", "key_bucket")
+        writer = writer.partitionBy("key_bucket").option("partitionOverwriteMode", "static")
+        writer.parquet(data.path, mode="overwrite")
         written = [int(name.removeprefix("key_bucket=")) for name in data.names()]
         parts = carried | {bucket: [*carried.get(bucket, []), number] for bucket in written}
         layout = {"schema": rows.schema.jsonValue(), "n_buckets": self._n_buckets, "parts": parts}
