@@ -1,5 +1,6 @@
 import random
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,6 @@ from staylift.llm.bloom_probe import bloom_probe
 from staylift.llm.components import connected_components
 from staylift.llm.words import SpanCache, Words, chunks, slices
 from staylift.operators.bloom import bloom_filter, possible_hits
-from staylift.runtime import shared_folder
 from staylift.sources.local import local_table
 from staylift.sources.scratch import scratch_tables
 from tests.llm.corpus import smallest_linked
@@ -71,7 +71,8 @@ def test_components_of_chains_and_a_hub_across_tasks(spark):
 
 
 def test_scratch_tables_are_removed(spark):
-    before = set(Path(shared_folder(spark).removeprefix("file:")).iterdir())
     with scratch_tables(spark) as keep:
-        assert keep(spark.range(3)).count() == 3
-    assert set(Path(shared_folder(spark).removeprefix("file:")).iterdir()) <= before
+        file = Path(urlparse(keep(spark.range(3)).inputFiles()[0]).path)
+        assert file.exists()
+    _, scratch, shared, *_ = file.parents
+    assert shared.exists() and not scratch.exists()
