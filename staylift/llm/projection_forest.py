@@ -4,10 +4,14 @@ Each level of a tree splits its nodes by a random hyperplane through the origin,
 to the plane goes both ways. The chance of parting two vectors then depends only on their angle, not
 on the data around them. With the defaults it is 1.9% for each level at a cosine of 0.98, so eight
 trees of depth 25 miss about one such pair in 2,500, and shallower trees far fewer.
+
+A vector lies in ten leaves or more, so it goes there as a sketch of 16 bytes. Members of a leaf
+with close sketches form a group, and only those travel in full, once for each distinct group.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylift.llm.arrays import as_lists, as_structs
-from staylift.llm.components import connected_components
-from staylift.llm.tables import attach
+from staylift.llm.arrays import as_lists, as_structs, mix
+from staylift.llm.components import connected_components, smallest_reachable
+from staylift.llm.tables import attach, with_fields
 from staylift.llm.tiles import TILE, TILE_LINKS, tile_links, tile_sides, with_tiles
 from staylift.operators.relational import aggregate, union_all
 from staylift.operators.skew import look_up
@@ -30,6 +34,14 @@ MAX_DEPTH = 48
 # cluster, which further splits would only tear; it is compared exactly, in tiles.
 SPLIT_ROUNDS = 3
 
+# A sketch tells on which side of this many further planes a vector lies.
+SKETCH_BITS = 128
+
+# The greatest chance that two linked vectors have sketches too far apart to be verified.
+SKETCH_MISS = 1e-6
+
+GROUPS = "member BIGINT, node BIGINT, size BIGINT"
+
 COMPARABLE = """id IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
@@ -47,19 +59,30 @@ class Forest:
     block_size: int = 1024
     seed: int = 0
 
-    def sides(self, vectors: pa.Array) -> pa.Array:
-        """For each vector and tree, a bit for each level at which it goes ``low``, or ``high``."""
+    def locate(self, vectors: pa.Array) -> pa.StructArray:
+        """Each vector's ``sketch``, and where it goes ``to`` in each tree.
+
+        That is a bit for each level at which it goes ``low``, and one for each at which ``high``.
+        """
         sizes = pc.list_value_length(vectors).to_numpy()
         low, high = np.zeros((2, len(vectors), self.n_trees), np.int64)
-        levels = 1 << np.arange(MAX_DEPTH)
+        signs = np.zeros((len(vectors), SKETCH_BITS), bool)
+        levels, n_planes = 1 << np.arange(MAX_DEPTH), SKETCH_BITS + self.n_trees * MAX_DEPTH
         for size in np.unique(sizes):
-            planes = np.random.default_rng(self.seed).normal(size=(size, self.n_trees * MAX_DEPTH))
+            planes = np.random.default_rng(self.seed).normal(size=(size, n_planes))
             heights = _unit_rows(vectors.filter(sizes == size)) @ planes
-            heights = heights.reshape(-1, self.n_trees, MAX_DEPTH)
+            signs[sizes == size] = heights[:, :SKETCH_BITS] > 0
+            heights = heights[:, SKETCH_BITS:].reshape(-1, self.n_trees, MAX_DEPTH)
             low[sizes == size] = (heights < self.spill) @ levels
             high[sizes == size] = (heights >= -self.spill) @ levels
-        owners = np.repeat(np.arange(len(vectors)), self.n_trees)
-        return as_lists(as_structs(low=low.ravel(), high=high.ravel()), owners, len(vectors))
+
+        def per_vector(values: np.ndarray | pa.Array, n: int) -> pa.ListArray:
+            return as_lists(values, np.repeat(np.arange(len(vectors)), n), len(vectors))
+
+        return as_structs(
+            sketch=per_vector(np.packbits(signs).view(np.int64), SKETCH_BITS // 64),
+            to=per_vector(as_structs(low=low.ravel(), high=high.ravel()), self.n_trees),
+        )
 
 
 def near_duplicate_vectors(
@@ -79,25 +102,22 @@ def near_duplicate_vectors(
     digest = "hex(xxhash64(label, vector)) || '-' || hex(xxhash64(size(vector), vector, label))"
     rows = rows.selectExpr("*", f"if({COMPARABLE}, {digest}, '') AS digest")
 
-    @F.arrow_udf("ARRAY<STRUCT<low: BIGINT, high: BIGINT>>")
-    def sides(vectors: pa.Array) -> pa.Array:
-        return forest.sides(vectors)
+    @F.arrow_udf("STRUCT<sketch: ARRAY<BIGINT>, to: ARRAY<STRUCT<low: BIGINT, high: BIGINT>>>")
+    def locate(vectors: pa.Array) -> pa.Array:
+        return forest.locate(vectors)
 
     with scratch_tables(rows.sparkSession) as keep:
-        points = keep(
-            aggregate(
-                rows.where("digest != ''"),
-                ["digest", "label"],
-                "min(id) AS id",
-                "count(*) AS copies",
-                "first(vector) AS vector",
-            ).select(
-                "*",
-                F.monotonically_increasing_id().alias("member"),
-                sides("vector").alias("to"),
-            )
-        )
-        links = keep(_compare(points, _leaves(points, forest, keep), forest, min_cosine))
+        points = aggregate(
+            rows.where("digest != ''"),
+            ["digest", "label"],
+            "min(id) AS id",
+            "count(*) AS copies",
+            "first(vector) AS vector",
+        ).withColumn("member", F.monotonically_increasing_id())
+        points = keep(with_fields(points, locate("vector")))
+        with scratch_tables(rows.sparkSession) as keep_briefly:
+            groups = keep(_groups(points, forest, sketch_reach(min_cosine), keep_briefly))
+        links = keep(_compare(points, groups, forest, min_cosine))
         degrees = aggregate(links, ["member"], "sum(n_links) AS n_links")
         per_point = points.join(degrees, "member", "left").selectExpr(
             "digest", "id AS first_id", "coalesce(n_links, 0) + copies - 1 AS n_links"
@@ -115,36 +135,68 @@ def near_duplicate_vectors(
         )
 
 
-def _leaves(points: DataFrame, forest: Forest, keep: Store) -> DataFrame:
-    """Each ``member`` of each ``node`` that is a leaf, with the leaf's ``size``.
+def sketch_reach(min_cosine: float) -> int:
+    """In how many bits the sketches of linked vectors may differ, but for ``SKETCH_MISS``.
 
-    A round takes a crowded node down as many levels as its size calls for. Vectors do not travel.
+    Each plane parts two vectors with the chance of their angle over pi, so the count is binomial.
+    """
+    parted, n = math.acos(min(max(min_cosine, -1), 1)) / math.pi, SKETCH_BITS
+    chances = [math.comb(n, k) * parted**k * (1 - parted) ** (n - k) for k in range(n + 1)]
+    return int(np.searchsorted(np.cumsum(chances), 1 - SKETCH_MISS))
+
+
+def _groups(points: DataFrame, forest: Forest, reach: int, keep: Store) -> DataFrame:
+    """Each ``member`` of each ``node`` that has to be verified, with the node's ``size``.
+
+    A round screens the leaves, and takes a crowded node down as many levels as its size calls for.
     """
     nodes = points.selectExpr("*", "posexplode(to) AS (tree, goes)").selectExpr(
-        "member", "goes", "xxhash64(label, size(vector), tree) AS node", "0 AS depth"
+        "member", "sketch", "goes", "xxhash64(label, size(vector), tree) AS node", "0 AS depth"
     )
     levels = f"int(ceil(log2(2 * size / {forest.leaf_size})))"
     turns = "filter(array(0, 1), side -> getbit(if(side = 0, goes.low, goes.high), level) = 1)"
     children = f"flatten(transform({turns}, side -> transform(above, n -> xxhash64(n, side))))"
     below = f"aggregate(sequence(depth, deeper - 1), array(node), (above, level) -> {children})"
-    leaves = []
+    groups = []
     for rounds_left in reversed(range(SPLIT_ROUNDS + 1)):
-        crowded = f"{rounds_left} > 0 AND size > {forest.leaf_size} AND depth < {MAX_DEPTH}"
-        sizes = keep(aggregate(nodes, ["node", "depth"], "count(*) AS size").where("size > 1"))
-        nodes = keep(look_up(nodes, sizes.drop("depth"), "node", "inner"))
-        leaves.append(nodes.where(f"NOT ({crowded})"))
-        if sizes.where(crowded).isEmpty():
+        splits = f"{rounds_left} > 0 AND max(depth) < {MAX_DEPTH} AS splits"
+        sizes = aggregate(nodes, ["node"], "count(*) AS size", splits)
+        crowded = keep(sizes.where(f"size > {forest.leaf_size}"))
+        nodes = look_up(nodes, crowded, "node")
+        dense = nodes.where("NOT splits").select("member", "node", "size")
+        groups.append(keep(_close_members(nodes.where("size IS NULL"), reach).union(dense)))
+        if crowded.where("splits").isEmpty():
             break
-        nodes = (
-            nodes.where(crowded)
+        nodes = keep(
+            nodes.where("splits")
             .selectExpr("*", f"least(depth + {levels}, {MAX_DEPTH}) AS deeper")
-            .selectExpr("member", "goes", f"explode({below}) AS node", "deeper AS depth")
+            .selectExpr("member", "sketch", "goes", f"explode({below}) AS node", "deeper AS depth")
         )
-    return union_all(leaves).select("member", "node", "size")
+    return union_all(groups).distinct()
+
+
+def _close_members(leaves: DataFrame, reach: int) -> DataFrame:
+    """Cut each leaf into the groups that close sketches connect, without the lone members.
+
+    A group's ``node`` is a hash of its members, so it is the same in every tree that finds it.
+    """
+
+    def screen(leaf: pa.Table) -> pa.Table:
+        members = leaf["member"].to_numpy()
+        words = pc.list_flatten(leaf["sketch"]).to_numpy().view(np.uint64).reshape(len(leaf), -1)
+        distances = sum(np.bitwise_count(word[:, None] ^ word) for word in words.T.copy())
+        close = np.divmod(np.flatnonzero(distances <= reach), len(leaf))
+        roots = smallest_reachable(len(leaf), *close)
+        names = np.zeros(len(leaf), np.int64)
+        np.add.at(names, roots, mix(members).view(np.int64))
+        sizes = np.bincount(roots)[roots]
+        return pa.table({"member": members, "node": names[roots], "size": sizes}).filter(sizes > 1)
+
+    return leaves.select("node", "member", "sketch").groupBy("node").applyInArrow(screen, GROUPS)
 
 
-def _compare(points: DataFrame, leaves: DataFrame, forest: Forest, min_cosine: float) -> DataFrame:
-    """The links inside each leaf. A pair that shares several leaves counts in the lowest."""
+def _compare(points: DataFrame, groups: DataFrame, forest: Forest, min_cosine: float) -> DataFrame:
+    """The links inside each group. A pair that shares several groups counts in the lowest."""
 
     def verify(tile: pa.Table) -> pa.Table:
         low, high = tile_sides(tile)
@@ -156,7 +208,7 @@ def _compare(points: DataFrame, leaves: DataFrame, forest: Forest, min_cosine: f
         linked[np.ix_(rows, columns)] &= ~met
         return tile_links(tile, linked)
 
-    homes = aggregate(leaves, ["member"], "collect_list(struct(node, size)) AS homes")
+    homes = aggregate(groups, ["member"], "collect_list(struct(node, size)) AS homes")
     members = (
         points.join(homes, "member")
         .selectExpr("member", "id", "copies", "label", "vector", "homes", "inline(homes)")

@@ -1,9 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from staylift.llm import queries
-from staylift.llm.projection_forest import Forest, near_duplicate_vectors
+from staylift.llm import projection_forest, queries
+from staylift.llm.projection_forest import Forest, near_duplicate_vectors, sketch_reach
 from staylift.llm.tables import read_table
 from staylift.sources.local import local_table
 from tests.llm.corpus import smallest_linked, with_clashes
@@ -56,6 +58,34 @@ def test_deep_trees_recall_pairs_at_the_threshold(spark):
     assert sum(row.n_links for row in found) >= 0.99 * sum(expected.values())
 
 
+@pytest.mark.parametrize("cosine", [-1, 0.5, 0.9, 0.98, 1])
+def test_sketches_of_pairs_at_the_threshold_are_within_reach(cosine):
+    rng = np.random.default_rng(2)
+    firsts = list(rng.normal(size=(2000, 64)))
+    located = [
+        Forest().locate(pa.array(vectors)).field("sketch").flatten().to_numpy().view(np.uint64)
+        for vectors in (firsts, [turned(vector, cosine, rng) for vector in firsts])
+    ]
+    distances = np.bitwise_count(located[0] ^ located[1]).reshape(len(firsts), -1).sum(axis=1)
+    assert sketch_reach(cosine) - 16 <= distances.max() <= sketch_reach(cosine)
+
+
+def test_only_vectors_with_a_partner_are_verified_and_each_pair_once(spark, monkeypatch):
+    compare, sizes = projection_forest._compare, []
+
+    def recording(points, groups, *settings):
+        sizes.extend(row.size for row in groups.collect())
+        return compare(points, groups, *settings)
+
+    monkeypatch.setattr(projection_forest, "_compare", recording)
+    rng = np.random.default_rng(3)
+    vectors = list(rng.normal(size=(1500, 64)))
+    vectors += [turned(vector, 0.99, rng) for vector in vectors[:20]]
+    rows = [(key, list(vector), 0) for key, vector in enumerate(vectors)]
+    assert_same_rows(near_duplicate_vectors(embeddings(spark, rows)), brute_force(rows))
+    assert sizes == [2] * 40
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(key, vector, 1) for key, vector in enumerate(unusable)]
