@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylift.llm.arrays import as_lists, as_structs, mix
+from staylift.llm.cliques import clique_links, find_cliques, unit_vectors
 from staylift.llm.components import connected_components, smallest_reachable
 from staylift.llm.tables import attach, with_fields
 from staylift.llm.tiles import TILE, TILE_LINKS, tile_links, tile_sides, with_tiles
@@ -31,7 +32,7 @@ from staylift.sources.scratch import Store, scratch_tables, store
 MAX_DEPTH = 48
 
 # How often nodes are counted and the crowded ones split further. What is crowded still is a dense
-# cluster, which further splits would only tear; it is compared exactly, in tiles.
+# cluster, which further splits would only tear; it is settled exactly, by cliques and in tiles.
 SPLIT_ROUNDS = 3
 
 # A sketch tells on which side of this many further planes a vector lies.
@@ -91,7 +92,8 @@ def near_duplicate_vectors(
     """Link rows (``vec_id``, ``embedding``, ``label``) of equal label whose cosine is high enough.
 
     Each row gets ``n_links``, the other rows linked to it; ``component_id``, the smallest id it
-    reaches; and ``kept``, whether that is its own. Every link is verified in double precision.
+    reaches; and ``kept``, whether that is its own. Every link is proven in double precision, by
+    the pair's cosine or by the small angles of both to a common centre.
 
     A row links with nothing if its id, label or vector is null, or the vector is empty, zero or has
     a null or non-finite component; it is kept. Vectors of different lengths never link. Equal
@@ -117,7 +119,9 @@ def near_duplicate_vectors(
         points = keep(with_fields(points, locate("vector")))
         with scratch_tables(rows.sparkSession) as keep_briefly:
             groups = keep(_groups(points, forest, sketch_reach(min_cosine), keep_briefly))
-        links = keep(_compare(points, groups, forest, min_cosine))
+        cliques = find_cliques(points, groups.where(f"size > {forest.leaf_size}"), min_cosine, keep)
+        blocks = _blocks(groups, cliques, forest.block_size, keep)
+        links = keep(_compare(points, blocks, min_cosine).union(clique_links(cliques)))
         degrees = aggregate(links, ["member"], "sum(n_links) AS n_links")
         per_point = points.join(degrees, "member", "left").selectExpr(
             "digest", "id AS first_id", "coalesce(n_links, 0) + copies - 1 AS n_links"
@@ -162,9 +166,9 @@ def _groups(points: DataFrame, forest: Forest, reach: int, keep: Store) -> DataF
         splits = f"{rounds_left} > 0 AND max(depth) < {MAX_DEPTH} AS splits"
         sizes = aggregate(nodes, ["node"], "count(*) AS size", splits)
         crowded = keep(sizes.where(f"size > {forest.leaf_size}"))
-        nodes = look_up(nodes, crowded, "node")
+        leaves, nodes = (look_up(nodes, crowded, "node", how) for how in ("left_anti", "inner"))
         dense = nodes.where("NOT splits").select("member", "node", "size")
-        groups.append(keep(_close_members(nodes.where("size IS NULL"), reach).union(dense)))
+        groups.append(keep(_close_members(leaves, reach).union(dense)))
         if crowded.where("splits").isEmpty():
             break
         nodes = keep(
@@ -195,31 +199,47 @@ def _close_members(leaves: DataFrame, reach: int) -> DataFrame:
     return leaves.select("node", "member", "sketch").groupBy("node").applyInArrow(screen, GROUPS)
 
 
-def _compare(points: DataFrame, groups: DataFrame, forest: Forest, min_cosine: float) -> DataFrame:
-    """The links inside each group. A pair that shares several groups counts in the lowest."""
+def _blocks(groups: DataFrame, cliques: DataFrame, block_size: int, keep: Store) -> DataFrame:
+    """Deal each group's members into a ``block``, which has to meet those ``first`` to ``last``.
+
+    The group's largest clique fills the lowest blocks, which need not meet each other. A member
+    outside all cliques is a ``clique`` of its own.
+    """
+    members = groups.join(cliques.select("member", "clique"), "member", "left")
+    counts = aggregate(members.where("clique IS NOT NULL"), ["node", "clique"], "count(*) AS n")
+    cores = keep(aggregate(counts, ["node"], "max(struct(n, clique)) AS core"))
+    dealt = look_up(members, cores, "node").selectExpr(
+        *["member", "node", "coalesce(clique, member) AS clique", "clique = core.clique AS inside"],
+        f"int(ceil(coalesce(core.n, 0) / {block_size})) AS n_core",
+        f"int(ceil((size - coalesce(core.n, 0)) / {block_size})) AS n_rest",
+    )
+    among_its_kind = "int(pmod(xxhash64(member), if(inside, n_core, n_rest)))"
+    return dealt.where("n_rest > 0").selectExpr(
+        *["member", "clique", "node", f"if(inside, 0, n_core) + {among_its_kind} AS block"],
+        *["if(inside, n_core, 0) AS first", "n_core + n_rest - 1 AS last"],
+    )
+
+
+def _compare(points: DataFrame, blocks: DataFrame, min_cosine: float) -> DataFrame:
+    """The links between a group's cliques. A pair that shares several counts in the lowest."""
 
     def verify(tile: pa.Table) -> pa.Table:
         low, high = tile_sides(tile)
-        units = _unit_rows(tile["vector"])
-        linked = (units[low] @ units[high].T >= min_cosine) & (low[:, None] != high)
+        units, cliques = _unit_rows(tile["vector"].combine_chunks()), tile["clique"].to_numpy()
+        linked = (units[low] @ units[high].T >= min_cosine) & (cliques[low, None] != cliques[high])
         rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
         earlier = tile["earlier"].combine_chunks()
         met = _overlap(earlier.take(low[rows]), earlier.take(high[columns]))
         linked[np.ix_(rows, columns)] &= ~met
         return tile_links(tile, linked)
 
-    homes = aggregate(groups, ["member"], "collect_list(struct(node, size)) AS homes")
+    places = "collect_list(struct(node, block, first, last)) AS homes"
     members = (
-        points.join(homes, "member")
-        .selectExpr("member", "id", "copies", "label", "vector", "homes", "inline(homes)")
-        .selectExpr("*", f"int(ceil(size / {forest.block_size})) AS n_blocks")
-        .selectExpr(
-            "* EXCEPT (homes, size)",
-            "filter(homes.node, other -> other < node) AS earlier",
-            "int(pmod(xxhash64(member), n_blocks)) AS block",
-        )
+        points.join(aggregate(blocks, ["member"], "min(clique) AS clique", places), "member")
+        .selectExpr("member", "id", "copies", "label", "vector", "clique", "homes", "inline(homes)")
+        .selectExpr("* EXCEPT (homes)", "filter(homes.node, other -> other < node) AS earlier")
     )
-    tiles = with_tiles(members, "0", "n_blocks - 1").groupBy("label", "node", *TILE)
+    tiles = with_tiles(members, "first", "last").groupBy("label", "node", *TILE)
     return tiles.applyInArrow(verify, TILE_LINKS)
 
 
@@ -237,8 +257,5 @@ def _overlap(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     return holds(left) @ holds(right).T > 0
 
 
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    rows = pc.list_flatten(vectors).to_numpy().astype(float).reshape(len(vectors), -1)
-    # Scaled first, so that squaring neither overflows nor vanishes.
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+def _unit_rows(vectors: pa.Array) -> np.ndarray:
+    return unit_vectors(vectors).flatten().to_numpy().reshape(len(vectors), -1)

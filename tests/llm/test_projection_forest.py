@@ -70,20 +70,40 @@ def test_sketches_of_pairs_at_the_threshold_are_within_reach(cosine):
     assert sketch_reach(cosine) - 16 <= distances.max() <= sketch_reach(cosine)
 
 
-def test_only_vectors_with_a_partner_are_verified_and_each_pair_once(spark, monkeypatch):
-    compare, sizes = projection_forest._compare, []
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """The id of each vector that is sent to a tile, as often as it is sent."""
+    with_tiles, ids = projection_forest.with_tiles, []
 
-    def recording(points, groups, *settings):
-        sizes.extend(row.size for row in groups.collect())
-        return compare(points, groups, *settings)
+    def recording(*arguments):
+        tiles = with_tiles(*arguments)
+        ids.extend(row.id for row in tiles.select("id").collect())
+        return tiles
 
-    monkeypatch.setattr(projection_forest, "_compare", recording)
+    monkeypatch.setattr(projection_forest, "with_tiles", recording)
+    return ids
+
+
+def test_only_vectors_with_a_partner_are_verified_and_each_pair_once(spark, tile_rows):
     rng = np.random.default_rng(3)
     vectors = list(rng.normal(size=(1500, 64)))
     vectors += [turned(vector, 0.99, rng) for vector in vectors[:20]]
     rows = [(key, list(vector), 0) for key, vector in enumerate(vectors)]
     assert_same_rows(near_duplicate_vectors(embeddings(spark, rows)), brute_force(rows))
-    assert sizes == [2] * 40
+    assert sorted(tile_rows) == [*range(20), *range(1500, 1520)]
+
+
+def test_a_mass_of_near_copies_is_counted_without_tiles_and_its_rim_exactly(spark, tile_rows):
+    rng = np.random.default_rng(4)
+    centre = rng.normal(size=32)
+    rows = [(key, list(key * turned(centre, 0.9995, rng)), 0) for key in range(1, 1501)]
+    # Under another label, a like mass fades out across both the clique's edge and the threshold.
+    cosines = [0.9995] * 700 + list(np.linspace(0.97, 0.999, 100))
+    rows += [(2000 + n, list(turned(centre, cosine, rng)), 1) for n, cosine in enumerate(cosines)]
+    rows += [(3000 + n, rows[n % 3][1], 0) for n in range(10)]
+    found = near_duplicate_vectors(embeddings(spark, rows), forest=Forest(block_size=256))
+    assert_same_rows(found, brute_force(rows))
+    assert min(tile_rows) >= 2000
 
 
 def test_odd_vectors_link_with_nothing(spark):
