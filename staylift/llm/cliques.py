@@ -33,7 +33,9 @@ def find_cliques(points: DataFrame, groups: DataFrame, min_cosine: float, keep:
     leaders = keep(aggregate(groups.join(homes, "member"), ["node"], "max(home) AS home"))
     clusters = aggregate(look_up(groups, leaders, "node"), ["member"], "max(home).node AS clique")
     unit = F.arrow_udf(unit_vectors, "ARRAY<DOUBLE>")("vector").alias("unit")
-    members = keep(points.join(clusters, "member").select("member", "id", "copies", "clique", unit))
+    # Once stored, the clusters have a known size, and few of them cost no shuffle of all vectors.
+    clustered = points.join(keep(clusters), "member")
+    members = keep(clustered.select("member", "id", "copies", "clique", unit))
     axes = members.selectExpr("clique", "posexplode(unit) AS (axis, x)")
     centres = aggregate(
         aggregate(axes, ["clique", "axis"], "sum(x) AS x"),

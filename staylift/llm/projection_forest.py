@@ -120,7 +120,7 @@ def near_duplicate_vectors(
         with scratch_tables(rows.sparkSession) as keep_briefly:
             groups = keep(_groups(points, forest, sketch_reach(min_cosine), keep_briefly))
         cliques = find_cliques(points, groups.where(f"size > {forest.leaf_size}"), min_cosine, keep)
-        blocks = _blocks(groups, cliques, forest.block_size, keep)
+        blocks = keep(_blocks(groups, cliques, forest.block_size, keep))
         links = keep(_compare(points, blocks, min_cosine).union(clique_links(cliques)))
         degrees = aggregate(links, ["member"], "sum(n_links) AS n_links")
         per_point = points.join(degrees, "member", "left").selectExpr(
