@@ -8,7 +8,7 @@ lets about 0.4% of other keys pass at 16 million entries, and more beyond; it ne
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCKS = 1 << 20
@@ -28,9 +28,19 @@ def possible_hits(
     rows: DataFrame, hashed: str, bloom: DataFrame, blocks: int = BLOCKS
 ) -> DataFrame:
     """Those of ``rows`` whose key may be in the filter. Nothing is shuffled."""
+    return rows.join(F.broadcast(bloom), _probe(hashed, blocks), "left_semi")
+
+
+def certain_misses(
+    rows: DataFrame, hashed: str, bloom: DataFrame, blocks: int = BLOCKS
+) -> DataFrame:
+    """The rest of ``rows``: those whose key cannot be in the filter. Nothing is shuffled."""
+    return rows.join(F.broadcast(bloom), _probe(hashed, blocks), "left_anti")
+
+
+def _probe(hashed: str, blocks: int) -> Column:
     all_set = " AND ".join(f"(lanes[{lane}] & {_bit(hashed, lane)}) != 0" for lane in range(LANES))
-    probe = F.expr(f"block = {_block(hashed, blocks)} AND {all_set}")
-    return rows.join(F.broadcast(bloom), probe, "left_semi")
+    return F.expr(f"block = {_block(hashed, blocks)} AND {all_set}")
 
 
 def _block(hashed: str, blocks: int) -> str:
