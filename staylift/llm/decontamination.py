@@ -3,7 +3,10 @@
 Of the k-gram hashes inside each window of words, the smallest is a fingerprint. Equal windows have
 the same fingerprint at the same place, so joining the fingerprints of documents and benchmark items
 misses no shared window. Each fingerprint carries the words around it, and a hit is extended over
-those, word for word; hashes only propose, and the join never goes back to the texts.
+those to whole windows, which must equal an item's word for word; hashes only propose.
+
+Every join looks up a table with one row for each key. A phrase that many documents and many items
+share therefore costs a row for each of its occurrences, and never one for each pair of them.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from staylift.llm.tables import document_key
 from staylift.llm.words import ALPHANUMERIC, Chunk, Words, hash_ngrams, per_text, slices
 from staylift.operators.relational import aggregate
 from staylift.operators.skew import look_up
-from staylift.sources.scratch import scratch_tables, store
+from staylift.sources.scratch import Store, scratch_tables, store
 
 WORD = r"[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 
@@ -51,7 +54,6 @@ def find_contamination(
         wanted = keep(
             items.select("item_id", _fingerprints(range(1, window + 1), gram).alias("found"))
             .selectExpr("item_id", "inline(found.prints)")
-            .selectExpr("fingerprint", "width", "item_id", *_context("item"))
         )
         widths = [row.width for row in wanted.select("width").distinct().collect()] or [window]
         found = _fingerprints(widths, gram, bloom_probe(wanted, "fingerprint"))
@@ -60,11 +62,11 @@ def find_contamination(
                 "monotonically_increasing_id() AS row", "key", "found.*"
             )
         )
-        possible = scanned.selectExpr("row", "inline(prints)").selectExpr(
-            "row", "fingerprint", "position", *_context("doc")
-        )
-        hits = _extended(look_up(possible, wanted, "fingerprint", "inner"))
-        return store(_per_document(scanned.drop("prints"), hits))
+        possible = scanned.selectExpr("row", "inline(prints)")
+        prints = wanted.select("fingerprint").distinct()
+        hits = keep(look_up(possible, prints, "fingerprint", "left_semi"))
+        shared = _shared_windows(_extended(hits), _extended(wanted), keep)
+        return store(_per_document(scanned.drop("prints"), shared))
 
 
 def winnow(words: Words, width: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,40 +125,44 @@ def _fingerprints(
     return per_text(work, FINGERPRINTS)
 
 
-def _context(side: str) -> list[str]:
-    """The words before a fingerprint, nearest first, and those from it on."""
-    words = f"regexp_extract_all(string(context), '{WORD}', 0)"
-    return [
-        f"reverse(slice({words}, 1, int(lead))) AS {side}_before",
-        f"slice({words}, int(lead) + 1, int(width)) AS {side}_after",
-    ]
+def _extended(prints: DataFrame) -> DataFrame:
+    """Grow each fingerprint both ways into every whole ``window`` around it, from ``start``."""
+    return (
+        prints.selectExpr("*", f"regexp_extract_all(string(context), '{WORD}', 0) AS words")
+        .selectExpr("*", "explode(sequence(0, int(size(words) - width))) AS shift")
+        .selectExpr(
+            "*",
+            "position - lead + shift AS start",
+            "array_join(slice(words, shift + 1, int(width)), ' ') AS window",
+        )
+    )
 
 
-def _extended(pairs: DataFrame) -> DataFrame:
-    """Grow each hit both ways while the words agree, and keep those that span a whole window."""
+def _shared_windows(of_docs: DataFrame, of_items: DataFrame, keep: Store) -> DataFrame:
+    """For each document's ``row``, the words ``hit`` by the windows of one set of ``item_ids``.
 
-    def agreeing(side: str) -> str:
-        equal = f"zip_with(doc_{side}, item_{side}, (a, b) -> a <=> b)"
-        return f"(array_position(array_append({equal}, false), false) - 1)"
+    A window's items are listed once, and that list is no longer than the result of any document
+    that holds the window. Occurrences carry its digest, and get the list once they are summed up.
+    """
+    windows = aggregate(of_items, ["window"], "sort_array(collect_set(item_id)) AS item_ids")
+    windows = keep(windows.selectExpr("*", "sha2(to_json(item_ids), 256) AS owners"))
+    matched = look_up(
+        of_docs.select("row", "start", "width", "window"),
+        windows.select("window", "owners"),
+        "window",
+        "inner",
+    )
+    runs = "collect_set(struct(start, width))"
+    words = f"flatten(transform({runs}, run -> sequence(run.start, run.start + run.width - 1)))"
+    covered = keep(aggregate(matched, ["row", "owners"], f"array_distinct({words}) AS hit"))
+    return look_up(covered, windows.select("owners", "item_ids").distinct(), "owners", "inner")
 
-    return pairs.selectExpr(
-        "row",
-        "item_id",
-        "width",
-        f"position - {agreeing('before')} AS start",
-        f"position + {agreeing('after')} AS stop",
-    ).where("stop - start >= width")
 
+def _per_document(scanned: DataFrame, shared: DataFrame) -> DataFrame:
+    def united(lists: str) -> str:
+        return f"sort_array(array_distinct(flatten(collect_list({lists})))) AS {lists}"
 
-def _per_document(scanned: DataFrame, hits: DataFrame) -> DataFrame:
-    runs = "collect_set(struct(start, stop))"
-    words = f"flatten(transform({runs}, s -> sequence(s.start, s.stop - 1)))"
-    covered = aggregate(
-        hits,
-        ["row"],
-        f"sort_array(array_distinct({words})) AS hit",
-        "sort_array(collect_set(item_id)) AS item_ids",
-    )
+    covered = aggregate(shared, ["row"], united("hit"), united("item_ids"))
     following = "transform(hit, word -> word + 1)"
     spans = f"""zip_with(array_except(hit, {following}), array_except({following}, hit),
         (a, b) -> named_struct('start', a, 'stop', b))"""

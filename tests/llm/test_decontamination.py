@@ -4,6 +4,7 @@ import pytest
 
 from staylift.llm import queries, queries_sql
 from staylift.llm.decontamination import find_contamination
+from staylift.operators import skew
 from staylift.sources.local import local_table
 from tests.llm.corpus import (
     LONG_TEXT,
@@ -58,6 +59,20 @@ def test_every_window_is_found_and_nothing_else(spark, window, gram):
     )
 
 
+def test_an_instruction_that_all_items_share_counts_only_as_a_whole_window(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
+    instruction = prose("instruction", 10).split()
+    items = [(n, " ".join([*instruction, f"q{n}", prose(n, 11)])) for n in range(200)]
+    quoted = [instruction, instruction[1:], instruction[:-1]]
+    rows = [(n, " ".join([f"d{n}", *quoted[n % 3], "end"])) for n in range(90)] + [items[7]]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert_same_rows(
+        found.selectExpr("doc_id", "n_hit", "size(item_ids)"),
+        [(n, 0, 0) if n % 3 else (n, 10, 200) for n in range(90)] + [(7, 22, 200)],
+    )
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     (row,) = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])).collect()
