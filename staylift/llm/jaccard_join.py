@@ -23,7 +23,7 @@ from staylift.llm.bloom_probe import bloom_probe
 from staylift.llm.components import connected_components
 from staylift.llm.jaccard_screen import screen_sets
 from staylift.llm.segments import Segmented, Similarity, digest, fingerprint
-from staylift.llm.tables import attach, document_key
+from staylift.llm.tables import attach, document_key, drop_documents
 from staylift.llm.tiles import TILE, TILE_LINKS, tile_links, tile_sides, with_tiles
 from staylift.llm.words import Chunk, per_text
 from staylift.operators.relational import aggregate
@@ -98,9 +98,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Rows that link with nothing stay. Of rows equal in id and text, one stays.
     """
     linked = link_similar_texts(docs, similarity)
-    later = linked.where("doc_id != component_id").select("key")
-    keyed = docs.select(F.struct("*").alias("row"), document_key()).dropDuplicates(["key"])
-    return keyed.join(later, "key", "left_anti").select("row.*")
+    repeated = aggregate(linked, ["key"], "count(*) AS n_rows").where("n_rows > 1")
+    return drop_documents(docs, linked.where("doc_id != component_id"), repeated)
 
 
 def _shingled(screened: DataFrame, similarity: Similarity) -> Column:

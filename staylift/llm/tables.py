@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylift.functions.sql import quoted
+from staylift.operators.bloom import bloom_filter, certain_misses, possible_hits
 from staylift.operators.skew import look_up
+from staylift.sources.scratch import store
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,6 +34,27 @@ def attach(rows: DataFrame, key: Column, facts: DataFrame, salted: bool = False)
     return joined.select("row.*", *added)
 
 
+def drop_documents(
+    docs: DataFrame, unwanted: DataFrame, repeated: DataFrame | None = None
+) -> DataFrame:
+    """``docs`` less those whose ``document_key`` is a ``key`` of ``unwanted``, with all columns.
+
+    If ``repeated`` lists the keys that several rows have, one row of each stays. A Bloom filter of
+    the listed keys lets the other rows go straight from the scan to the result, so only the texts
+    that may be affected are shuffled.
+    """
+    unwanted = unwanted.select("key")
+    listed = unwanted if repeated is None else unwanted.union(repeated.select("key"))
+    bloom = store(bloom_filter(listed, "xxhash64(key)"))
+    keyed = docs.select(whole_row(docs), document_key())
+    doubtful = possible_hits(keyed, "xxhash64(key)", bloom)
+    if repeated is None:
+        cleared = look_up(doubtful, unwanted.distinct(), "key", "left_anti")
+    else:
+        cleared = doubtful.dropDuplicates(["key"]).join(unwanted.distinct(), "key", "left_anti")
+    return certain_misses(keyed, "xxhash64(key)", bloom).unionByName(cleared).select("row.*")
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of the same names."""
     added = rows.select(record).schema[0].dataType.names

@@ -1,4 +1,5 @@
 import random
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -7,15 +8,16 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from staylift.llm import tables
 from staylift.llm import words as word_tools
 from staylift.llm.bloom_probe import bloom_probe
 from staylift.llm.components import connected_components
 from staylift.llm.words import SpanCache, Words, chunks, slices
-from staylift.operators.bloom import bloom_filter, possible_hits
+from staylift.operators.bloom import bloom_filter, certain_misses, possible_hits
 from staylift.sources.local import local_table
 from staylift.sources.scratch import scratch_tables
-from tests.llm.corpus import smallest_linked
-from tests.support import many_tasks
+from tests.llm.corpus import ODD_DOCS, assert_clashes_kept, documents, smallest_linked
+from tests.support import assert_same_rows, many_tasks
 
 TEXTS = st.lists(st.text("abAÉ \n\x00", max_size=40).map(str.encode), min_size=1)
 
@@ -59,6 +61,22 @@ def test_the_bloom_filter_keeps_every_key_and_few_others(spark):
     assert np.flatnonzero(in_tasks).tolist() == list(range(1024))
 
 
+def test_dropping_documents_is_exact_even_if_the_filter_passes_every_row(spark, monkeypatch):
+    rows = [*ODD_DOCS, *((n, "same") for n in range(600)), (0, "same")]
+    docs = documents(spark, rows, "lanes")
+    unwanted = docs.where("doc_id BETWEEN 0 AND 499 OR text IS NULL").select(tables.document_key())
+    wanted = [(key, text) for key, text in rows if text is not None and key not in range(500)]
+    kept = tables.drop_documents(docs, unwanted).collect()
+    assert_clashes_kept(kept)
+    assert_same_rows([row[:2] for row in kept], wanted)
+
+    for step in bloom_filter, possible_hits, certain_misses:
+        monkeypatch.setattr(tables, step.__name__, partial(step, blocks=1))
+    repeated = docs.where("doc_id IN (0, 9006)").select(tables.document_key())
+    distinct = tables.drop_documents(docs, unwanted, repeated)
+    assert_same_rows(distinct.select("doc_id", "text"), set(wanted))
+
+
 def test_components_of_chains_and_a_hub_across_tasks(spark):
     shuffled = random.Random(0).sample(range(100, 200), 100)
     links = [(n, n + 1) for n in range(60)] + list(zip(shuffled, shuffled[1:]))
