@@ -16,7 +16,7 @@ from staylift.llm.line_templates import drop_recurring_lines
 from staylift.llm.packing import pack_documents
 from staylift.llm.quality import grade_documents
 from staylift.llm.queries import READABLE, quality_model
-from staylift.llm.tables import document_key, read_table
+from staylift.llm.tables import drop_documents, read_table
 from staylift.llm.tokens import Tokenizer
 from staylift.runtime import new_folder
 from staylift.sources.scratch import store
@@ -48,8 +48,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove every row whose own text holds a benchmark passage. Null and empty texts stay."""
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    keyed = _wrapped(docs).select("row", document_key())
-    return keyed.join(found.where("contaminated"), "key", "left_anti").select("row.*")
+    return drop_documents(docs, found.where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
