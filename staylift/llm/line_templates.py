@@ -68,7 +68,7 @@ def drop_recurring_lines(
         ["key"],
         "array_sort(collect_set(line_no)) AS dropped_lines",
     )
-    marked = attach(docs, document_key(), store(dropped))
+    marked = attach(docs, document_key(), store(dropped), salted=True)
     # The split is bound to a lambda's argument so that it runs once, and not once for each line.
     rest = """transform(array(split(text, '\\n')), parts -> array_join(transform(
         array_except(sequence(0, size(parts) - 1), dropped_lines), n -> parts[n]), '\\n'))[0]"""

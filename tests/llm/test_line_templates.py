@@ -2,8 +2,9 @@ import pytest
 
 from staylift.llm.line_templates import TemplateTree, drop_recurring_lines, find_boilerplate
 from staylift.operators import skew
+from staylift.sources.scratch import store
 from tests.llm.corpus import ODD_DOCS, VOCABULARY, assert_clashes_kept, documents, prose
-from tests.support import assert_same_rows, many_tasks
+from tests.support import assert_same_rows, configured, many_tasks, task_sizes
 
 
 def page(number: int) -> list[str]:
@@ -58,6 +59,16 @@ def test_a_hot_line_goes_everywhere_when_its_rows_are_salted(spark, monkeypatch)
         assert_same_rows(cleaned.select("doc_id", "text"), bodies)
 
 
+def test_a_mass_of_repeated_rows_is_cleaned_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
+    docs = store(documents(spark, PAGES + [PAGES[1]] * 600).repartition(8))
+    with many_tasks(spark), configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cleaned = drop_recurring_lines(docs)
+        assert max(task_sizes(cleaned)) < 400
+        assert cleaned.where("doc_id = 2 AND dropped_lines = array(0, 2, 4)").count() == 601
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
 
