@@ -107,16 +107,22 @@ def _fitting_entries(entries: DataFrame) -> str:
     """SQL for a URL's canonical entry, and its host and path cut to each size that a rule has.
 
     The sizes are collected: their number is bounded by the longest rule, not by how many there are.
+    A URL is cut only to those that it is long enough for, so its own length bounds its entries.
     """
     host = "substring_index(rule, '/', 1)"
     sizes = entries.where("rule IS NOT NULL").selectExpr(
         f"size(split({host}, '[.]')) AS n_labels", f"length(rule) - length({host}) AS n_chars"
     )
-    cuts = [
-        f"'*' || substring_index(host, '.', -{n_labels}) || left(path, {n_chars})"
-        for n_labels, n_chars in sizes.distinct().collect()
-    ]
-    return f"array_distinct(array({', '.join([f"'=' || {canonical('url')}", *cuts])}))"
+    lengths = aggregate(sizes, ["n_labels"], "array_join(sort_array(collect_set(n_chars)), ', ')")
+
+    def cuts(n_labels: int, n_chars: str) -> str:
+        stem = f"'*' || substring_index(host, '.', -{n_labels})"
+        fitting = f"filter(array({n_chars}), n -> n <= length(path))"
+        prefixes = f"transform({fitting}, n -> {stem} || left(path, n))"
+        return f"if(size(split(host, '[.]')) >= {n_labels}, {prefixes}, array())"
+
+    lists = [f"array('=' || {canonical('url')})", *(cuts(*row) for row in lengths.collect())]
+    return f"concat({', '.join(lists)})"
 
 
 def _part(url: str, group: int) -> str:
