@@ -31,7 +31,7 @@ MIN_IMPROVEMENT = 1e-5
 def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``features``, the vector of the named columns.
 
-    A struct column stands for ``size`` features at once. It lists their ``values`` at some
+    A struct column stands for ``size`` features at once. It lists their ``values`` at ascending
     ``positions``; the others repeat the pattern ``absent``. Only here is it written out in full.
     """
     if missing := [feature for feature in features if feature not in rows.columns]:
@@ -41,14 +41,22 @@ def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         name = quoted(feature)
         if not isinstance(rows.schema[feature].dataType, StructType):
             return f"array(double({name}))"
-        listed = f"get({name}.values, int(array_position({name}.positions, i)) - 1)"
-        absent = f"{name}.absent[i % size({name}.absent)]"
-        return f"transform(sequence(0, {name}.size - 1), i -> coalesce({listed}, {absent}))"
+        return _written_out(name)
 
     joined = F.expr(f"concat({', '.join(map(numbers, features))})")
     return rows.withColumn("features", array_to_vector(joined))
 
 
+def _written_out(sparse: str) -> str:
+    """SQL that fills the gaps between a struct's listed values, a whole gap at a time."""
+    stops = f"array_append(coalesce({sparse}.positions, array()), {sparse}.size)"
+    start, period = f"coalesce(get({sparse}.positions, k - 1) + 1, 0)", f"size({sparse}.absent)"
+    pattern = f"flatten(array_repeat({sparse}.absent, int((stop - {start}) div {period}) + 2))"
+    gap = f"slice({pattern}, {start} % {period} + 1, stop - {start})"
+    value = f"slice(coalesce({sparse}.values, array()), k + 1, 1)"
+    return f"flatten(transform({stops}, (stop, k) -> concat({gap}, {value})))"
+
+
 def predict(model: Transformer, rows: DataFrame, name: str) -> DataFrame:
     """Add one column: a classifier's probability of the label 1, or another model's prediction."""
     scored = model.transform(rows)
