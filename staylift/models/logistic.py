@@ -15,12 +15,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
 from staylift.functions.sql import double, doubles, quoted
 from staylift.models.persistence import CompositeModel
-from staylift.operators.relational import aggregate
 
 MAX_PASSES = 500
 BLOCK_FEATURES = 256
@@ -100,7 +100,11 @@ def _newton_step(
 def _derivatives(
     examples: DataFrame, point: np.ndarray, blocks: list[np.ndarray]
 ) -> tuple[float, np.ndarray, list[np.ndarray]]:
-    """The log loss, its gradient and Hessian blocks at ``point`` (weights, then intercept)."""
+    """The log loss, its gradient and Hessian blocks at ``point`` (weights, then intercept).
+
+    Each of these parts leaves a task as one vector, however many cells it has.
+    """
+    borders = np.cumsum([0, 1, len(point), *(len(block) ** 2 for block in blocks)], dtype=np.int32)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = None
@@ -115,10 +119,11 @@ def _derivatives(
             terms = np.concatenate([[loss], (w * (p - y)) @ x, *cells])
             sums = terms if sums is None else sums + terms
         if sums is not None:
-            yield pa.record_batch({"slot": np.arange(len(sums)), "term": sums})
+            parts = pa.ListArray.from_arrays(borders, sums)
+            yield pa.record_batch({"part": np.arange(len(parts)), "terms": parts})
 
-    partial = examples.mapInArrow(sum_partition, "slot BIGINT, term DOUBLE")
-    totals = aggregate(partial, ["slot"], "sum(term) AS term").toArrow().sort_by("slot")
-    sizes = [1, len(point), *(len(block) ** 2 for block in blocks)]
-    loss, gradient, *cells = np.split(totals["term"].to_numpy(), np.cumsum(sizes)[:-1])
+    partial = examples.mapInArrow(sum_partition, "part BIGINT, terms ARRAY<DOUBLE>")
+    total = vector_to_array(Summarizer.sum(array_to_vector("terms"))).alias("terms")
+    totals = partial.groupBy("part").agg(total).toArrow().sort_by("part")
+    loss, gradient, *cells = (part.values.to_numpy() for part in totals["terms"])
     return loss[0], gradient, [part.reshape(len(block), -1) for part, block in zip(cells, blocks)]
