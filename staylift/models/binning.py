@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 # Code that runs inside tasks travels with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Thresholds come from about this many examples, or the square of the number of bins if that is more.
+# Thresholds come from about this many examples, or the number of bins squared if that is more.
 SAMPLED_EXAMPLES = 10_000
 
 # A block is closed once it has this many examples, or this many bins over all its features.
 BLOCK_EXAMPLES = 60_000
 BLOCK_BYTES = 8_000_000
 
-# Among more features than this, one with so large a share of a block in one bin lists only the rest.
+# Among more features than this, one with this share of a block in one bin lists only the rest.
 MANY_FEATURES = 16
 USUAL_SHARE = 0.85
 
@@ -38,7 +38,7 @@ GUESSED_FROM = 500
 def find_thresholds(
     examples: DataFrame, n_examples: int, n_rows: float, max_bins: int, seed: int
 ) -> dict[int, np.ndarray]:
-    """The rising thresholds of each feature that is not always 0. ``n_rows`` is the total weight."""
+    """The thresholds of each feature that is not always 0. ``n_rows`` is the total weight."""
     n_bins = min(max_bins, n_examples)
     share = min(max(n_bins**2, SAMPLED_EXAMPLES) / n_examples, 1.0)
 
@@ -81,7 +81,7 @@ def _sample(rows: DataFrame, share: float, seed: int) -> DataFrame:
 
 
 def _thresholds(value: np.ndarray, weight: np.ndarray, expected: float, n_bins: int) -> np.ndarray:
-    """Midpoints that part values into bins of about equal weight. Zeros have the weight left over."""
+    """Midpoints that part values into bins of about equal weight. Zeros weigh what is left."""
     zeros = expected - weight.sum()
     if zeros > 100 * len(value) * np.finfo(float).eps:
         value, weight = np.append(value, 0), np.append(weight, zeros)
@@ -122,7 +122,7 @@ def _joined(pieces: list[tuple]) -> Iterator[tuple]:
     kept_back, bins, label, weight = (np.concatenate(part, axis=-1) for part in zip(*pieces))
     kinds = kept_back.astype(np.uint8)
     if len(bins) > MANY_FEATURES:
-        # Examples that are unusual in most features, as filled ones are, get usual bins of their own.
+        # Examples that are unusual in most features, as filled ones are, form their own blocks.
         kinds[(bins != _usual_bins(bins)[:, None]).sum(axis=0, dtype=np.int32) > len(bins) / 2] += 2
     for kind in np.flatnonzero(np.bincount(kinds)):
         rows = np.flatnonzero(kinds == kind)

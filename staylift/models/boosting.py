@@ -60,7 +60,7 @@ ROUNDING = 1e-10
 
 @dataclass
 class Tree:
-    """A tree's share of the margin, each split as ``(feature, last bin on the left)``, and its gain.
+    """A tree's weight, each split as ``(feature, last bin on the left)``, and its gain.
 
     In ``totals`` and in histograms, a weight and its weighted sum of targets are the real and the
     imaginary part of one number, so that both are added up in one step.
@@ -98,7 +98,7 @@ def boost(
     min_leaf_weight: float,
     kept_back_weight: float,
 ) -> list[Tree]:
-    """Grow trees on ``binning.binned_blocks``; ``shape`` is their number of features and of bins."""
+    """Grow trees on ``binning.binned_blocks``; ``shape`` counts their features and bins."""
     n_tasks = max(2, -(-n_examples * shape[0] // BINS_PER_TASK))
     examples = _Examples(blocks, n_tasks, shape, regression)
     trees, best_loss = [], np.inf

@@ -51,7 +51,9 @@ def as_spark_model(
         header = metadata(kind, params, numFeatures=n_features, numTrees=len(trees))
         folder.write_text("metadata/part-00000", header)
         run_together(
-            spark, lambda: write("treesMetadata", listed, TREES), lambda: write("data", nodes, NODES)
+            spark,
+            lambda: write("treesMetadata", listed, TREES),
+            lambda: write("data", nodes, NODES),
         )
         return kind.load(literal_path(folder.path))
     finally:

@@ -13,7 +13,7 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,7 @@ from staylift.models.binning import binned_blocks, find_thresholds
 from staylift.models.boosting import MIN_IMPROVEMENT
 from staylift.models.ensembles import as_spark_model
 from staylift.models.persistence import CompositeModel
+from staylift.models.sparse import written_out
 from staylift.operators.relational import aggregate
 from staylift.runtime import run_concurrently, shared_folder
 
@@ -42,16 +43,12 @@ def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     if missing := [feature for feature in features if feature not in rows.columns]:
         raise ValueError(f"The table lacks the features {missing}")
 
-    def numbers(feature: str) -> str:
-        name = quoted(feature)
-        if not isinstance(rows.schema[feature].dataType, StructType):
-            return f"array(double({name}))"
-        listed = f"get({name}.values, int(array_position({name}.positions, i)) - 1)"
-        absent = f"{name}.absent[i % size({name}.absent)]"
-        return f"transform(sequence(0, {name}.size - 1), i -> coalesce({listed}, {absent}))"
+    def numbers(feature: str) -> Column:
+        if isinstance(rows.schema[feature].dataType, StructType):
+            return written_out(F.col(quoted(feature)))
+        return F.expr(f"array(double({quoted(feature)}))")
 
-    joined = F.expr(f"concat({', '.join(map(numbers, features))})")
-    return rows.withColumn("features", array_to_vector(joined))
+    return rows.withColumn("features", array_to_vector(F.concat(*map(numbers, features))))
 
 
 def predict(model: Transformer, rows: DataFrame, name: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Fill values make the two ages of a log almost collinear, and gradient methods crawl on such
 features. Newton's method is indifferent to that and needs a handful of passes. In each, the tasks
-sum the loss and its two derivatives over their rows, and Spark adds up those sums.
+sum the loss and its two derivatives over their rows, and Spark adds up those sums. The rows are
+packed into batches once, so that no pass converts them number by number again.
 
 The Hessian is summed in diagonal blocks, so its size grows only in step with the features. What
 ties the blocks together is learned from the steps so far, as in L-BFGS.
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 
 from staylift.functions.sql import double, doubles, quoted
 from staylift.models.persistence import CompositeModel
+from staylift.runtime import materialize
 
 MAX_PASSES = 500
 BLOCK_FEATURES = 256
@@ -50,9 +52,10 @@ class RidgeLogistic(Estimator):
         width = len(examples.first()[0]) + 1
         blocks = np.array_split(np.arange(width), -(-width // BLOCK_FEATURES))
         penalty = np.append(np.full(width - 1, 1 / self.c), 0)
+        packed = materialize(_packed(examples))
 
         def evaluate(at: np.ndarray) -> tuple[float, np.ndarray, list[np.ndarray]]:
-            loss, gradient, hessians = _derivatives(examples, at, blocks)
+            loss, gradient, hessians = _derivatives(packed, at, blocks)
             hessians = [part + np.diag(penalty[block]) for part, block in zip(hessians, blocks)]
             return loss + penalty @ at**2 / 2, gradient + penalty * at, hessians
 
@@ -97,8 +100,22 @@ def _newton_step(
     return step
 
 
+def _packed(examples: DataFrame) -> DataFrame:
+    """One row for each Arrow batch of examples, which holds that batch in compressed form."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        for batch in batches:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+                stream.write(batch)
+            yield pa.record_batch({"batch": [sink.getvalue().to_pybytes()]})
+
+    return examples.mapInArrow(pack, "batch BINARY")
+
+
 def _derivatives(
-    examples: DataFrame, point: np.ndarray, blocks: list[np.ndarray]
+    packed: DataFrame, point: np.ndarray, blocks: list[np.ndarray]
 ) -> tuple[float, np.ndarray, list[np.ndarray]]:
     """The log loss, its gradient and Hessian blocks at ``point`` (weights, then intercept).
 
@@ -107,22 +124,25 @@ def _derivatives(
     borders = np.cumsum([0, 1, len(point), *(len(block) ** 2 for block in blocks)], dtype=np.int32)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = None
-        for batch in batches:
+        sums, options = None, pa.ipc.IpcReadOptions(use_threads=False)
+        for stored in (stored for rows in batches for stored in rows["batch"]):
+            batch = pa.ipc.open_stream(stored.as_py(), options=options).read_next_batch()
             features, label, weight = batch.columns
             x = features.flatten().to_numpy().reshape(len(batch), -1)
             x, y, w = np.insert(x, x.shape[1], 1, axis=1), label.to_numpy(), weight.to_numpy()
             margin = x @ point
             p = np.exp(-np.logaddexp(0, -margin))
             loss = w @ (np.logaddexp(0, margin) - y * margin)
-            cells = [((x[:, b].T * (w * p * (1 - p))) @ x[:, b]).ravel() for b in blocks]
-            terms = np.concatenate([[loss], (w * (p - y)) @ x, *cells])
+            gradient = (w * (p - y)) @ x
+            x *= np.sqrt(w * p * (1 - p))[:, None]
+            scaled = (x[:, block[0] : block[-1] + 1] for block in blocks)
+            terms = np.concatenate([[loss], gradient, *((z.T @ z).ravel() for z in scaled)])
             sums = terms if sums is None else sums + terms
         if sums is not None:
             parts = pa.ListArray.from_arrays(borders, sums)
             yield pa.record_batch({"part": np.arange(len(parts)), "terms": parts})
 
-    partial = examples.mapInArrow(sum_partition, "part BIGINT, terms ARRAY<DOUBLE>")
+    partial = packed.mapInArrow(sum_partition, "part BIGINT, terms ARRAY<DOUBLE>")
     total = vector_to_array(Summarizer.sum(array_to_vector("terms"))).alias("terms")
     totals = partial.groupBy("part").agg(total).toArrow().sort_by("part")
     loss, gradient, *cells = (part.values.to_numpy() for part in totals["terms"])
