@@ -32,3 +32,9 @@ def assert_same_on_blocks(monkeypatch, experiment) -> None:
 
 def test_folds_get_the_same_scores(inputs, monkeypatch):
     assert_same_on_blocks(monkeypatch, lambda: experiments.cross_fitted(inputs, LEARNER))
+
+
+def test_targeting_rules_compare_the_same(inputs, monkeypatch):
+    assert_same_on_blocks(
+        monkeypatch, lambda: experiments.compare_targeting_rules(inputs, LEARNER.fit(inputs))
+    )
