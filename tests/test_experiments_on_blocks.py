@@ -38,3 +38,10 @@ def test_targeting_rules_compare_the_same(inputs, monkeypatch):
     assert_same_on_blocks(
         monkeypatch, lambda: experiments.compare_targeting_rules(inputs, LEARNER.fit(inputs))
     )
+
+
+def test_halves_give_the_same_ranks(inputs, monkeypatch):
+    test = inputs.selectExpr("*", "1 AS signup_date_dt")
+    assert_same_on_blocks(
+        monkeypatch, lambda: experiments.ranking_stability(inputs, test, LEARNER)
+    )
