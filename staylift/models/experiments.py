@@ -30,7 +30,7 @@ from staylift.operators.ordering import Order, number_few, with_position
 from staylift.operators.qini import QiniCurve
 from staylift.operators.relational import aggregate, stack, summarize, union_all
 from staylift.operators.uplift import uplift_at_k
-from staylift.runtime import materialize, run_concurrently
+from staylift.runtime import materialize, run_concurrently, run_together
 from staylift.schema import OUTREACH_SHARE, SPLITS, TRAIN
 from staylift.sources.local import local_table
 
@@ -160,14 +160,19 @@ def compare_targeting_rules(
     """The X-learner against two simpler rankings: Qini score, and uplift in the top ``share``."""
     rules = {"x_learner": "te", "outcome_difference": "mu1 - mu0", "churn_risk": "1 - mu0"}
     methods = {"method": list(rules)}
-    scores = ", ".join(f"'{method}', {score}" for method, score in rules.items())
-    scored = materialize(
-        model.predict(model.transform(inputs), "mu0", "mu1").selectExpr(
-            "member_id", "outreach", "retained", f"stack({len(rules)}, {scores}) AS (method, te)"
-        )
+    kept = ["member_id", "outreach", "retained"]
+    predicted = model.predict(model.transform(inputs), "mu0", "mu1")
+    # Six passes follow, and each pays for every stored row, so scores are stacked only when read.
+    stored = materialize(
+        predicted.selectExpr(*kept, *(f"{score} AS {method}" for method, score in rules.items()))
+    )
+    scores = ", ".join(f"'{method}', {method}" for method in rules)
+    scored = stored.selectExpr(*kept, f"stack({len(rules)}, {scores}) AS (method, te)")
+    qini, top = run_together(
+        inputs.sparkSession,
+        lambda: QiniCurve.of(scored, methods).score(),
+        lambda: uplift_at_k(scored, [share], ["overall"], methods),
     )
-    qini = QiniCurve.of(scored, methods).score()
-    top = uplift_at_k(scored, [share], ["overall"], methods)
     table = qini.join(top, "method").selectExpr(
         "method", "n_rows AS n_test", "qini_score", "uplift AS top_uplift"
     )

@@ -6,6 +6,7 @@ where ``weight`` is the number of rows that an example stands for.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,12 +44,17 @@ def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     if missing := [feature for feature in features if feature not in rows.columns]:
         raise ValueError(f"The table lacks the features {missing}")
 
-    def numbers(feature: str) -> Column:
-        if isinstance(rows.schema[feature].dataType, StructType):
-            return written_out(F.col(quoted(feature)))
-        return F.expr(f"array(double({quoted(feature)}))")
-
-    return rows.withColumn("features", array_to_vector(F.concat(*map(numbers, features))))
+    def is_sparse(feature: str) -> bool:
+        return isinstance(rows.schema[feature].dataType, StructType)
+
+    parts = []
+    for sparse, run in itertools.groupby(features, is_sparse):
+        columns = [F.col(quoted(feature)) for feature in run]
+        if sparse:
+            parts.extend(map(written_out, columns))
+        else:
+            parts.append(F.array(*(column.cast("double") for column in columns)))
+    return rows.withColumn("features", array_to_vector(F.concat(*parts)))
 
 
 def predict(model: Transformer, rows: DataFrame, name: str) -> DataFrame:

@@ -36,6 +36,9 @@ TOLERATED_SHARE = 1e-6
 # A loss that has risen by less than this share has only been rounded differently.
 ROUNDING = 1e-12
 
+# Up to this many terms of a score are written out, which Spark compiles; a loop is interpreted.
+MAX_WRITTEN_TERMS = 32
+
 
 class RidgeLogistic(Estimator):
     """Minimizes the summed log loss plus ``|weights|² / (2 c)``.
@@ -79,8 +82,13 @@ class RidgeLogistic(Estimator):
 
 class RidgeLogisticModel(CompositeModel):
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        terms = f"zip_with(_x, {doubles(self.details['weights'])}, (x, w) -> x * w)"
-        margin = f"aggregate({terms}, {double(self.details['intercept'])}, (a, b) -> a + b)"
+        weights, intercept = self.details["weights"], double(self.details["intercept"])
+        if len(weights) <= MAX_WRITTEN_TERMS:
+            terms = (f"get(_x, {i}) * {double(weight)}" for i, weight in enumerate(weights))
+            margin = f"IF(size(_x) = {len(weights)}, {' + '.join([intercept, *terms])}, NULL)"
+        else:
+            terms = f"zip_with(_x, {doubles(weights)}, (x, w) -> x * w)"
+            margin = f"aggregate({terms}, {intercept}, (a, b) -> a + b)"
         return dataset.withColumn("_x", vector_to_array("features")).selectExpr(
             *map(quoted, dataset.columns), f"1 / (1 + exp(-{margin})) AS prediction"
         )
