@@ -30,7 +30,7 @@ from staylift.operators.ordering import Order, number_few, with_position
 from staylift.operators.qini import QiniCurve
 from staylift.operators.relational import aggregate, stack, summarize, union_all
 from staylift.operators.uplift import uplift_at_k
-from staylift.runtime import materialize, run_concurrently, run_together
+from staylift.runtime import cached, materialize, run_concurrently, run_together
 from staylift.schema import OUTREACH_SHARE, SPLITS, TRAIN
 from staylift.sources.local import local_table
 
@@ -48,12 +48,15 @@ HALVES = ("even", "odd")
 def cross_fitted(inputs: DataFrame, learner: XLearner, n_folds: int = 3) -> DataFrame:
     """Add each row's ``fold`` and its scores from a model that was fitted on the other folds."""
     fold = f"int(pmod(member_id, {n_folds}))"
+    folded = inputs.selectExpr("*", f"{fold} AS _fold")
 
     def score_fold(number: int) -> DataFrame:
-        model = learner.fit(inputs.where(f"{fold} != {number}"))
+        model = learner.fit(folded.where(f"_fold != {number}").drop("_fold"))
         return model.transform(inputs.where(f"{fold} = {number}"))
 
-    scored = run_concurrently(inputs.sparkSession, score_fold, range(n_folds))
+    # Every fit scans all rows twice, which costs far less in cached columns than in stored rows.
+    with cached(folded):
+        scored = run_concurrently(inputs.sparkSession, score_fold, range(n_folds))
     return union_all(scored.values()).selectExpr("*", f"{fold} AS fold")
 
 

@@ -210,8 +210,8 @@ def _checked_arm_sizes(inputs: DataFrame, features: Sequence[str]) -> tuple[int,
     features = [f for f in features if not isinstance(inputs.schema[f].dataType, StructType)]
     if other := [f for f in features if not isinstance(inputs.schema[f].dataType, numeric)]:
         raise ValueError(f"Features must be numbers, and these are not: {other}")
-    numbers = ", ".join(f"double({quoted(feature)})" for feature in features)
-    finite = f"forall(array({numbers}), x -> {is_finite('x')})"
+    checks = (f"({is_finite(f'double({quoted(feature)})')}) IS TRUE" for feature in features)
+    finite = f"array_min(array({', '.join(['true', *checks])}))"
     invalid, *sizes = inputs.selectExpr(
         f"count_if((outreach IN (0, 1) AND retained IN (0, 1) AND {finite}) IS NOT TRUE)",
         *(f"count_if(outreach = {arm})" for arm in ARMS),

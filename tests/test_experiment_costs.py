@@ -4,7 +4,7 @@ import pytest
 
 from staylift.models import experiments, logistic
 from staylift.models.learners import with_vector
-from staylift.models.xlearner import XLearner
+from staylift.models.xlearner import TrainingSet, XLearner
 from staylift.runtime import materialize
 from tests.support import executed_plan
 
@@ -40,3 +40,30 @@ def test_targeting_rules_store_one_row_for_each_member(inputs, monkeypatch):
     compared = experiments.compare_targeting_rules(inputs, LEARNER.fit(inputs))
     assert [row.n_test for row in compared.collect()] == [N_MEMBERS] * 3
     assert [rows.count() for rows in stored] == [N_MEMBERS]
+
+
+def counting_reads(rows):
+    """The same rows, and a counter of how many of them have been read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
+def test_all_folds_are_fitted_from_one_read_that_is_then_released(spark, inputs):
+    counted, reads = counting_reads(inputs)
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    scored = experiments.cross_fitted(counted, LEARNER)
+    assert reads.value == N_MEMBERS
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+    assert scored.where("te IS NOT NULL").count() == N_MEMBERS
+
+
+def test_each_kind_of_unusable_feature_value_is_counted(inputs):
+    unusable = "double(get(array('nan', 'inf', '-inf', NULL), int(member_id)))"
+    with pytest.raises(ValueError, match="^4 rows lack a finite feature"):
+        TrainingSet.of(inputs.selectExpr("*", f"IF(member_id < 4, {unusable}, 1) AS z"))
