@@ -90,23 +90,25 @@ def ranking_stability(
     A member with several rows is scored on the one with the longest tenure.
     """
     longest = "max_by(struct(*), signup_date_dt) AS chosen"
-    members = aggregate(test, ["member_id"], longest).select("chosen.*")
-
-    def score(half: str) -> DataFrame:
-        model = learner.fit(train.where(f"pmod(member_id, 2) = {HALVES.index(half)}"))
-        return model.transform(members).select("member_id", "te")
-
-    scored = materialize(stack(run_concurrently(train.sparkSession, score, HALVES), "half"))
-    tops = f"collect_list(IF(position <= {share_of('list_size', share)}, half, NULL))"
-    compared = materialize(
-        aggregate(
-            with_position(scored, [F.desc("te"), "member_id"], ["half"]),
-            ["member_id"],
-            *(f"max(IF(half = '{half}', te, NULL)) AS te_{half}" for half in HALVES),
-            *(f"max(IF(half = '{half}', position, NULL)) AS rank_{half}" for half in HALVES),
-            f"elt(size({tops}) + 1, 'neither', get({tops}, 0), 'both') AS in_top",
-        )
+    members, *models = run_together(
+        train.sparkSession,
+        lambda: materialize(aggregate(test, ["member_id"], longest).select("chosen.*")),
+        lambda: learner.fit(train.where("pmod(member_id, 2) = 0")),
+        lambda: learner.fit(train.where("pmod(member_id, 2) = 1")),
+    )
+    scores = (model.transform(members).select("member_id", "te") for model in models)
+    scored = materialize(stack(dict(zip(HALVES, scores)), "half"))
+    # Only numbers are aggregated: a list for each member would make Spark sort all rows twice.
+    ranks = aggregate(
+        with_position(scored, [F.desc("te"), "member_id"], ["half"]),
+        ["member_id"],
+        *(f"max(IF(half = '{half}', te, NULL)) AS te_{half}" for half in HALVES),
+        *(f"max(IF(half = '{half}', position, NULL)) AS rank_{half}" for half in HALVES),
+        f"{share_of('max(list_size)', share)} AS top",
     )
+    tops = "1 + int(rank_even <= top) + 2 * int(rank_odd <= top)"
+    in_top = f"elt({tops}, 'neither', 'even', 'odd', 'both') AS in_top"
+    compared = materialize(ranks.selectExpr("* EXCEPT (top)", in_top))
     overlap = f"try_divide(count_if(in_top = 'both'), {share_of('count(*)', share)})"
     return compared.selectExpr("*", f"{double(compared.selectExpr(overlap).first()[0])} AS overlap")
 

@@ -16,8 +16,8 @@ from staylift.models.learners import BoostedTrees, Boosting
 from staylift.models.xlearner import TrainingSet, XLearner, XLearnerModel
 from staylift.operators import code_features, features, uplift
 from staylift.plans.dataset import Dataset
-from staylift.runtime import materialize, new_folder, run_together
-from staylift.schema import APP_USAGE, CLAIMS, LOGS, TEST, TRAIN
+from staylift.runtime import materialize, new_folder, run_concurrently, run_together
+from staylift.schema import APP_USAGE, CLAIMS, LOGS, SPLITS, TEST, TRAIN
 
 EFFECT_COLUMNS = ("member_id", "outreach", "retained", "tau0", "tau1", "propensity", "te")
 
@@ -195,9 +195,9 @@ def ranking_stability(
     spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
     """How far the top held-out members agree between models of two halves of the training rows."""
-    inputs = materialize(Dataset(spark, data_dir).all_inputs())
-    train, test = (inputs.where(f"split = '{split}'") for split in (TRAIN, TEST))
-    return experiments.ranking_stability(train, test, XLearner.boosted(settings))
+    data = Dataset(spark, data_dir)
+    inputs = run_concurrently(spark, lambda split: materialize(data.inputs(split)), SPLITS)
+    return experiments.ranking_stability(inputs[TRAIN], inputs[TEST], XLearner.boosted(settings))
 
 
 def explain_member_scores(

@@ -67,3 +67,20 @@ def test_each_kind_of_unusable_feature_value_is_counted(inputs):
     unusable = "double(get(array('nan', 'inf', '-inf', NULL), int(member_id)))"
     with pytest.raises(ValueError, match="^4 rows lack a finite feature"):
         TrainingSet.of(inputs.selectExpr("*", f"IF(member_id < 4, {unusable}, 1) AS z"))
+
+
+def test_halves_choose_their_test_members_once_and_collect_no_lists(inputs, monkeypatch):
+    plans = []
+
+    def store(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(experiments, "materialize", store)
+    test = inputs.selectExpr("*", "explode(array(1, 2)) AS signup_date_dt")
+    rows = experiments.ranking_stability(inputs, test, LEARNER).collect()
+    planned = "".join(plans)
+    assert (planned.count("max_by"), planned.count("collect_list")) == (1, 0)
+    names = {(1, 1): "both", (1, 0): "even", (0, 1): "odd", (0, 0): "neither"}
+    assert len(rows) == N_MEMBERS
+    assert all(row.in_top == names[row.rank_even <= 96, row.rank_odd <= 96] for row in rows)
